@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,29 +32,31 @@ def examples(sales: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def encoding_stages(columns=FEATURE_COLUMNS):
-    """String indexers and a one-hot encoder that drop each column's alphabetically first level.
+def encoding_stages(columns=FEATURE_COLUMNS, keep_invalid: bool = True):
+    """Stages that one-hot encode text columns, dropping each one's alphabetically first level.
 
-    Indexing in descending text order puts the first level last, where the
-    encoder's dropLast removes it.
+    Every value gets the same one-character prefix, which keeps text order
+    and gives the empty text a non-empty level name. Indexing in descending
+    text order puts the first level last, where the encoder's dropLast
+    removes it.
     """
+    keys = ", ".join(f"concat('=', {c}) AS {c}_key" for c in columns)
+    prefix = SQLTransformer(statement=f"SELECT *, {keys} FROM __THIS__")
+    invalid = "keep" if keep_invalid else "error"
     indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", stringOrderType="alphabetDesc", handleInvalid="keep")
+        StringIndexer(inputCol=f"{c}_key", outputCol=f"{c}_idx", stringOrderType="alphabetDesc", handleInvalid=invalid)
         for c in columns
     ]
     encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in columns], outputCols=[f"{c}_vec" for c in columns], dropLast=True, handleInvalid="keep"
+        inputCols=[f"{c}_idx" for c in columns], outputCols=[f"{c}_vec" for c in columns], dropLast=True, handleInvalid=invalid
     )
-    return indexers, encoder
+    return [prefix, *indexers], encoder
 
 
 def one_hot_features(ex: DataFrame, columns=FEATURE_COLUMNS) -> DataFrame:
     """(customer_id, label, features): 0/1 per remaining level of each column, in text order."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", stringOrderType="alphabetDesc") for c in columns]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in columns], outputCols=[f"{c}_vec" for c in columns], dropLast=True
-    )
-    model = Pipeline(stages=[*indexers, encoder]).fit(ex)
+    stages, encoder = encoding_stages(columns, keep_invalid=False)
+    model = Pipeline(stages=[*stages, encoder]).fit(ex)
     encoded = model.transform(ex)
     parts = [F.reverse(vector_to_array(F.col(f"{c}_vec"))) for c in columns]
     features = F.transform(F.concat(*parts), lambda x: x.cast("int"))
