@@ -39,8 +39,8 @@ def product_features(clean: DataFrame) -> DataFrame:
     )
 
 
-def _score(p1, p2, same=F.lit(1.0)):
-    return (same + p1 * p2) / (F.sqrt(1.0 + p1 * p1) * F.sqrt(1.0 + p2 * p2))
+def _score(p1, p2):
+    return (1.0 + p1 * p2) / (F.sqrt(1.0 + p1 * p1) * F.sqrt(1.0 + p2 * p2))
 
 
 def _check_threshold(threshold: float) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators import catalog, filters, quality
+from mercato.plans import sql_parts
 from mercato.session import output_path
 from mercato.sinks import writers
 from mercato.sources.tables import REQUIRED_COLUMNS, column_report, read_table, read_tables
@@ -86,3 +87,88 @@ def prepare_training_data(spark: SparkSession, data_dir: str, publish: bool = Tr
     clean_path = writers.write_parquet(clean, output_path(spark, data_dir, "clean_products"))
     writers.publish_view(spark.read.parquet(clean_path), "clean_products")
     return writers.publish_view(spark.read.parquet(orders_path), "order_item_lists")
+
+
+# DuckDB SQL stating the results above, over the tables as views.
+
+CLEAN_PRODUCTS_SQL = f"SELECT * FROM {sql_parts.clean_products()}"
+
+MERGE_PROMOTIONS_SQL = f"""
+WITH c AS (SELECT * FROM {sql_parts.clean_products()}),
+p AS (SELECT item_id, list_price, promo_price FROM promo_prices
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY item_id ORDER BY promo_price IS NULL, promo_price, list_price NULLS FIRST) = 1)
+SELECT c.item_id, c.name, c.price, p.list_price, p.promo_price,
+  CASE WHEN p.list_price IS NULL OR p.promo_price IS NULL OR p.list_price = 0 THEN NULL
+       ELSE LEAST(GREATEST((p.list_price - p.promo_price) / p.list_price * 100, 0.0), 100.0) END AS discount_pct,
+  COALESCE(p.promo_price < c.price, false) AS on_promo
+FROM c LEFT JOIN p ON p.item_id = c.item_id
+"""
+
+PRODUCT_METRICS_SQL = f"""
+SELECT COUNT(*) AS rows, COUNT(*) FILTER (WHERE on_promo) AS on_promo_rows,
+  COUNT(DISTINCT category) + (CASE WHEN COUNT(*) FILTER (WHERE category IS NULL) > 0 THEN 1 ELSE 0 END) AS categories,
+  AVG({sql_parts.plain('price')}) AS avg_price, MAX({sql_parts.plain('price')}) AS max_price,
+  MIN({sql_parts.plain('price')}) AS min_price, SUM(stock)::BIGINT AS total_stock
+FROM catalog_items
+"""
+
+
+def _profile_sql(table: str, columns: list[str], nan_columns: list[str], extra: list[tuple[str, str, str]]) -> str:
+    checks = [("null", c, f"{c} IS NULL" + (f" OR isnan({c})" if c in nan_columns else "")) for c in columns] + extra
+    counts = ", ".join(f"COUNT(*) FILTER (WHERE {cond}) AS c{i}" for i, (_, _, cond) in enumerate(checks))
+    rows = " UNION ALL ".join(
+        f"SELECT '{chk}' AS \"check\", '{col}' AS \"column\", c{i} AS n FROM t" for i, (chk, col, _) in enumerate(checks)
+    )
+    return f"WITH t AS (SELECT {counts} FROM {table}) {rows}"
+
+
+VALIDATE_PRODUCTS_SQL = _profile_sql(
+    "catalog_items",
+    ["item_id", "seq", "name", "category", "merch_group", "price", "promo_price", "on_promo", "stock", "store_id", "updated_at"],
+    ["promo_price"],
+    [
+        ("negative", "price", f"{sql_parts.plain('price')} < 0"),
+        ("negative", "on_promo", "on_promo::INTEGER < 0"),
+        ("negative", "stock", "stock < 0"),
+        ("empty", "category", "category IS NULL OR category = ''"),
+    ],
+)
+
+VALIDATE_TRANSACTIONS_SQL = _profile_sql(
+    "invoice_lines",
+    ["order_id", "seq", "item_id", "description", "customer_id", "store_id", "category", "quantity", "net_value",
+     "invoice_date", "ingested_at"],
+    ["quantity"],
+    [
+        ("negative", "quantity", "quantity < 0"),
+        ("negative", "net_value", "net_value < 0"),
+        ("null_date", "invoice_date", "invoice_date IS NULL"),
+    ],
+)
+
+TRANSACTION_METRICS_SQL = """
+SELECT COUNT(*) AS lines,
+  COUNT(DISTINCT item_id) + (CASE WHEN COUNT(*) FILTER (WHERE item_id IS NULL) > 0 THEN 1 ELSE 0 END) AS items,
+  SUM(quantity) AS total_quantity, SUM(net_value)::DECIMAL(28,2) AS total_value, AVG(net_value)::DOUBLE AS avg_value
+FROM invoice_lines
+"""
+
+FILTER_PRODUCTS_SQL = f"SELECT * FROM {sql_parts.NAMING_PRODUCTS}"
+
+FILTER_SELLABLE_SQL = f"SELECT * FROM {sql_parts.NAMING_PRODUCTS} WHERE stock > 4 AND merch_group IS NOT NULL"
+
+PREPARE_TRAINING_DATA_SQL = """
+SELECT order_id,
+  COALESCE(list(item_id ORDER BY seq, item_id) FILTER (WHERE item_id IS NOT NULL), []::VARCHAR[]) AS items,
+  COUNT(*) AS n_lines
+FROM invoice_lines GROUP BY order_id
+"""
+
+CHECK_COLUMNS_SQL = "WITH req(table_name, column_name) AS (VALUES " + ", ".join(
+    f"('{t}', '{c}')" for t, cols in REQUIRED_COLUMNS.items() for c in cols
+) + """)
+SELECT r.table_name, r.column_name,
+  EXISTS (SELECT 1 FROM information_schema.columns c
+          WHERE c.table_name = r.table_name AND c.column_name = r.column_name) AS present
+FROM req r
+"""

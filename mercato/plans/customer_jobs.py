@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import customers, filters
+from mercato.plans import sql_parts
 from mercato.sources.tables import read_table
 
 
@@ -67,3 +68,53 @@ def customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_buyer_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per customer and the repeat-buyer label."""
     return customers.repeat_buyer_label(read_table(spark, data_dir, "invoice_lines"))
+
+
+# DuckDB SQL stating the results above, over the tables as views.
+
+FILTER_SALES_SQL = f"SELECT * FROM {sql_parts.ANALYSED_SALES}"
+
+FILTER_RECENT_SALES_SQL = "SELECT * FROM invoice_lines WHERE invoice_date >= DATE '2025-04-01'"
+
+FILTER_CONTACTABLE_SQL = f"SELECT * FROM {sql_parts.CONTACTABLE}"
+
+_SWC = f"""(SELECT s.order_id, s.seq, s.item_id, s.customer_id, s.store_id, s.category, s.quantity, s.net_value,
+    s.invoice_date, c.district, c.city, c.state, c.phone_1, c.phone_2
+  FROM {sql_parts.ANALYSED_SALES} s JOIN {sql_parts.CONTACTABLE} c ON s.customer_id = c.customer_id)"""
+
+SALES_WITH_CUSTOMERS_SQL = f"SELECT * FROM {_SWC}"
+
+KPI_BY_DISTRICT_SQL = f"""
+SELECT district, COUNT(DISTINCT customer_id) AS customers, SUM(net_value)::DECIMAL(28,2) AS revenue,
+  AVG(net_value)::DOUBLE AS avg_ticket
+FROM {_SWC} GROUP BY district
+"""
+
+KPI_BY_MONTH_SQL = f"""
+SELECT strftime(invoice_date, '%Y-%m') AS year_month, COUNT(DISTINCT order_id) AS orders,
+  SUM(net_value)::DECIMAL(28,2) AS revenue
+FROM {_SWC} GROUP BY 1
+"""
+
+MARKETING_LIST_SQL = f"""
+WITH r AS (SELECT antecedent[1] AS a, consequent[1] AS b, MAX(confidence) AS conf FROM {sql_parts.LATEST_RULES}
+           WHERE len(antecedent) = 1 AND len(consequent) = 1 GROUP BY 1, 2),
+bought AS (SELECT DISTINCT customer_id, item_id FROM {_SWC} WHERE item_id IS NOT NULL),
+cand AS (SELECT p.customer_id, r.b, r.a, r.conf FROM bought p JOIN r ON p.item_id = r.a
+         WHERE NOT EXISTS (SELECT 1 FROM bought q WHERE q.customer_id = p.customer_id AND q.item_id = r.b))
+SELECT customer_id, b AS item_id, a AS because_of, conf AS confidence FROM cand
+QUALIFY ROW_NUMBER() OVER (PARTITION BY customer_id, b ORDER BY conf DESC, a) = 1
+"""
+
+CUSTOMER_ORDERS_SQL = """
+SELECT p.customer_id, o.order_id, p.city, p.state
+FROM customer_profiles p
+JOIN (SELECT DISTINCT customer_id, order_id FROM invoice_lines WHERE customer_id IS NOT NULL) o
+  ON p.customer_id = o.customer_id
+"""
+
+REPEAT_BUYER_LABEL_SQL = """
+SELECT customer_id, COUNT(DISTINCT order_id) AS orders,
+  (CASE WHEN COUNT(DISTINCT order_id) > 1 THEN 1 ELSE 0 END)::INTEGER AS label
+FROM invoice_lines WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""

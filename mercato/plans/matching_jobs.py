@@ -13,6 +13,7 @@ from mercato.functions.prices import diff_mean
 from mercato.functions.vectors import similarity_band
 from mercato.operators import comparison as cmp
 from mercato.operators.similarity import one_to_one, similarity_pairs
+from mercato.plans import sql_parts
 from mercato.plans.offer_jobs import LEFT_BASE, RIGHT_BASE
 from mercato.session import output_path
 from mercato.sinks import writers
@@ -121,7 +122,7 @@ def compare_prices_one_to_one(spark: SparkSession, data_dir: str, view: str = "p
     rows = cmp.comparison_rows(one_to_one(best_pairs(left, right)), left, right, LEFT_BASE, RIGHT_BASE)
     report = cmp.price_report(rows, "strict", gap_min_score=NEAR_IDENTICAL, gap_as_text=True)
     path = writers.write_csv(report, output_path(spark, data_dir, "price_comparison_one_to_one"))
-    stored = spark.read.schema(report.schema).option("header", True).csv(path)
+    stored = writers.read_csv(spark, path, report.schema)
     return writers.publish_view(stored, view)
 
 
@@ -149,7 +150,7 @@ def export_matches(spark: SparkSession, data_dir: str, threshold: float = THRESH
     path = output_path(spark, data_dir, "matched_pairs_export")
     schema = pairs.select(*EXPORT_COLUMNS).schema
     export_pairs(pairs, path)
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return writers.read_csv(spark, path, schema)
 
 
 RUN_ID_SHAPE = re.compile(r"^\d{8}_\d{6}$")
@@ -183,3 +184,122 @@ def match_threshold_approx(
 
     left, right = shops(spark, data_dir)
     return approx_similarity_pairs(left, right, "offer_id", "offer_id", threshold, bucket_length, tables, seed)
+
+
+# DuckDB SQL stating the results above, over the tables as views.
+
+_SCORED = f"""
+l AS (SELECT offer_id, title, {sql_parts.brl('price')} AS price, url, category, extracted_at, embedding
+      FROM market_offers WHERE embedding IS NOT NULL),
+r AS (SELECT feed_id, title, {sql_parts.brl('price')} AS price, link AS url, category, extracted_at, embedding
+      FROM feed_items WHERE embedding IS NOT NULL),
+sc AS (SELECT l.offer_id AS left_id, r.feed_id AS right_id, {sql_parts.cosine('l.embedding', 'r.embedding')} AS score
+       FROM l CROSS JOIN r),
+best AS (SELECT left_id, right_id, score FROM sc
+         QUALIFY ROW_NUMBER() OVER (PARTITION BY left_id ORDER BY score DESC, right_id) = 1),
+best_ok AS (SELECT * FROM best WHERE score >= 0.75),
+one AS (SELECT * FROM best_ok QUALIFY ROW_NUMBER() OVER (PARTITION BY right_id ORDER BY left_id) = 1)"""
+
+MATCH_THRESHOLD_SQL = f"""
+WITH {_SCORED}
+SELECT sc.left_id, sc.right_id, l.title AS left_title, r.title AS right_title, l.price AS left_price,
+  r.price AS right_price, l.url AS left_url, r.url AS right_url, l.category AS left_category,
+  r.category AS right_category, l.extracted_at AS left_extracted_at, r.extracted_at AS right_extracted_at, sc.score
+FROM sc JOIN l ON l.offer_id = sc.left_id JOIN r ON r.feed_id = sc.right_id
+WHERE sc.score >= 0.7
+"""
+
+MATCH_BEST_SQL = f"WITH {_SCORED} SELECT left_id, right_id, score FROM best_ok"
+
+MATCH_ONE_TO_ONE_SQL = f"WITH {_SCORED} SELECT left_id, right_id, score FROM one"
+
+MATCH_SELF_PAIRS_SQL = f"""
+WITH {_SCORED}
+SELECT a.offer_id AS left_id, b.offer_id AS right_id, a.price AS left_price, b.price AS right_price,
+  {sql_parts.cosine('a.embedding', 'b.embedding')} AS score
+FROM l a JOIN l b ON a.offer_id < b.offer_id
+WHERE {sql_parts.cosine('a.embedding', 'b.embedding')} > 0.7
+"""
+
+SCORE_BANDS_SQL = f"""
+WITH {_SCORED}
+SELECT left_id, right_id, score,
+  CASE WHEN score = -1 THEN 'exclusivo' WHEN score >= 0.85 THEN 'muito similar'
+       WHEN score >= 0.5 THEN 'moderadamente similar' ELSE 'pouco similar' END AS band_broad,
+  CASE WHEN score = -1 THEN 'exclusivo' WHEN score >= 0.95 THEN 'alta'
+       WHEN score >= 0.85 THEN 'moderada' ELSE 'baixa' END AS band_strict,
+  CASE WHEN score >= 0.9 THEN 'Muito Similar' WHEN score >= 0.8 THEN 'Similar'
+       WHEN score >= 0.7 THEN 'Moderadamente Similar' ELSE 'Pouco Similar' END AS band_graded
+FROM sc WHERE score >= 0.7
+"""
+
+PAIR_PRICE_GAP_SQL = f"""
+WITH {_SCORED}
+SELECT b.left_id, b.right_id, b.score, l.price AS left_price, r.price AS right_price,
+  CASE WHEN l.price IS NULL OR r.price IS NULL OR (l.price + r.price) / 2 = 0 THEN NULL
+       ELSE abs(l.price - r.price) / ((l.price + r.price) / 2) * 100 END AS gap_pct
+FROM best_ok b JOIN l ON l.offer_id = b.left_id JOIN r ON r.feed_id = b.right_id
+"""
+
+
+def _report_sql(pairs: str) -> str:
+    """CTEs ending in ``rows``: report rows of the pairs CTE ``pairs`` plus exclusive offers."""
+    return f"""
+WITH {_SCORED},
+m AS (SELECT * FROM {pairs}),
+titles AS (SELECT l.title FROM m JOIN l ON l.offer_id = m.left_id UNION SELECT r.title FROM m JOIN r ON r.feed_id = m.right_id),
+rows AS (
+  SELECT m.left_id AS pair_id, 'left' AS marketplace, l.offer_id, l.title, l.price,
+    CASE WHEN starts_with(l.url, 'http') THEN l.url ELSE '{LEFT_BASE}' || l.url END AS url,
+    false AS is_exclusive, m.score, l.price AS p1, r.price AS p2
+  FROM m JOIN l ON l.offer_id = m.left_id JOIN r ON r.feed_id = m.right_id
+  UNION ALL
+  SELECT m.left_id, 'right', r.feed_id, r.title, r.price,
+    CASE WHEN starts_with(r.url, 'http') THEN r.url ELSE '{RIGHT_BASE}' || r.url END,
+    false, m.score, l.price, r.price
+  FROM m JOIN l ON l.offer_id = m.left_id JOIN r ON r.feed_id = m.right_id
+  UNION ALL
+  SELECT NULL, 'left', offer_id, title, price,
+    CASE WHEN starts_with(url, 'http') THEN url ELSE '{LEFT_BASE}' || url END, true, -1.0, NULL, NULL
+  FROM l WHERE title NOT IN (SELECT title FROM titles)
+  UNION ALL
+  SELECT NULL, 'right', feed_id, title, price,
+    CASE WHEN starts_with(url, 'http') THEN url ELSE '{RIGHT_BASE}' || url END, true, -1.0, NULL, NULL
+  FROM r WHERE title NOT IN (SELECT title FROM titles)
+)"""
+
+
+_GAP = "CASE WHEN p1 IS NULL OR p2 IS NULL OR (p1 + p2) / 2 = 0 THEN NULL ELSE abs(p1 - p2) / ((p1 + p2) / 2) * 100 END"
+
+COMPARISON_ROWS_SQL = _report_sql("best_ok") + """
+SELECT pair_id, marketplace, offer_id, title, price, url, is_exclusive, score FROM rows
+"""
+
+EXCLUSIVE_OFFERS_SQL = _report_sql("best_ok") + """
+SELECT marketplace, offer_id, title, price, score, 'exclusivo' AS band FROM rows WHERE is_exclusive
+"""
+
+COMPARE_PRICES_BEST_SQL = _report_sql("best_ok") + f"""
+SELECT pair_id, marketplace, offer_id, title, price, url, is_exclusive, score,
+  CASE WHEN score = -1 THEN 'exclusivo' WHEN score >= 0.85 THEN 'muito similar'
+       WHEN score >= 0.5 THEN 'moderadamente similar' ELSE 'pouco similar' END AS band,
+  CASE WHEN is_exclusive THEN NULL ELSE {_GAP} END AS gap_pct
+FROM rows
+"""
+
+COMPARE_PRICES_ONE_TO_ONE_SQL = _report_sql("one") + f"""
+SELECT pair_id, marketplace, offer_id, title, price, url, is_exclusive, score,
+  CASE WHEN score = -1 THEN 'exclusivo' WHEN score >= 0.95 THEN 'alta'
+       WHEN score >= 0.85 THEN 'moderada' ELSE 'baixa' END AS band,
+  CASE WHEN is_exclusive OR score < 0.9 OR ({_GAP}) IS NULL THEN NULL
+       ELSE printf('%.2f%%', round({_GAP}, 2)) END AS gap_pct
+FROM rows
+"""
+
+EXPORT_MATCHES_SQL = f"""
+WITH {_SCORED}
+SELECT sc.left_id, l.title AS left_title, l.price AS left_price, sc.right_id, r.title AS right_title,
+  r.price AS right_price, sc.score
+FROM sc JOIN l ON l.offer_id = sc.left_id JOIN r ON r.feed_id = sc.right_id
+WHERE sc.score >= 0.7
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from mercato.functions import prices, text
 from mercato.operators import filters
 from mercato.operators.comparison import prepare_offers as prepare_offer_rows
+from mercato.plans import sql_parts
 from mercato.sources.tables import read_table
 
 # Site bases of the two shops, used to make stored links absolute.
@@ -115,3 +116,69 @@ def normalize_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Competitor offers tagged 'left', price read, rows without embedding dropped."""
     return prepare_offer_rows(read_table(spark, data_dir, "market_offers"))
+
+
+# DuckDB SQL stating the results above, over the tables as views.
+
+PARSE_PRICES_BRL_SQL = f"""
+SELECT 'left' AS marketplace, offer_id, price AS price_text, {sql_parts.brl('price')} AS price FROM market_offers
+UNION ALL
+SELECT 'right' AS marketplace, feed_id AS offer_id, price AS price_text, {sql_parts.brl('price')} AS price FROM feed_items
+"""
+
+CLEAN_PRICES_SQL = f"""
+SELECT feed_id, CASE WHEN {sql_parts.brl('price')} > 0 THEN {sql_parts.brl('price')} END AS price FROM feed_items
+"""
+
+FILTER_PRICE_RANGE_SQL = f"""
+SELECT feed_id, title, p AS price FROM (SELECT feed_id, title, {sql_parts.brl('price')} AS p FROM feed_items)
+WHERE p >= 100 AND p <= 1000
+"""
+
+NORMALIZE_PRICES_SQL = f"""
+WITH f AS (SELECT feed_id, {sql_parts.brl('price')} AS price FROM feed_items),
+b AS (SELECT MIN(price) AS lo, MAX(price) AS hi FROM f)
+SELECT feed_id, price,
+  CASE WHEN b.lo IS NULL OR b.lo = b.hi THEN 1.0 ELSE (price - b.lo) / (b.hi - b.lo) END AS price_norm
+FROM f CROSS JOIN b
+"""
+
+_NAME_CLEAN = r"trim(regexp_replace(lower(title), '[^\p{L}\p{N}_]+', ' ', 'g'))"
+
+NORMALIZE_NAMES_SQL = f"SELECT offer_id, {_NAME_CLEAN} AS name_clean FROM market_offers"
+
+OFFER_KEYS_SQL = f"""
+SELECT offer_id,
+  CASE WHEN p IS NULL THEN NULL
+       ELSE 'L_' || regexp_replace(name_clean, '[^A-Za-z0-9]', '', 'g') || '_' || regexp_replace(p::VARCHAR, '[^0-9]', '', 'g')
+  END AS offer_key
+FROM (SELECT offer_id, {_NAME_CLEAN} AS name_clean, {sql_parts.brl('price')} AS p FROM market_offers)
+"""
+
+ABSOLUTE_URLS_SQL = f"""
+SELECT offer_id,
+  CASE WHEN starts_with(url, 'http') THEN url ELSE '{LEFT_BASE}' || url END AS url_unless_http,
+  CASE WHEN starts_with(url, '/') THEN '{LEFT_BASE}' || url ELSE url END AS url_if_slash,
+  '{LEFT_BASE}' || url AS url_always
+FROM market_offers
+"""
+
+_MEAN_GAP = (
+    "CASE WHEN list_price IS NULL OR promo_price IS NULL OR (list_price + promo_price) / 2 = 0 THEN NULL "
+    "ELSE abs(list_price - promo_price) / ((list_price + promo_price) / 2) * 100 END"
+)
+
+PROMO_PRICE_GAPS_SQL = f"""
+SELECT item_id, list_price, promo_price,
+  CASE WHEN list_price > 0 AND promo_price > 0 THEN (promo_price - list_price) / list_price * 100 END AS diff_signed,
+  {_MEAN_GAP} AS diff_mean,
+  CASE WHEN list_price IS NULL OR promo_price IS NULL OR list_price = 0 OR promo_price = 0 THEN 0.0
+       ELSE abs((list_price - promo_price) / least(list_price, promo_price)) * 100 END AS diff_min,
+  CASE WHEN ({_MEAN_GAP}) IS NULL THEN NULL ELSE printf('%.2f%%', round({_MEAN_GAP}, 2)) END AS diff_label
+FROM promo_prices
+"""
+
+PREPARE_OFFERS_SQL = f"""
+SELECT offer_id, title, 'left' AS marketplace, {sql_parts.brl('price')} AS price, url, category, embedding
+FROM market_offers WHERE embedding IS NOT NULL
+"""

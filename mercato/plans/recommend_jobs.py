@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators import catalog, propensity, recommend
+from mercato.plans import sql_parts
 from mercato.session import output_path
 from mercato.sinks import writers
 from mercato.sources.tables import read_table
@@ -82,3 +83,76 @@ def train_repeat_buyer(spark: SparkSession, data_dir: str, num_trees: int = 100)
     metrics = spark.createDataFrame([(auc, stored.count())], "test_auc double, test_rows long")
     writers.write_parquet(metrics, output_path(spark, data_dir, "repeat_buyer_metrics"), single_file=True)
     return stored
+
+
+# DuckDB SQL stating the results above, over the tables as views.
+
+_FEATURES = f"""
+c AS (SELECT * FROM {sql_parts.clean_products()}),
+b AS (SELECT MIN(price) AS lo, MAX(price) AS hi FROM c),
+f AS (SELECT item_id, upper(category) AS lvl,
+        COALESCE(CASE WHEN b.lo IS NULL OR b.lo = b.hi THEN 1.0 ELSE (price - b.lo) / (b.hi - b.lo) END, 0.0) AS p
+      FROM c CROSS JOIN b),
+sim AS (SELECT x.item_id, y.item_id AS candidate_id,
+          (1 + x.p * y.p) / (sqrt(1 + x.p * x.p) * sqrt(1 + y.p * y.p)) AS score
+        FROM f x JOIN f y ON x.lvl IS NOT DISTINCT FROM y.lvl AND x.item_id <> y.item_id),
+top_similar AS (SELECT item_id, candidate_id, score FROM sim WHERE score >= 0.7
+            QUALIFY ROW_NUMBER() OVER (PARTITION BY item_id ORDER BY score DESC, candidate_id) <= 5)"""
+
+PRODUCT_SIMILARITY_SQL = f"WITH {_FEATURES} SELECT item_id, candidate_id, score FROM sim WHERE score >= 0.7"
+
+RECOMMEND_SIMILAR_SQL = f"""
+WITH {_FEATURES}
+SELECT item_id, (ROW_NUMBER() OVER (PARTITION BY item_id ORDER BY score DESC, candidate_id))::INTEGER AS rank,
+  candidate_id, score
+FROM top_similar
+"""
+
+_CROSS = f"""
+{sql_parts.one_item_rules("invoice_lines", None, "0.01", "0.5")},
+cross_sell AS (SELECT x AS item_id, y AS candidate_id, p::DOUBLE / cx AS score FROM rules
+               QUALIFY ROW_NUMBER() OVER (PARTITION BY x ORDER BY p::DOUBLE / cx DESC, y) <= 5)"""
+
+RECOMMEND_CROSS_SELL_SQL = f"""
+WITH {_CROSS}
+SELECT item_id, (ROW_NUMBER() OVER (PARTITION BY item_id ORDER BY score DESC, candidate_id))::INTEGER AS rank,
+  candidate_id, score
+FROM cross_sell
+"""
+
+_PROMOS = f"""
+pc AS (SELECT * FROM {sql_parts.clean_products()}),
+pp AS (SELECT item_id, list_price, promo_price FROM promo_prices
+       QUALIFY ROW_NUMBER() OVER (PARTITION BY item_id ORDER BY promo_price IS NULL, promo_price, list_price NULLS FIRST) = 1),
+merged AS (SELECT pc.item_id,
+             CASE WHEN pp.list_price IS NULL OR pp.promo_price IS NULL OR pp.list_price = 0 THEN NULL
+                  ELSE LEAST(GREATEST((pp.list_price - pp.promo_price) / pp.list_price * 100, 0.0), 100.0) END AS d,
+             COALESCE(pp.promo_price < pc.price, false) AS on_promo
+           FROM pc LEFT JOIN pp ON pp.item_id = pc.item_id),
+cand AS (SELECT item_id, COALESCE(d, 0.0) AS d FROM merged WHERE on_promo),
+top AS (SELECT MAX(d) AS m FROM cand),
+promos AS (SELECT item_id, CASE WHEN top.m IS NULL OR top.m = 0 THEN 0.0 ELSE d / top.m END AS score
+           FROM cand CROSS JOIN top
+           QUALIFY ROW_NUMBER() OVER (ORDER BY score DESC, item_id) <= 5)"""
+
+RECOMMEND_PROMOTIONS_SQL = f"""
+WITH {_PROMOS}
+SELECT (ROW_NUMBER() OVER (ORDER BY score DESC, item_id))::INTEGER AS rank, item_id, score FROM promos
+"""
+
+RECOMMEND_ALL_SQL = f"""
+WITH {_FEATURES}, {_CROSS}, {_PROMOS},
+products AS (SELECT DISTINCT item_id FROM c WHERE store_id = 102 AND category = 'VAREJO'),
+every AS (
+  SELECT item_id, 'similar' AS kind, candidate_id, score FROM top_similar WHERE item_id IN (SELECT item_id FROM products)
+  UNION ALL
+  SELECT item_id, 'cross_sell', candidate_id, score FROM cross_sell WHERE item_id IN (SELECT item_id FROM products)
+  UNION ALL
+  SELECT products.item_id, 'promotion', promos.item_id, promos.score FROM products CROSS JOIN promos
+)
+SELECT item_id, kind, rn::INTEGER AS rank, candidate_id, score FROM (
+  SELECT item_id, kind, candidate_id, COALESCE(score, 0.0) AS score,
+    ROW_NUMBER() OVER (PARTITION BY item_id, kind ORDER BY COALESCE(score, 0.0) DESC, candidate_id) AS rn
+  FROM every WHERE COALESCE(score, 0.0) >= 0.5)
+WHERE rn <= 5
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.operators import basket, filters, rules
+from mercato.plans import sql_parts
 from mercato.session import output_path, path_exists
 from mercato.sinks import writers
 from mercato.sources.tables import read_table
@@ -97,3 +98,74 @@ def append_rule_snapshot(
         seed = read_table(spark, data_dir, "rule_snapshots").where(F.col("snapshot_date") != F.lit(as_of))
         writers.write_partitions(seed.select(*HISTORY_SCHEMA.fieldNames()).unionByName(mined), path, "snapshot_date")
     return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_SCHEMA.fieldNames())
+
+
+# DuckDB SQL stating the results above, over the tables as views.
+
+LATEST_RULES_SQL = f"SELECT antecedent, consequent, confidence, snapshot_date FROM {sql_parts.LATEST_RULES}"
+
+DESCRIBE_RULES_SQL = f"""
+WITH nm AS (SELECT item_id, arg_min(name, seq) AS name FROM {sql_parts.NAMING_PRODUCTS} GROUP BY item_id)
+SELECT r.antecedent[1] AS item_id, r.consequent[1] AS companion_id, na.name AS item_name, nb.name AS companion_name,
+  r.confidence
+FROM {sql_parts.LATEST_RULES} r JOIN nm na ON na.item_id = r.antecedent[1] JOIN nm nb ON nb.item_id = r.consequent[1]
+WHERE len(r.antecedent) = 1 AND len(r.consequent) = 1
+"""
+
+RULES_WITH_SALES_SQL = f"""
+SELECT r.antecedent, r.consequent, r.confidence, s.order_id, s.seq, s.item_id, s.customer_id
+FROM {sql_parts.LATEST_RULES} r JOIN {sql_parts.ANALYSED_SALES} s ON s.item_id = r.antecedent[1]
+"""
+
+RULE_LINE_COUNTS_SQL = f"""
+WITH r AS (SELECT *, antecedent[1] AS a FROM {sql_parts.LATEST_RULES}),
+l AS (SELECT item_id, COUNT(*) AS c FROM {sql_parts.ANALYSED_SALES} WHERE item_id IS NOT NULL GROUP BY item_id),
+k AS (SELECT a, COUNT(*) AS k FROM r GROUP BY a)
+SELECT r.antecedent, r.consequent, r.confidence, COALESCE(l.c, 0) AS rule_lines,
+  COALESCE(l.c, 0) * COALESCE(k.k, 1) AS item_lines,
+  CASE WHEN COALESCE(l.c, 0) = 0 THEN NULL ELSE 100.0::DOUBLE * l.c / (l.c * k.k) END AS pct
+FROM r LEFT JOIN l ON l.item_id = r.a LEFT JOIN k ON k.a = r.a
+"""
+
+RULE_CUSTOMER_TRACE_SQL = f"""
+WITH r AS (SELECT DISTINCT list_sort(antecedent) AS antecedent, list_sort(consequent) AS consequent
+           FROM {sql_parts.LATEST_RULES}),
+ri AS (SELECT antecedent, consequent, UNNEST(list_distinct(list_concat(antecedent, consequent))) AS item_id,
+              len(list_distinct(list_concat(antecedent, consequent))) AS k FROM r),
+oi AS (SELECT DISTINCT order_id, item_id FROM {sql_parts.ANALYSED_SALES} WHERE item_id IS NOT NULL),
+m AS (SELECT ri.antecedent, ri.consequent, oi.order_id FROM ri JOIN oi ON oi.item_id = ri.item_id
+      GROUP BY ri.antecedent, ri.consequent, oi.order_id, ri.k HAVING COUNT(*) = ri.k),
+b AS (SELECT order_id, MIN(customer_id) AS customer_id FROM {sql_parts.ANALYSED_SALES} GROUP BY order_id)
+SELECT m.antecedent, m.consequent, m.order_id, b.customer_id FROM m JOIN b ON b.order_id = m.order_id
+"""
+
+RULE_SNAPSHOT_CHANGES_SQL = """
+WITH d AS (SELECT DISTINCT snapshot_date FROM rule_snapshots),
+nd AS (SELECT MAX(snapshot_date) AS v FROM d),
+od AS (SELECT MAX(snapshot_date) AS v FROM d WHERE snapshot_date < (SELECT v FROM nd)),
+nr AS (SELECT list_sort(list_distinct(antecedent)) AS a, list_sort(consequent) AS c, MAX(confidence) AS conf
+       FROM rule_snapshots WHERE snapshot_date = (SELECT v FROM nd) GROUP BY 1, 2),
+orr AS (SELECT list_sort(list_distinct(antecedent)) AS a, list_sort(consequent) AS c, MAX(confidence) AS conf
+        FROM rule_snapshots WHERE snapshot_date = (SELECT v FROM od) GROUP BY 1, 2)
+SELECT COALESCE(nr.a, orr.a) AS antecedent, COALESCE(nr.c, orr.c) AS consequent,
+  CASE WHEN orr.a IS NULL THEN 'added' WHEN nr.a IS NULL THEN 'removed' ELSE 'kept' END AS status,
+  orr.conf AS old_confidence, nr.conf AS new_confidence
+FROM nr FULL OUTER JOIN orr ON nr.a = orr.a AND nr.c = orr.c
+"""
+
+
+def _top_sql(extra: str = "") -> str:
+    return f"""
+WITH r AS (SELECT antecedent[1] AS a, consequent[1] AS b, MAX(confidence) AS s FROM {sql_parts.LATEST_RULES}
+           WHERE len(antecedent) = 1 AND len(consequent) = 1 GROUP BY 1, 2)
+SELECT a AS item_id, rn::INTEGER AS rank, b AS companion_id, s AS score FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY a ORDER BY s DESC, b) AS rn FROM r WHERE s >= 0.5 {extra})
+WHERE rn <= 5
+"""
+
+
+TOP_RECOMMENDATIONS_SQL = _top_sql()
+
+SELLABLE_CROSS_SELL_SQL = _top_sql(
+    f"AND b IN (SELECT item_id FROM {sql_parts.NAMING_PRODUCTS} WHERE stock > 4 AND merch_group IS NOT NULL)"
+)

@@ -16,11 +16,30 @@ def write_parquet(df: DataFrame, path: str, single_file: bool = False) -> str:
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Overwrites ``path`` with ``df`` as CSV with a header line."""
-    (df.coalesce(1) if single_file else df).write.mode("overwrite").option("header", True).csv(path)
+    """Overwrites ``path`` with ``df`` as CSV with a header line; text is written as is,
+    surrounding white space included."""
+    (
+        (df.coalesce(1) if single_file else df)
+        .write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return path
 
 
+def read_csv(spark, path: str, schema) -> DataFrame:
+    """Reads a CSV written by ``write_csv`` back with its schema."""
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> str:
     """Writes ``df`` partitioned by ``partition_col``, replacing only the partitions it holds.
 
