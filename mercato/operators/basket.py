@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,8 +50,8 @@ def distinct_orders(sales: DataFrame) -> int:
 
 
 def min_count(min_support: float, n: int) -> int:
-    """Smallest basket count a frequent set needs: ceil(min_support * n)."""
-    return int(math.ceil(min_support * n))
+    """Smallest basket count a frequent set needs: ceil(min_support * n), in exact decimal."""
+    return int(math.ceil(Decimal(str(min_support)) * n))
 
 
 def fit_fp_growth(basket_df: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT, min_confidence: float = DEFAULT_MIN_CONFIDENCE):
@@ -87,7 +88,7 @@ def _segment_thresholds(ob: DataFrame, segment_cols: Sequence[str], min_support:
     return (
         ob.groupBy(*segment_cols)
         .agg(F.countDistinct("order_id").alias("n"))
-        .withColumn("min_count", F.ceil(F.lit(min_support) * F.col("n")).cast("long"))
+        .withColumn("min_count", F.ceil(F.lit(Decimal(str(min_support))) * F.col("n")).cast("long"))
     )
 
 
