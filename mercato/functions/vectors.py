@@ -28,9 +28,16 @@ def cosine_similarity(a: Column | str, b: Column | str) -> Column:
 
 
 def unit_vector(a: Column | str) -> Column:
-    """The vector divided by its length, in double; a zero vector stays all zero."""
+    """The vector divided by its length, in double; a zero vector stays all zero.
+
+    The length is repeated into an array beside the vector so that it is
+    computed once per row rather than once per element.
+    """
     n = norm(a)
-    return F.transform(_col(a), lambda x: F.when(n > 0, x.cast("double") / n).otherwise(F.lit(0.0)))
+    lengths = F.array_repeat(n, F.size(_col(a)))
+    return F.zip_with(
+        _col(a), lengths, lambda x, m: F.when(m > 0, x.cast("double") / m).otherwise(F.lit(0.0))
+    )
 
 
 # Labelling schemes for similarity scores. Each is a list of (lowest score,

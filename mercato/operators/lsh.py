@@ -1,59 +1,201 @@
-"""Approximate threshold matching with MLlib random-projection LSH.
-
-For unit vectors, cosine >= t is the same as Euclidean distance <=
-sqrt(2 - 2t). ``BucketedRandomProjectionLSH`` hashes both sides into buckets
-of several random projections and only compares rows that share a bucket,
-through an equi-join on (table, bucket). Candidates are then re-scored with
-the exact cosine, so every returned score is exact and no pair below the
-threshold appears; only recall is traded for cost. Zero vectors score 0.0
-against everything and are left out.
+"""Approximate threshold matching by sign-random-projection banding.
+
+Two unit vectors at angle theta fall on the same side of a random hyperplane
+with probability 1 - theta / pi. Each row gets ``bands`` codes of
+``bits_per_band`` hyperplane signs; a left and a right row become a candidate
+pair when they share the code of at least one band, which is an equi-join on
+(band, code). With p the agreement probability at the threshold, a pair at the
+threshold is found with probability 1 - (1 - p^bits)^bands, so the number of
+bands is derived from the threshold and the wanted recall there; more similar
+pairs are found more often.
+
+Cost at scale: each side is exploded ``bands`` times and shuffled once on
+its bucket; there is no all-pairs step. Rows of a bucket are scored together
+with one matrix product in a pandas function. A bucket crowded with
+near-identical vectors is split into chunks of bounded size from a per-bucket
+row count (a table of at most bands * 2^bits rows), and every chunk of one
+side meets every chunk of the other, so no task holds an unbounded group. A
+pair that collides in several bands is kept only in the first of them,
+decided from the two code arrays carried along, so no distinct shuffle is
+needed. Candidates carry their exact cosine: every returned score is exact
+and no pair below the threshold appears; only recall is traded for cost.
+Rows with a null or zero vector are left out, as a zero vector scores 0.0
+against everything.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.ml.feature import BucketedRandomProjectionLSH
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.vectors import cosine_similarity, norm, unit_vector
 
 
-def _units(df: DataFrame, id_col: str, vec_col: str, dim: int) -> DataFrame:
-    # Filter conjuncts may be evaluated in any order once pushed down, so the
-    # vector conversion must never see a null or a short array.
-    safe = F.when(F.size(vec_col) == dim, unit_vector(vec_col)).otherwise(F.array_repeat(F.lit(0.0), dim))
-    return df.where(F.col(vec_col).isNotNull() & (norm(vec_col) > 0)).select(
-        F.col(id_col).cast("long").alias("id"),
-        F.col(vec_col).alias("vec"),
-        array_to_vector(F.coalesce(safe, F.array_repeat(F.lit(0.0), dim))).alias("u"),
+def bands_for_recall(threshold: float, bits_per_band: int, recall_at_threshold: float) -> int:
+    """Number of bands that finds a pair scoring exactly ``threshold`` with the given probability."""
+    p = 1.0 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi
+    hit = p**bits_per_band
+    if hit >= 1.0:
+        return 1
+    return max(1, math.ceil(math.log(1.0 - recall_at_threshold) / math.log(1.0 - hit)))
+
+
+def _signer(planes: np.ndarray, bits: int, bands: int):
+    """Per-batch function for mapInPandas: (id, v) to (id, u, sig).
+
+    u is the unit vector and sig the band codes; rows whose vector is zero or
+    not finite are dropped.
+    """
+    weights = (np.int64(1) << np.arange(bits, dtype=np.int64)).astype(np.int64)
+
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            mat = np.vstack(pdf["v"].to_numpy()).astype(np.float64)
+            length = np.linalg.norm(mat, axis=1)
+            keep = np.isfinite(length) & (length > 0)
+            units = mat[keep] / length[keep, None]
+            codes = ((units @ planes) >= 0.0).reshape(len(units), bands, bits).astype(np.int64) @ weights
+            yield pd.DataFrame({"id": pdf["id"].to_numpy()[keep], "u": list(units), "sig": list(codes)})
+
+    return sign
+
+
+def _dimension(left: DataFrame, right: DataFrame, vec_col: str) -> int:
+    sizes = left.select(F.size(vec_col).alias("d")).where(F.col(vec_col).isNotNull()).unionByName(
+        right.select(F.size(vec_col).alias("d")).where(F.col(vec_col).isNotNull())
+    )
+    row = sizes.agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first()
+    if row["hi"] is not None and row["lo"] != row["hi"]:
+        raise ValueError(f"embeddings differ in length ({row['lo']} to {row['hi']})")
+    return int(row["hi"] or 0)
+
+
+def _banded(df: DataFrame, id_col: str, vec_col: str, signer, bands: int) -> DataFrame:
+    """(id, u, sig, band, code): one row per row and band."""
+    rows = df.where(F.col(vec_col).isNotNull()).select(
+        F.col(id_col).cast("long").alias("id"), F.col(vec_col).cast("array<double>").alias("v")
+    )
+    signed = rows.mapInPandas(signer, "id long, u array<double>, sig array<long>")
+    band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band")
+    return signed.select("id", "u", "sig", band).withColumn("code", F.element_at("sig", F.col("band") + 1))
+
+
+def _bucket_chunks(a: DataFrame, b: DataFrame, max_rows: int) -> DataFrame:
+    """(band, code, n_a, n_b): chunk counts of every bucket filled on both sides.
+
+    It has at most bands * 2^bits rows whatever the data, so it is broadcast.
+    """
+    ca = a.groupBy("band", "code").agg(F.count(F.lit(1)).alias("rows_a"))
+    cb = b.groupBy("band", "code").agg(F.count(F.lit(1)).alias("rows_b"))
+    return ca.join(cb, ["band", "code"]).select(
+        "band",
+        "code",
+        F.ceil(F.col("rows_a") / max_rows).cast("int").alias("n_a"),
+        F.ceil(F.col("rows_b") / max_rows).cast("int").alias("n_b"),
+    )
+
+
+def _packed(side: DataFrame, chunks: DataFrame, own: str, other: str) -> DataFrame:
+    """One row per (band, code, chunk_a, chunk_b) holding that chunk's ids, vectors and codes.
+
+    Each row lands in its own chunk of the bucket and is copied to every
+    chunk of the other side, so a chunk holds at most about max_rows rows.
+    """
+    placed = side.join(F.broadcast(chunks), ["band", "code"]).select(
+        "band",
+        "code",
+        F.pmod(F.xxhash64("id"), F.col(f"n_{own}")).cast("int").alias(f"chunk_{own}"),
+        F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)).alias(f"chunk_{other}"),
+        F.struct("id", "u", "sig").alias("r"),
+    )
+    grouped = placed.groupBy("band", "code", "chunk_a", "chunk_b").agg(F.collect_list("r").alias("rows"))
+    return grouped.select(
+        "band",
+        "code",
+        "chunk_a",
+        "chunk_b",
+        F.transform("rows", lambda r: r["id"]).alias(f"ids_{own}"),
+        F.flatten(F.transform("rows", lambda r: r["u"])).alias(f"u_{own}"),
+        F.flatten(F.transform("rows", lambda r: r["sig"])).alias(f"sig_{own}"),
     )
 
 
+PAIR_SCHEMA = "left_id long, right_id long, score double"
+
+
+def _scorer(threshold: float, dim: int, bands: int):
+    """Scores each chunk pair of a bucket with one matrix product.
+
+    A pair is kept only in the first band whose codes it shares, so a pair
+    that collides in several bands is emitted once.
+    """
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out_l, out_r, out_s = [], [], []
+            for band, ia, ua, sa, ib, ub, sb in zip(
+                pdf["band"], pdf["ids_a"], pdf["u_a"], pdf["sig_a"], pdf["ids_b"], pdf["u_b"], pdf["sig_b"]
+            ):
+                ia, ib = np.asarray(ia, dtype=np.int64), np.asarray(ib, dtype=np.int64)
+                s = np.asarray(ua, dtype=np.float64).reshape(len(ia), dim) @ np.asarray(
+                    ub, dtype=np.float64
+                ).reshape(len(ib), dim).T
+                a, b = np.nonzero(s >= threshold)
+                if len(a) == 0:
+                    continue
+                siga = np.asarray(sa, dtype=np.int64).reshape(len(ia), bands)
+                sigb = np.asarray(sb, dtype=np.int64).reshape(len(ib), bands)
+                keep = np.argmax(siga[a] == sigb[b], axis=1) == band
+                a, b = a[keep], b[keep]
+                out_l.append(ia[a])
+                out_r.append(ib[b])
+                out_s.append(s[a, b])
+            if out_l:
+                yield pd.DataFrame(
+                    {"left_id": np.concatenate(out_l), "right_id": np.concatenate(out_r), "score": np.concatenate(out_s)}
+                )
+
+    return score
+
+
 def approx_similarity_pairs(
     left: DataFrame,
     right: DataFrame,
     left_id: str,
     right_id: str,
     threshold: float = 0.7,
-    bucket_length: float = 1.0,
-    tables: int = 8,
+    bits_per_band: int = 8,
+    recall_at_threshold: float = 0.95,
     seed: int = 7,
     vec_col: str = "embedding",
+    block_bytes: int = 1 << 20,
 ) -> DataFrame:
-    """(left_id, right_id, score) pairs with exact cosine >= threshold, found via LSH."""
-    dim = left.where(F.col(vec_col).isNotNull()).agg(F.max(F.size(vec_col))).first()[0] or 0
-    lu = _units(left, left_id, vec_col, dim)
-    ru = _units(right, right_id, vec_col, dim)
-    lsh = BucketedRandomProjectionLSH(inputCol="u", outputCol="h", bucketLength=bucket_length, numHashTables=tables, seed=seed)
-    model = lsh.fit(lu)
-    radius = math.sqrt(max(0.0, 2.0 - 2.0 * threshold)) + 1e-9
-    joined = model.approxSimilarityJoin(lu, ru, radius, distCol="dist")
-    scored = joined.select(
-        F.col("datasetA.id").alias("left_id"),
-        F.col("datasetB.id").alias("right_id"),
-        cosine_similarity(F.col("datasetA.vec"), F.col("datasetB.vec")).alias("score"),
-    )
-    return scored.where(F.col("score") >= threshold).dropDuplicates(["left_id", "right_id"])
+    """(left_id, right_id, score) pairs with exact cosine >= threshold, found by banding.
+
+    ``recall_at_threshold`` is the chance of finding a pair that scores
+    exactly ``threshold``; pairs scoring higher are found more often. Ids are
+    unique on each side. A bucket holding more rows than fit in
+    ``block_bytes`` of vectors is split into chunks, and every chunk of one
+    side meets every chunk of the other, so no task scores more than two
+    bounded blocks.
+    """
+    if threshold <= 0:
+        raise ValueError("approximate matching needs a positive threshold")
+    dim = _dimension(left, right, vec_col)
+    if dim == 0:
+        return left.sparkSession.createDataFrame([], PAIR_SCHEMA)
+    bands = bands_for_recall(threshold, bits_per_band, recall_at_threshold)
+    planes = np.random.default_rng(seed).standard_normal((dim, bits_per_band * bands))
+    signer = _signer(planes, bits_per_band, bands)
+    a = _banded(left, left_id, vec_col, signer, bands)
+    b = _banded(right, right_id, vec_col, signer, bands)
+    max_rows = max(1, block_bytes // (dim * 8))
+    chunks = _bucket_chunks(a, b, max_rows)
+    pairs = _packed(a, chunks, "a", "b").join(_packed(b, chunks, "b", "a"), ["band", "code", "chunk_a", "chunk_b"])
+    return pairs.mapInPandas(_scorer(threshold, dim, bands), PAIR_SCHEMA)

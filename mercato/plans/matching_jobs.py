@@ -177,13 +177,20 @@ def snapshot_match_run(
 
 
 def match_threshold_approx(
-    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, bucket_length: float = 1.0, tables: int = 8, seed: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = THRESHOLD,
+    bits_per_band: int = 8,
+    recall_at_threshold: float = 0.95,
+    seed: int = 7,
 ) -> DataFrame:
-    """Threshold matches found through random-projection LSH, scores exact."""
+    """Threshold matches found through random-hyperplane banding, scores exact."""
     from mercato.operators.lsh import approx_similarity_pairs
 
     left, right = shops(spark, data_dir)
-    return approx_similarity_pairs(left, right, "offer_id", "offer_id", threshold, bucket_length, tables, seed)
+    return approx_similarity_pairs(
+        left, right, "offer_id", "offer_id", threshold, bits_per_band, recall_at_threshold, seed
+    )
 
 
 # DuckDB SQL stating the results above, over the tables as views.
