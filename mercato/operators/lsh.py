@@ -34,7 +34,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def bands_for_recall(threshold: float, bits_per_band: int, recall_at_threshold: float) -> int:
     """Number of bands that finds a pair scoring exactly ``threshold`` with the given probability."""
     p = 1.0 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi
