@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,9 +76,15 @@ def train_repeat_buyer(spark: SparkSession, data_dir: str, num_trees: int = 100)
     The fitted pipeline, encoding steps included, is saved under the output
     folder, and the test AUC is written beside it as a one-row table.
     """
-    model, scored = propensity.train_repeat_buyer(_examples(spark, data_dir), num_trees=num_trees)
-    model.write().overwrite().save(output_path(spark, data_dir, "repeat_buyer_model"))
-    path = writers.write_parquet(scored, output_path(spark, data_dir, "repeat_buyer_scores"))
+    # Every stage fit and the scoring pass read the examples, an aggregate
+    # over all sales; they are kept for the run instead of recomputed.
+    examples = _examples(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model, scored = propensity.train_repeat_buyer(examples, num_trees=num_trees)
+        model.write().overwrite().save(output_path(spark, data_dir, "repeat_buyer_model"))
+        path = writers.write_parquet(scored, output_path(spark, data_dir, "repeat_buyer_scores"))
+    finally:
+        examples.unpersist()
     stored = spark.read.parquet(path)
     auc = propensity.roc_auc(stored)
     metrics = spark.createDataFrame([(auc, stored.count())], "test_auc double, test_rows long")
