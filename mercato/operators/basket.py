@@ -55,10 +55,18 @@ def min_count(min_support: float, n: int) -> int:
 
 
 def fit_fp_growth(basket_df: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT, min_confidence: float = DEFAULT_MIN_CONFIDENCE):
-    """Fits MLlib FP-Growth to a DataFrame with an ``items`` array column."""
+    """Fits MLlib FP-Growth to a DataFrame with an ``items`` array column.
+
+    MLlib takes ceil(min_support * n) in floating point, which can land one
+    above the exact count (0.07 * 100 gives 7.000000000000001). The support
+    handed to it is therefore (exact count - 0.5) / n, whose ceiling is the
+    exact count.
+    """
     from pyspark.ml.fpm import FPGrowth
 
-    fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence)
+    n = basket_df.count()
+    support = (min_count(min_support, n) - 0.5) / n if n else min_support
+    fp = FPGrowth(itemsCol="items", minSupport=max(support, 0.0), minConfidence=min_confidence)
     return fp.fit(basket_df.select("items"))
 
 

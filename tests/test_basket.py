@@ -77,3 +77,55 @@ def test_line_arithmetic_of_the_old_dashboard(spark):
     got = {(r.item_id, r.companion_id): (r.item_lines, r.pair_lines, r.confidence_pct, r.lift) for r in rows}
     assert got[("1", "2")] == (2, 2, 100.0, 1.5) and got[("3", "2")] == (1, 1, 100.0, 1.5)
     assert got[("2", "3")] == (2, 2, 100.0, 3.0)
+
+
+def _brute_itemsets(baskets, min_count):
+    from itertools import combinations
+
+    counts = {}
+    for items in baskets:
+        for size in range(1, len(items) + 1):
+            for combo in combinations(sorted(items), size):
+                counts[combo] = counts.get(combo, 0) + 1
+    return {k: v for k, v in counts.items() if v >= min_count}
+
+
+def test_fp_growth_matches_brute_force_at_exact_boundary(spark):
+    # 100 baskets with support 0.07: the exact minimum count is 7, while
+    # 0.07 * 100 in floating point is just above 7. {a, b} is in exactly 7
+    # baskets and {a, b, c} in exactly 7 as well; order 200 has only a null
+    # item and every order repeats its first line.
+    rows, baskets = [], []
+    for order in range(100):
+        if order < 7:
+            items = ["a", "b", "c"]
+        elif order < 20:
+            items = ["a", "d"]
+        elif order < 26:
+            items = ["b", "c"]
+        else:
+            items = [f"x{order % 9}"]
+        baskets.append(items)
+        for seq, item in enumerate([items[0], *items]):
+            rows.append((order, seq, item, 5.0))
+    rows.append((200, 0, None, 5.0))
+    sales = _sales(spark, rows)
+    want = _brute_itemsets(baskets, 7)
+    got = {tuple(r["items"]): r.freq for r in basket.frequent_itemsets(sales, 0.07).collect()}
+    assert got == want and want[("a", "b")] == 7 and want[("a", "b", "c")] == 7
+
+    n = len(baskets)
+    want_rules = {}
+    for items, freq in want.items():
+        if len(items) < 2:
+            continue
+        for y in items:
+            ante = tuple(i for i in items if i != y)
+            conf = freq / want[ante]
+            if conf >= 0.3:
+                want_rules[(ante, y)] = (conf, conf / (want[(y,)] / n), freq / n)
+    rules = basket.association_rules(sales, 0.07, 0.3).collect()
+    got_rules = {(tuple(r.antecedent), r.consequent[0]): (r.confidence, r.lift, r.support) for r in rules}
+    assert got_rules.keys() == want_rules.keys() and len(rules) == len(got_rules)
+    for key, values in want_rules.items():
+        assert all(math.isclose(a, b) for a, b in zip(got_rules[key], values))
