@@ -69,6 +69,29 @@ def product_similarity(clean: DataFrame, threshold: float = 0.7) -> DataFrame:
     )
 
 
+PRICE_BUCKETS = 1024
+
+
+def _price_group_numbers(heads: DataFrame) -> DataFrame:
+    """Adds g, the 1-based position of each distinct price within its category.
+
+    Prices lie in [0, 1], so they are first cut into fixed buckets; a
+    category's position offset per bucket comes from a running sum over at
+    most PRICE_BUCKETS bucket counts, and prices are ranked only inside their
+    bucket. No task ranks a whole category.
+    """
+    bucket = F.least(F.floor(F.col("p") * PRICE_BUCKETS), F.lit(PRICE_BUCKETS - 1)).cast("int")
+    keyed = heads.withColumn("_b", bucket)
+    counts = keyed.groupBy("level", "_b").agg(F.count(F.lit(1)).alias("_nb"))
+    before = Window.partitionBy("level").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col("level").alias("_l"), F.col("_b").alias("_ob"), F.coalesce(F.sum("_nb").over(before), F.lit(0)).alias("_off")
+    )
+    placed = keyed.join(offsets, F.col("level").eqNullSafe(F.col("_l")) & (F.col("_b") == F.col("_ob")))
+    within = Window.partitionBy("level", "_b").orderBy("p")
+    return placed.withColumn("g", F.col("_off") + F.row_number().over(within)).drop("_b", "_l", "_ob", "_off")
+
+
 def recommend_similar(clean: DataFrame, k: int = 5, threshold: float = 0.7) -> DataFrame:
     """Up to k most similar other products per product (score desc, lower id on ties).
 
@@ -86,7 +109,7 @@ def recommend_similar(clean: DataFrame, k: int = 5, threshold: float = 0.7) -> D
         .groupBy("level", "p")
         .agg(F.collect_list("item_id").alias("ids"))
     )
-    groups = heads.withColumn("g", F.dense_rank().over(Window.partitionBy("level").orderBy("p")))
+    groups = _price_group_numbers(heads)
     me = f.join(
         groups.select(F.col("level").alias("_l"), F.col("p").alias("_pp"), "g"),
         F.col("level").eqNullSafe(F.col("_l")) & (F.col("p") == F.col("_pp")),
