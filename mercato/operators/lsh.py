@@ -9,9 +9,10 @@ threshold is found with probability 1 - (1 - p^bits)^bands, so the number of
 bands is derived from the threshold and the wanted recall there; more similar
 pairs are found more often.
 
-Cost at scale: each side is exploded ``bands`` times and shuffled once on
-its bucket; there is no all-pairs step. Rows of a bucket are scored together
-with one matrix product in a pandas function. A bucket crowded with
+Cost at scale: each side is exploded ``bands`` times and both sides are
+shuffled together once on their bucket; there is no all-pairs step. Sorted
+within partitions, the rows of a bucket arrive together and are scored with
+one matrix product in a pandas function, with no per-bucket collect or join. A bucket crowded with
 near-identical vectors is split into chunks of bounded size from a per-bucket
 row count (a table of at most bands * 2^bits rows), and every chunk of one
 side meets every chunk of the other, so no task holds an unbounded group. A
@@ -100,67 +101,93 @@ def _bucket_chunks(a: DataFrame, b: DataFrame, max_rows: int) -> DataFrame:
     )
 
 
-def _packed(side: DataFrame, chunks: DataFrame, own: str, other: str) -> DataFrame:
-    """One row per (band, code, chunk_a, chunk_b) holding that chunk's ids, vectors and codes.
+KEY = ["band", "code", "chunk_a", "chunk_b"]
+
+
+def _placed(side: DataFrame, chunks: DataFrame, own: str, other: str, tag: int) -> DataFrame:
+    """Rows keyed by (band, code, chunk_a, chunk_b) and tagged with their side.
 
     Each row lands in its own chunk of the bucket and is copied to every
-    chunk of the other side, so a chunk holds at most about max_rows rows.
+    chunk of the other side, so a key holds at most about max_rows rows of
+    each side.
     """
-    placed = side.join(F.broadcast(chunks), ["band", "code"]).select(
+    return side.join(F.broadcast(chunks), ["band", "code"]).select(
         "band",
         "code",
         F.pmod(F.xxhash64("id"), F.col(f"n_{own}")).cast("int").alias(f"chunk_{own}"),
         F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)).alias(f"chunk_{other}"),
-        F.struct("id", "u", "sig").alias("r"),
-    )
-    grouped = placed.groupBy("band", "code", "chunk_a", "chunk_b").agg(F.collect_list("r").alias("rows"))
-    return grouped.select(
-        "band",
-        "code",
-        "chunk_a",
-        "chunk_b",
-        F.transform("rows", lambda r: r["id"]).alias(f"ids_{own}"),
-        F.flatten(F.transform("rows", lambda r: r["u"])).alias(f"u_{own}"),
-        F.flatten(F.transform("rows", lambda r: r["sig"])).alias(f"sig_{own}"),
+        F.lit(tag).alias("side"),
+        "id",
+        "u",
+        "sig",
     )
 
 
 PAIR_SCHEMA = "left_id long, right_id long, score double"
 
 
-def _scorer(threshold: float, dim: int, bands: int):
-    """Scores each chunk pair of a bucket with one matrix product.
+def _scorer(threshold: float, bands: int):
+    """Per-partition function for mapInPandas over rows sorted by key, then side.
 
-    A pair is kept only in the first band whose codes it shares, so a pair
-    that collides in several bands is emitted once.
+    Rows of one key are consecutive, left rows first; a key that spans two
+    Arrow batches is carried into the next one. Each key's two blocks are
+    scored with one matrix product. A pair is kept only in the first band
+    whose codes it shares, so a pair that collides in several bands is
+    emitted once.
     """
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score_batch(pdf: pd.DataFrame, upto: int, out: list) -> None:
+        keys = pdf[KEY].to_numpy()[:upto]
+        side = pdf["side"].to_numpy()[:upto]
+        ids = pdf["id"].to_numpy()[:upto]
+        units = np.vstack(pdf["u"].to_numpy()[:upto]).astype(np.float64)
+        sigs = np.vstack(pdf["sig"].to_numpy()[:upto]).astype(np.int64)
+        cuts = np.nonzero(np.any(keys[1:] != keys[:-1], axis=1))[0] + 1
+        for lo, hi in zip(np.concatenate([[0], cuts]), np.concatenate([cuts, [upto]])):
+            mid = lo + int(np.count_nonzero(side[lo:hi] == 0))
+            if mid == lo or mid == hi:
+                continue
+            s = units[lo:mid] @ units[mid:hi].T
+            a, b = np.nonzero(s >= threshold)
+            if len(a) == 0:
+                continue
+            keep = np.argmax(sigs[lo:mid][a] == sigs[mid:hi][b], axis=1) == keys[lo, 0]
+            a, b = a[keep], b[keep]
+            out.append((ids[lo:mid][a], ids[mid:hi][b], s[a, b]))
+
+    def emit(out: list) -> Iterator[pd.DataFrame]:
+        if out:
+            yield pd.DataFrame(
+                {
+                    "left_id": np.concatenate([o[0] for o in out]).astype(np.int64),
+                    "right_id": np.concatenate([o[1] for o in out]).astype(np.int64),
+                    "score": np.concatenate([o[2] for o in out]),
+                }
+            )
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
         for pdf in batches:
-            out_l, out_r, out_s = [], [], []
-            for band, ia, ua, sa, ib, ub, sb in zip(
-                pdf["band"], pdf["ids_a"], pdf["u_a"], pdf["sig_a"], pdf["ids_b"], pdf["u_b"], pdf["sig_b"]
-            ):
-                ia, ib = np.asarray(ia, dtype=np.int64), np.asarray(ib, dtype=np.int64)
-                s = np.asarray(ua, dtype=np.float64).reshape(len(ia), dim) @ np.asarray(
-                    ub, dtype=np.float64
-                ).reshape(len(ib), dim).T
-                a, b = np.nonzero(s >= threshold)
-                if len(a) == 0:
-                    continue
-                siga = np.asarray(sa, dtype=np.int64).reshape(len(ia), bands)
-                sigb = np.asarray(sb, dtype=np.int64).reshape(len(ib), bands)
-                keep = np.argmax(siga[a] == sigb[b], axis=1) == band
-                a, b = a[keep], b[keep]
-                out_l.append(ia[a])
-                out_r.append(ib[b])
-                out_s.append(s[a, b])
-            if out_l:
-                yield pd.DataFrame(
-                    {"left_id": np.concatenate(out_l), "right_id": np.concatenate(out_r), "score": np.concatenate(out_s)}
-                )
-
-    return score
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            keys = pdf[KEY].to_numpy()
+            last = keys[-1]
+            tail = len(pdf)
+            while tail > 0 and np.array_equal(keys[tail - 1], last):
+                tail -= 1
+            out: list = []
+            if tail > 0:
+                score_batch(pdf, tail, out)
+            carry = pdf.iloc[tail:].reset_index(drop=True)
+            yield from emit(out)
+        if carry is not None and len(carry):
+            out = []
+            score_batch(carry, len(carry), out)
+            yield from emit(out)
+
+    return run
 
 
 def approx_similarity_pairs(
@@ -196,5 +223,6 @@ def approx_similarity_pairs(
     b = _banded(right, right_id, vec_col, signer, bands)
     max_rows = max(1, block_bytes // (dim * 8))
     chunks = _bucket_chunks(a, b, max_rows)
-    pairs = _packed(a, chunks, "a", "b").join(_packed(b, chunks, "b", "a"), ["band", "code", "chunk_a", "chunk_b"])
-    return pairs.mapInPandas(_scorer(threshold, dim, bands), PAIR_SCHEMA)
+    rows = _placed(a, chunks, "a", "b", 0).unionByName(_placed(b, chunks, "b", "a", 1))
+    grouped = rows.repartition(*KEY).sortWithinPartitions(*KEY, "side")
+    return grouped.mapInPandas(_scorer(threshold, bands), PAIR_SCHEMA)

@@ -120,3 +120,20 @@ def test_approximate_join_returns_only_exact_pairs(spark):
     assert len(got) == len(approx)
     assert set(got) <= set(exact) and len(got) >= 0.9 * len(exact)
     assert all(math.isclose(got[k], exact[k], abs_tol=1e-6) for k in got)
+
+
+def test_approximate_join_splits_a_crowded_bucket(spark):
+    # A third of the rows share one vector, so one bucket of every band is
+    # crowded; a tiny block size forces it into many chunks on both sides.
+    same = [0.5, -1.0, 2.0, 0.25, 1.0, -0.5, 0.75, 1.5]
+    lrows = [(i, same) for i in range(60)] + _random_vectors(11, 120, 8)[60:]
+    rrows = [(i, same) for i in range(25)] + _random_vectors(12, 75, 8)[25:]
+    left = spark.createDataFrame(lrows, "id long, embedding array<float>")
+    right = spark.createDataFrame(rrows, "id long, embedding array<float>")
+    exact = {(r.left_id, r.right_id): r.score for r in similarity_pairs(left, right, "id", "id", 0.7).collect()}
+    approx = approx_similarity_pairs(left, right, "id", "id", 0.7, block_bytes=8 * 8 * 7).collect()
+    got = {(r.left_id, r.right_id): r.score for r in approx}
+    assert len(got) == len(approx)
+    assert {(i, j) for i in range(60) for j in range(25)} <= set(got)
+    assert set(got) <= set(exact) and len(got) >= 0.9 * len(exact)
+    assert all(math.isclose(got[k], exact[k], abs_tol=1e-6) for k in got)
