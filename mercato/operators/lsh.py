@@ -22,6 +22,9 @@ needed. Candidates carry their exact cosine: every returned score is exact
 and no pair below the threshold appears; only recall is traded for cost.
 Rows with a null or zero vector are left out, as a zero vector scores 0.0
 against everything.
+
+Within one table, every chunk of a bucket meets itself and the chunks after
+it, so each unordered pair is scored in one place.
 """
 
 from __future__ import annotations
@@ -123,17 +126,45 @@ def _placed(side: DataFrame, chunks: DataFrame, own: str, other: str, tag: int)
     )
 
 
+def _self_chunks(a: DataFrame, max_rows: int) -> DataFrame:
+    """(band, code, n): chunk counts of every bucket holding at least two rows of one table."""
+    counts = a.groupBy("band", "code").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.where(F.col("rows") >= 2).select(
+        "band", "code", F.ceil(F.col("rows") / max_rows).cast("int").alias("n")
+    )
+
+
+def _placed_self(side: DataFrame, chunks: DataFrame, tag: int) -> DataFrame:
+    """Rows of one table keyed so that every chunk pair (i, j) with i <= j meets once.
+
+    As the left side (tag 0) a row of chunk c goes to keys (c, j) for j >= c;
+    as the right side (tag 1) to keys (i, c) for i <= c.
+    """
+    placed = side.join(F.broadcast(chunks), ["band", "code"]).withColumn(
+        "_own", F.pmod(F.xxhash64("id"), F.col("n")).cast("int")
+    )
+    if tag == 0:
+        chunk_a, chunk_b = F.col("_own"), F.explode(F.sequence(F.col("_own"), F.col("n") - 1))
+    else:
+        chunk_a, chunk_b = F.explode(F.sequence(F.lit(0), F.col("_own"))), F.col("_own")
+    return placed.select(
+        "band", "code", chunk_a.alias("chunk_a"), chunk_b.alias("chunk_b"), F.lit(tag).alias("side"), "id", "u", "sig"
+    )
+
+
 PAIR_SCHEMA = "left_id long, right_id long, score double"
 
 
-def _scorer(threshold: float, bands: int):
+def _scorer(threshold: float, bands: int, self_join: bool = False):
     """Per-partition function for mapInPandas over rows sorted by key, then side.
 
     Rows of one key are consecutive, left rows first; a key that spans two
     Arrow batches is carried into the next one. Each key's two blocks are
     scored with one matrix product. A pair is kept only in the first band
     whose codes it shares, so a pair that collides in several bands is
-    emitted once.
+    emitted once. Within one table (``self_join``) the cosine must exceed the
+    threshold, a chunk met with itself keeps only pairs with left id < right
+    id, and every pair is written with its lower id first.
     """
 
     def score_batch(pdf: pd.DataFrame, upto: int, out: list) -> None:
@@ -148,12 +179,17 @@ def _scorer(threshold: float, bands: int):
             if mid == lo or mid == hi:
                 continue
             s = units[lo:mid] @ units[mid:hi].T
-            a, b = np.nonzero(s >= threshold)
+            a, b = np.nonzero(s > threshold if self_join else s >= threshold)
             if len(a) == 0:
                 continue
             keep = np.argmax(sigs[lo:mid][a] == sigs[mid:hi][b], axis=1) == keys[lo, 0]
-            a, b = a[keep], b[keep]
-            out.append((ids[lo:mid][a], ids[mid:hi][b], s[a, b]))
+            x, y, sc = ids[lo:mid][a[keep]], ids[mid:hi][b[keep]], s[a[keep], b[keep]]
+            if self_join:
+                if keys[lo, 2] == keys[lo, 3]:
+                    once = x < y
+                    x, y, sc = x[once], y[once], sc[once]
+                x, y = np.minimum(x, y), np.maximum(x, y)
+            out.append((x, y, sc))
 
     def emit(out: list) -> Iterator[pd.DataFrame]:
         if out:
@@ -192,9 +228,9 @@ def _scorer(threshold: float, bands: int):
 
 def approx_similarity_pairs(
     left: DataFrame,
-    right: DataFrame,
+    right: DataFrame | None,
     left_id: str,
-    right_id: str,
+    right_id: str | None = None,
     threshold: float = 0.7,
     bits_per_band: int = 8,
     recall_at_threshold: float = 0.95,
@@ -210,19 +246,27 @@ def approx_similarity_pairs(
     ``block_bytes`` of vectors is split into chunks, and every chunk of one
     side meets every chunk of the other, so no task scores more than two
     bounded blocks.
+
+    With ``right`` None, pairs are found within ``left``: left_id < right_id
+    and cosine strictly above the threshold, each pair once.
     """
     if threshold <= 0:
         raise ValueError("approximate matching needs a positive threshold")
-    dim = _dimension(left, right, vec_col)
+    self_join = right is None
+    dim = _dimension(left, left if self_join else right, vec_col)
     if dim == 0:
         return left.sparkSession.createDataFrame([], PAIR_SCHEMA)
     bands = bands_for_recall(threshold, bits_per_band, recall_at_threshold)
     planes = np.random.default_rng(seed).standard_normal((dim, bits_per_band * bands))
     signer = _signer(planes, bits_per_band, bands)
     a = _banded(left, left_id, vec_col, signer, bands)
-    b = _banded(right, right_id, vec_col, signer, bands)
     max_rows = max(1, block_bytes // (dim * 8))
-    chunks = _bucket_chunks(a, b, max_rows)
-    rows = _placed(a, chunks, "a", "b", 0).unionByName(_placed(b, chunks, "b", "a", 1))
+    if self_join:
+        chunks = _self_chunks(a, max_rows)
+        rows = _placed_self(a, chunks, 0).unionByName(_placed_self(a, chunks, 1))
+    else:
+        b = _banded(right, right_id or left_id, vec_col, signer, bands)
+        chunks = _bucket_chunks(a, b, max_rows)
+        rows = _placed(a, chunks, "a", "b", 0).unionByName(_placed(b, chunks, "b", "a", 1))
     grouped = rows.repartition(*KEY).sortWithinPartitions(*KEY, "side")
-    return grouped.mapInPandas(_scorer(threshold, bands), PAIR_SCHEMA)
+    return grouped.mapInPandas(_scorer(threshold, bands, self_join), PAIR_SCHEMA)

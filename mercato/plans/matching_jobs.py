@@ -193,6 +193,27 @@ def match_threshold_approx(
     )
 
 
+def match_self_pairs_approx(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = THRESHOLD,
+    bits_per_band: int = 8,
+    recall_at_threshold: float = 0.95,
+    seed: int = 7,
+) -> DataFrame:
+    """Near-duplicate competitor offers found through random-hyperplane banding, scores exact.
+
+    Every returned pair has left_id < right_id and cosine strictly above the
+    threshold, as in the exact self match; some pairs may be missed.
+    """
+    from mercato.operators.lsh import approx_similarity_pairs
+
+    left, _ = shops(spark, data_dir)
+    return approx_similarity_pairs(
+        left, None, "offer_id", None, threshold, bits_per_band, recall_at_threshold, seed
+    )
+
+
 # DuckDB SQL stating the results above, over the tables as views.
 
 _SCORED = f"""

@@ -137,3 +137,19 @@ def test_approximate_join_splits_a_crowded_bucket(spark):
     assert {(i, j) for i in range(60) for j in range(25)} <= set(got)
     assert set(got) <= set(exact) and len(got) >= 0.9 * len(exact)
     assert all(math.isclose(got[k], exact[k], abs_tol=1e-6) for k in got)
+
+
+def test_approximate_self_join_returns_each_exact_pair_once(spark):
+    # A quarter of the rows share one vector; a tiny block size splits that
+    # crowded bucket into chunks that must each meet themselves and the rest.
+    same = [1.0, 0.5, -0.25, 2.0, 0.0, 1.0, -1.0, 0.5]
+    rows = [(i, same) for i in range(40)] + _random_vectors(13, 160, 8)[40:]
+    df = spark.createDataFrame(rows, "id long, embedding array<float>")
+    exact = {(r.left_id, r.right_id): r.score for r in similarity_pairs(df, None, "id", threshold=0.7, mode="self").collect()}
+    approx = approx_similarity_pairs(df, None, "id", threshold=0.7, block_bytes=8 * 8 * 6).collect()
+    got = {(r.left_id, r.right_id): r.score for r in approx}
+    assert len(got) == len(approx)
+    assert all(i < j for i, j in got)
+    assert {(i, j) for i in range(40) for j in range(i + 1, 40)} <= set(got)
+    assert set(got) <= set(exact) and len(got) >= 0.9 * len(exact)
+    assert all(math.isclose(got[k], exact[k], abs_tol=1e-6) and got[k] > 0.7 for k in got)
