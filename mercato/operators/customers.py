@@ -11,9 +11,14 @@ SALES_COLUMNS = ["order_id", "seq", "item_id", "customer_id", "store_id", "categ
 
 
 def current_customers(profiles: DataFrame) -> DataFrame:
-    """The newest record of each customer (greatest updated_at), columns as stored."""
+    """The newest record of each customer (greatest updated_at), columns as stored.
+
+    Records sharing the greatest updated_at are told apart by their other
+    columns, so the pick is the same whenever the plan is recomputed.
+    """
     others = [c for c in profiles.columns if c != "customer_id"]
-    latest = profiles.groupBy("customer_id").agg(F.max_by(F.struct(*others), F.col("updated_at")).alias("_r"))
+    newest = F.max(F.struct(F.col("updated_at").alias("_t"), *others))
+    latest = profiles.groupBy("customer_id").agg(newest.alias("_r"))
     return latest.select("customer_id", *[F.col("_r")[c].alias(c) for c in others])
 
 
