@@ -47,11 +47,14 @@ def clean_products(products: DataFrame) -> DataFrame:
 
 
 def best_promotion(promotions: DataFrame) -> DataFrame:
-    """One promotion per item: the row with the lowest non-null promo price."""
-    row = F.struct("list_price", "promo_price")
-    best = promotions.groupBy("item_id").agg(
-        F.coalesce(F.min_by(row, F.col("promo_price")), F.first(row)).alias("_p")
-    )
+    """One promotion per item: the row with the lowest non-null promo price.
+
+    Rows with a promo price come before rows without, then the lowest promo
+    price, then the lowest list price, so ties and all-null items resolve the
+    same way whenever the plan is recomputed.
+    """
+    row = F.struct(F.col("promo_price").isNull().alias("_none"), "promo_price", "list_price")
+    best = promotions.groupBy("item_id").agg(F.min(row).alias("_p"))
     return best.select("item_id", F.col("_p.list_price").alias("list_price"), F.col("_p.promo_price").alias("promo_price"))
 
 
