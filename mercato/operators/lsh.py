@@ -12,13 +12,13 @@ pairs are found more often.
 Cost at scale: each side is exploded ``bands`` times and both sides are
 shuffled together once on their bucket; there is no all-pairs step. Sorted
 within partitions, the rows of a bucket arrive together and are scored with
-one matrix product in a pandas function, with no per-bucket collect or join. A bucket crowded with
-near-identical vectors is split into chunks of bounded size from a per-bucket
-row count (a table of at most bands * 2^bits rows), and every chunk of one
-side meets every chunk of the other, so no task holds an unbounded group. A
-pair that collides in several bands is kept only in the first of them,
-decided from the two code arrays carried along, so no distinct shuffle is
-needed. Candidates carry their exact cosine: every returned score is exact
+one matrix product in a pandas function, with no per-bucket collect or join.
+A bucket crowded with near-identical vectors is split into chunks of bounded
+size from a per-bucket row count (a table of at most bands * 2^bits rows),
+and every chunk of one side meets every chunk of the other, so no task holds
+an unbounded group. A pair that collides in several bands is kept only in the
+first of them, decided from the two code arrays carried along, so no distinct
+shuffle is needed. Candidates carry their exact cosine: every returned score is exact
 and no pair below the threshold appears; only recall is traded for cost.
 Rows with a null or zero vector are left out, as a zero vector scores 0.0
 against everything.
