@@ -9,7 +9,10 @@ propagate instead of yielding empty results.
 Without an encoder, ``hashed_token_embedding`` gives a deterministic lexical
 embedding computed natively in Spark: each token of the normalized text adds
 +1 or -1 (by a hash bit) to the slot chosen by another hash. It compares
-wording, not meaning.
+wording, not meaning. The tokens are split by their sign bit into two lists,
+MLlib's ``HashingTF`` counts each list into ``dim`` slots in the JVM, and the
+two count vectors are subtracted, so a row costs one pass over its tokens
+and one over its slots.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,15 +29,23 @@ from mercato.functions.text import normalize_name
 DEFAULT_DIM = 64
 
 
-def hashed_token_embedding(text: Column, dim: int = DEFAULT_DIM) -> Column:
-    """Signed feature-hashing vector of the text's tokens; null text gives null."""
+def hashed_token_embedding(df: DataFrame, text_col: str, out_col: str, dim: int = DEFAULT_DIM) -> DataFrame:
+    """Adds ``out_col``: the signed feature-hashing vector of the text's tokens; null text gives null."""
+    from pyspark.ml.feature import HashingTF
+    from pyspark.ml.functions import vector_to_array
+
+    text = F.col(text_col)
     tokens = F.filter(F.split(normalize_name(text), " "), lambda t: t != "")
-    slots = F.transform(tokens, lambda t: F.struct(F.pmod(F.xxhash64(t), F.lit(dim)).alias("i"), F.when(F.xxhash64(F.lit("sign"), t) >= 0, 1.0).otherwise(-1.0).alias("s")))
-    vec = F.transform(
-        F.sequence(F.lit(0), F.lit(dim - 1)),
-        lambda i: F.aggregate(slots, F.lit(0.0), lambda acc, x: acc + F.when(x["i"] == i, x["s"]).otherwise(0.0)).cast("float"),
+    split = df.withColumn("_tok_all", F.coalesce(tokens, F.array().cast("array<string>"))).withColumns(
+        {
+            "_plus": F.filter("_tok_all", lambda t: F.xxhash64(F.lit("sign"), t) >= 0),
+            "_minus": F.filter("_tok_all", lambda t: F.xxhash64(F.lit("sign"), t) < 0),
+        }
     )
-    return F.when(text.isNotNull(), vec)
+    counted = HashingTF(inputCol="_plus", outputCol="_vp", numFeatures=dim).transform(split)
+    counted = HashingTF(inputCol="_minus", outputCol="_vm", numFeatures=dim).transform(counted)
+    diff = F.zip_with(vector_to_array("_vp"), vector_to_array("_vm"), lambda p, m: (p - m).cast("float"))
+    return counted.withColumn(out_col, F.when(text.isNotNull(), diff)).drop("_tok_all", "_plus", "_minus", "_vp", "_vm")
 
 
 def _encoder_udf(make_encoder: Callable[[], Callable[[list[str]], list]], batch_size: int):
@@ -69,5 +80,5 @@ def embed_text(
     embedding of ``dim`` slots is used.
     """
     if make_encoder is None:
-        return df.withColumn(out_col, hashed_token_embedding(F.col(text_col), dim))
+        return hashed_token_embedding(df, text_col, out_col, dim)
     return df.withColumn(out_col, _encoder_udf(make_encoder, batch_size)(F.col(text_col)))
