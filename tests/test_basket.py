@@ -129,3 +129,52 @@ def test_fp_growth_matches_brute_force_at_exact_boundary(spark):
     assert got_rules.keys() == want_rules.keys() and len(rules) == len(got_rules)
     for key, values in want_rules.items():
         assert all(math.isclose(a, b) for a, b in zip(got_rules[key], values))
+
+
+def test_pair_rules_with_a_hot_order_match_brute_force(spark):
+    # Made-up sales: order 0 holds 60 distinct items over 180 lines; 300 other
+    # orders hold 2 to 4 of 30 items. Joins are forced to sort-merge with a
+    # low skew threshold, so the hot order's partition is split.
+    from itertools import combinations
+
+    rows, baskets = [], {}
+    for seq in range(180):
+        rows.append((0, seq, f"i{seq % 60:02d}", 5.0))
+    baskets[0] = {f"i{k:02d}" for k in range(60)}
+    for order in range(1, 301):
+        items = {f"i{(order * 7 + k * 11) % 30:02d}" for k in range(2 + order % 3)}
+        baskets[order] = items
+        rows.extend((order, seq, item, 5.0) for seq, item in enumerate(sorted(items)))
+    sales = _sales(spark, rows)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        got = {(r.item_id, r.companion_id): (r.pair_orders, r.confidence) for r in basket.pair_rules(sales, 0.01, 0.1).collect()}
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    n = len(baskets)
+    need = math.ceil(0.01 * n)
+    item_count, pair_count = {}, {}
+    for items in baskets.values():
+        for i in items:
+            item_count[i] = item_count.get(i, 0) + 1
+        for a, b in combinations(sorted(items), 2):
+            pair_count[(a, b)] = pair_count.get((a, b), 0) + 1
+    want = {}
+    for (a, b), c in pair_count.items():
+        for x, y in ((a, b), (b, a)):
+            if c >= need and c / item_count[x] >= 0.1:
+                want[(x, y)] = (c, c / item_count[x])
+    assert got.keys() == want.keys() and want
+    assert all(got[k][0] == want[k][0] and math.isclose(got[k][1], want[k][1]) for k in want)
