@@ -5,8 +5,9 @@ problem. Doing it pair by pair in Spark expressions would push n * m rows
 through the join. Instead both sides are packed into blocks of at most about
 ``block_bytes`` of vectors each:
 
-1. Each side is reduced to (id, unit vector), with a zero vector kept as
-   all zeros so that its cosine is 0.0.
+1. Each side is reduced to (id, vector); vectors are scaled to unit length
+   in NumPy once their block is loaded, a zero vector staying all zeros so
+   that its cosine is 0.0.
 2. Rows are spread over blocks by a hash of their id and collected per
    block, so no block outgrows the bound whatever the data.
 3. Each left block is paired with each right block through an equi-join on
@@ -32,7 +33,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.functions.vectors import unit_vector
 
 DEFAULT_BLOCK_BYTES = 1 << 20
 DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
@@ -47,9 +47,13 @@ PAIR_SCHEMA = T.StructType(
 
 
 def unit_rows(df: DataFrame, id_col: str, vec_col: str = "embedding") -> DataFrame:
-    """(id, unit vector in double) for rows with a non-null vector."""
+    """(id, vector in double) for rows with a non-null vector.
+
+    The vectors are scaled to unit length later, block by block in NumPy,
+    where it costs one vectorized pass instead of per-element expressions.
+    """
     return df.where(F.col(vec_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("id"), unit_vector(vec_col).alias("u")
+        F.col(id_col).cast("long").alias("id"), F.col(vec_col).cast("array<double>").alias("u")
     )
 
 
@@ -76,8 +80,16 @@ def _block_count(n: int, dim: int, block_bytes: int) -> int:
 
 
 def _as_matrix(ids, vec, dim):
+    """Ids in ascending order and their vectors scaled to unit length.
+
+    A zero vector, or one with a missing or non-finite element, becomes all
+    zeros, so its cosine with anything is 0.0.
+    """
     ids = np.asarray(ids, dtype=np.int64)
     mat = np.asarray(vec, dtype=np.float64).reshape(len(ids), dim) if len(ids) else np.zeros((0, dim))
+    length = np.linalg.norm(mat, axis=1) if len(ids) else np.zeros(0)
+    usable = np.isfinite(length) & (length > 0)
+    mat = np.where(usable[:, None], mat / np.where(usable, length, 1.0)[:, None], 0.0)
     order = np.argsort(ids, kind="stable")
     return ids[order], mat[order]
 
