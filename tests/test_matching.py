@@ -153,3 +153,25 @@ def test_approximate_self_join_returns_each_exact_pair_once(spark):
     assert {(i, j) for i in range(40) for j in range(i + 1, 40)} <= set(got)
     assert set(got) <= set(exact) and len(got) >= 0.9 * len(exact)
     assert all(math.isclose(got[k], exact[k], abs_tol=1e-6) and got[k] > 0.7 for k in got)
+
+
+def test_approximate_join_with_buckets_spanning_arrow_batches(spark):
+    # Seven-row Arrow batches split most buckets across batches, so the
+    # scorer must carry a bucket's first rows into the next batch.
+    lrows, rrows = _random_vectors(21, 150, 8), _random_vectors(22, 90, 8)
+    left = spark.createDataFrame(lrows, "id long, embedding array<float>")
+    right = spark.createDataFrame(rrows, "id long, embedding array<float>")
+    exact = {(r.left_id, r.right_id) for r in similarity_pairs(left, right, "id", "id", 0.7).collect()}
+    exact_self = {(r.left_id, r.right_id) for r in similarity_pairs(left, None, "id", threshold=0.7, mode="self").collect()}
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        small = [(r.left_id, r.right_id) for r in approx_similarity_pairs(left, right, "id", "id", 0.7).collect()]
+        small_self = [(r.left_id, r.right_id) for r in approx_similarity_pairs(left, None, "id", threshold=0.7).collect()]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    large = {(r.left_id, r.right_id) for r in approx_similarity_pairs(left, right, "id", "id", 0.7).collect()}
+    large_self = {(r.left_id, r.right_id) for r in approx_similarity_pairs(left, None, "id", threshold=0.7).collect()}
+    assert len(small) == len(set(small)) and set(small) == large and large <= exact
+    assert len(small_self) == len(set(small_self)) and set(small_self) == large_self and large_self <= exact_self
+    assert len(large) >= 0.9 * len(exact) and len(large_self) >= 0.9 * len(exact_self)
