@@ -43,14 +43,17 @@ def encoding_stages(columns=FEATURE_COLUMNS, keep_invalid: bool = True):
     keys = ", ".join(f"concat('=', {c}) AS {c}_key" for c in columns)
     prefix = SQLTransformer(statement=f"SELECT *, {keys} FROM __THIS__")
     invalid = "keep" if keep_invalid else "error"
-    indexers = [
-        StringIndexer(inputCol=f"{c}_key", outputCol=f"{c}_idx", stringOrderType="alphabetDesc", handleInvalid=invalid)
-        for c in columns
-    ]
+    # One indexer for all columns counts every column's levels in one pass.
+    indexer = StringIndexer(
+        inputCols=[f"{c}_key" for c in columns],
+        outputCols=[f"{c}_idx" for c in columns],
+        stringOrderType="alphabetDesc",
+        handleInvalid=invalid,
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in columns], outputCols=[f"{c}_vec" for c in columns], dropLast=True, handleInvalid=invalid
     )
-    return [prefix, *indexers], encoder
+    return [prefix, indexer], encoder
 
 
 def one_hot_features(ex: DataFrame, columns=FEATURE_COLUMNS) -> DataFrame:
