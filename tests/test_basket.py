@@ -178,3 +178,10 @@ def test_pair_rules_with_a_hot_order_match_brute_force(spark):
                 want[(x, y)] = (c, c / item_count[x])
     assert got.keys() == want.keys() and want
     assert all(got[k][0] == want[k][0] and math.isclose(got[k][1], want[k][1]) for k in want)
+
+
+def test_pair_rules_do_not_depend_on_partitioning(spark):
+    sales = basket_jobs.analysed_sales(spark, sample("sf0.01"))
+    one = sorted(basket.pair_rules(sales.repartition(1)).collect())
+    many = sorted(basket.pair_rules(sales.repartition(9, "item_id")).collect())
+    assert one == many and one

@@ -1,5 +1,6 @@
 """Similarity joins: the hand-worked match, brute force on random vectors,
-one-to-one rules, self pairs, exclusive offers and the approximate join."""
+one-to-one rules, self pairs, exclusive offers, the approximate join, how
+the matchings nest and that no result depends on partitioning."""
 
 from __future__ import annotations
 
@@ -7,11 +8,13 @@ import math
 import random
 
 import pytest
+from conftest import sample
 from pyspark.sql import functions as F
 
 from mercato.operators import comparison as cmp
 from mercato.operators.lsh import approx_similarity_pairs
 from mercato.operators.similarity import one_to_one, similarity_pairs
+from mercato.plans import matching_jobs
 
 LEFT = [(1, "l1", [4.0, -3.0], "100,00"), (2, "l2", [1.0, 0.0], "110,00"), (3, "l3", [0.0, 1.0], "50,00"),
         (4, "l4", None, "70,00")]
@@ -175,3 +178,35 @@ def test_approximate_join_with_buckets_spanning_arrow_batches(spark):
     assert len(small) == len(set(small)) and set(small) == large and large <= exact
     assert len(small_self) == len(set(small_self)) and set(small_self) == large_self and large_self <= exact_self
     assert len(large) >= 0.9 * len(exact) and len(large_self) >= 0.9 * len(exact_self)
+
+
+def test_matchings_nest_on_the_sample(spark):
+    folder = sample("sf0.01")
+    every = set(_pairs(matching_jobs.match_threshold(spark, folder)))
+    best = set(_pairs(matching_jobs.match_best(spark, folder)))
+    one = _pairs(matching_jobs.match_one_to_one(spark, folder))
+    assert set(one) <= best <= every and one
+    assert len({right for _, right in one}) == len(one)
+    assert len({left for left, _ in best}) == len(best)
+
+
+@pytest.mark.parametrize("mode", ["all", "best", "self"])
+def test_similarity_does_not_depend_on_partitioning(spark, mode):
+    lrows, rrows = _random_vectors(31, 160, 8), _random_vectors(32, 70, 8)
+    left = spark.createDataFrame(lrows, "id long, embedding array<float>")
+    right = None if mode == "self" else spark.createDataFrame(rrows, "id long, embedding array<float>")
+
+    def run(lparts, rparts):
+        r = None if right is None else right.repartition(rparts)
+        return sorted(similarity_pairs(left.repartition(lparts), r, "id", "id", 0.7, mode=mode, block_bytes=8 * 8 * 16).collect())
+
+    assert run(1, 1) == run(7, 3) and run(1, 1)
+
+
+def test_approximate_join_does_not_depend_on_partitioning(spark):
+    lrows, rrows = _random_vectors(33, 160, 8), _random_vectors(34, 70, 8)
+    left = spark.createDataFrame(lrows, "id long, embedding array<float>")
+    right = spark.createDataFrame(rrows, "id long, embedding array<float>")
+    one = sorted(approx_similarity_pairs(left.repartition(1), right.repartition(1), "id", "id", 0.7).collect())
+    many = sorted(approx_similarity_pairs(left.repartition(6), right.repartition(4), "id", "id", 0.7).collect())
+    assert one == many and one
