@@ -1,7 +1,9 @@
-"""Plan shapes: no window runs over a whole unpartitioned table.
+"""Plan shapes: no window runs over a whole unpartitioned table, and no
+row-at-a-time Python function runs anywhere.
 
 A window without partition columns sends every row to one task. Such a
 window is only acceptable above a limit, where its input is a few rows.
+Python runs only in Arrow-batched pandas functions.
 """
 
 from __future__ import annotations
@@ -49,10 +51,20 @@ def _unpartitioned_windows(plan) -> list[str]:
     return found
 
 
+def _node_names(plan) -> set[str]:
+    names, stack = set(), [plan]
+    while stack:
+        n = stack.pop()
+        names.add(n.getClass().getSimpleName())
+        stack.extend(_children(n))
+    return names
+
+
 @pytest.mark.parametrize("query", sorted(ORACLE_SQL))
-def test_no_window_over_a_whole_table(spark, query):
-    df = job(query)(spark, sample("sf0.001"))
-    assert not _unpartitioned_windows(_physical(df))
+def test_plan_shapes(spark, query):
+    plan = _physical(job(query)(spark, sample("sf0.001")))
+    assert not _unpartitioned_windows(plan)
+    assert "BatchEvalPythonExec" not in _node_names(plan)
 
 
 def test_the_check_sees_a_whole_table_window(spark):
