@@ -1,0 +1,36 @@
+"""Connected components of a link table by joins alone."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mercato.llm.storage import keep
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(id, component)`` for every id in ``links(a, b)``; the smallest id names the component.
+
+    Each pass takes the smallest name among an id's neighbours and then follows
+    names once (a name's own name), so long chains shrink quickly. No ids are
+    gathered on the driver, which only reads whether anything changed.
+    """
+    both = keep(
+        links.select("a", "b").union(links.select("b", "a")).where("a is not null and b is not null").distinct(), "links"
+    )
+    names = keep(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "names")
+    while True:
+        near = both.join(names.select(F.col("id").alias("b"), "component"), "b").groupBy(F.col("a").alias("id")).agg(
+            F.min("component").alias("near")
+        )
+        lower = names.join(near, "id").select("id", F.least("component", "near").alias("next"), F.col("component").alias("was"))
+        target = names.select(F.col("id").alias("next"), F.col("component").alias("further"))
+        step = keep(
+            lower.join(target, "next", "left").select(
+                "id", F.least("next", F.coalesce("further", "next")).alias("component"), "was"
+            ),
+            "names",
+        )
+        names = step.select("id", "component")
+        if step.where("component < was").isEmpty():
+            return names
