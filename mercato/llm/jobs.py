@@ -7,8 +7,11 @@ name. Tokenizer files come from the folder that ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.llm.near_duplicates import near_duplicates
+from mercato.llm.quality import BASE, STANDARD, quality_ledger, rejected
+from mercato.llm.toxicity import train_toxicity_model
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,3 +21,17 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, with the one that stays of each."""
     return near_duplicates(table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements and rule failures of all documents, with the verdict of the standard policy."""
+    ledger = quality_ledger(table(spark, data_dir, "documents"))
+    return ledger.withColumns({"base_failed": rejected(BASE), "kept": ~rejected(STANDARD)})
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity scores of all documents by a model that never sees a fifth of the labels."""
+    documents, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = train_toxicity_model(documents, labels.where(~held_out).select("doc_id", "toxic"))
+    return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", "predicted")

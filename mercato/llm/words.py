@@ -76,6 +76,27 @@ class TextBytes:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
+    def in_words(self) -> np.ndarray:
+        return ~_SPACES[self.data]
+
+
+def counts_between(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many of ``marks`` are set from each bound to the next."""
+    return np.diff(np.concatenate(([0], np.cumsum(marks)))[bounds])
+
+
+def byte_runs(texts: TextBytes, separator: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of each run of bytes that a separator or the end of its text closes."""
+    data = texts.data
+    if not len(data):
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    edges = texts.bounds[:-1][np.diff(texts.bounds) > 0]
+    starts = np.union1d(edges, np.flatnonzero(data[:-1] == separator) + 1)
+    values = _BYTE_VALUES[data]
+    values *= _power_table(_BASE, len(data))
+    values *= data != separator
+    return starts, mix(np.add.reduceat(values, starts) * _power_table(_BASE_INVERSE, len(data))[starts])
+
 
 @dataclass
 class Words:
@@ -91,7 +112,7 @@ class Words:
         data, none = texts.data, np.zeros(0, np.int64)
         if not len(data):
             return cls(none.astype(np.uint64), none, np.zeros(len(texts) + 1, np.int64))
-        solid = ~_SPACES[data]
+        solid = texts.in_words()
         first = solid.copy()
         first[1:] &= ~solid[:-1]
         edges = texts.bounds[:-1][texts.bounds[:-1] < len(data)]
