@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.near_duplicates import near_duplicates
+from mercato.llm.packing import default_tokenizer, pack_documents
 from mercato.llm.quality import BASE, STANDARD, quality_ledger, rejected
+from mercato.llm.storage import shared_folder
+from mercato.llm.token_files import read_token_files, write_token_files
 from mercato.llm.toxicity import train_toxicity_model
 
 
@@ -35,3 +38,16 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     model = train_toxicity_model(documents, labels.where(~held_out).select("doc_id", "toxic"))
     return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 1,024 tokens, with a checksum for the ids of each piece."""
+    pieces = pack_documents(table(spark, data_dir, "documents"), default_tokenizer("byte_bpe_50k.json"))
+    return pieces.withColumn("token_ids", F.crc32("token_ids")).withColumnRenamed("token_ids", "ids_crc32")
+
+
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents written as binary token files in a shared folder and read back from them."""
+    tokenizer = default_tokenizer("word_bpe_49k.json")
+    files = write_token_files(table(spark, data_dir, "documents"), f"{shared_folder(spark)}/tokens", tokenizer, end_id=2)
+    return read_token_files(spark, files)

@@ -85,6 +85,13 @@ def counts_between(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate(([0], np.cumsum(marks)))[bounds])
 
 
+def hash_runs(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to the next; a byte's place in its run counts."""
+    values = _BYTE_VALUES[data]
+    values *= _power_table(_BASE, len(data))
+    return mix(np.add.reduceat(values, starts) * _power_table(_BASE_INVERSE, len(data))[starts])
+
+
 def byte_runs(texts: TextBytes, separator: int) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of each run of bytes that a separator or the end of its text closes."""
     data = texts.data
