@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.llm.chat import collapse_conversations
+from mercato.llm.fingerprints import edit_fingerprints
 from mercato.llm.near_duplicates import near_duplicates
 from mercato.llm.packing import default_tokenizer, pack_documents
 from mercato.llm.quality import BASE, STANDARD, quality_ledger, rejected
+from mercato.llm.sharding import shard_documents
 from mercato.llm.storage import shared_folder
 from mercato.llm.token_files import read_token_files, write_token_files
 from mercato.llm.toxicity import train_toxicity_model
@@ -51,3 +54,19 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = default_tokenizer("word_bpe_49k.json")
     files = write_token_files(table(spark, data_dir, "documents"), f"{shared_folder(spark)}/tokens", tokenizer, end_id=2)
     return read_token_files(spark, files)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edit fingerprints of all documents and of their texts with the second half replaced."""
+    return edit_fingerprints(table(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents placed in eight shards, with the shard of each after one more is added."""
+    placed = shard_documents(table(spark, data_dir, "documents"))
+    return placed.withColumn("law", F.lit("key"))
+
+
+def longest_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All logged conversations as chat texts, without those that are the start of a longer one."""
+    return collapse_conversations(table(spark, data_dir, "conversations"))
