@@ -14,10 +14,12 @@ from mercato.llm.fingerprints import edit_fingerprints
 from mercato.llm.near_duplicates import near_duplicates
 from mercato.llm.packing import default_tokenizer, pack_documents
 from mercato.llm.quality import BASE, STANDARD, quality_ledger, rejected
+from mercato.llm.segmentation import restore_texts, sample_segmentations
 from mercato.llm.sharding import shard_documents
 from mercato.llm.storage import shared_folder
 from mercato.llm.token_files import read_token_files, write_token_files
 from mercato.llm.toxicity import train_toxicity_model
+from mercato.llm.url_rules import judge_urls
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,3 +72,16 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def longest_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All logged conversations as chat texts, without those that are the start of a longer one."""
     return collapse_conversations(table(spark, data_dir, "conversations"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by the rule list or by what is learnt from it."""
+    return judge_urls(table(spark, data_dir, "pages"))
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sampled segmentation of every document, and whether it spells the whole text again."""
+    model = default_tokenizer("piece_bpe_32k.model")
+    rows = restore_texts(sample_segmentations(table(spark, data_dir, "documents"), model), model)
+    lossless = F.coalesce("text", F.lit("")) == F.col("restored")
+    return rows.select("doc_id", F.size("piece_ids").alias("n_pieces"), lossless.alias("lossless"), "piece_ids")

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.llm.components import connected_components
@@ -267,3 +267,15 @@ def near_duplicates(
         .select("id", "n_shingles", F.when(F.col("id").isNotNull(), component).alias("component_id"))
         .select(F.col("id").alias(id_col), "n_shingles", "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
     )
+
+
+def without_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``documents``, with all their columns, that stay: one of each group of near duplicates.
+
+    Of rows that repeat an id, one stays; rows without an id all stay.
+    """
+    stay = near_duplicates(documents, id_col, text_col).where("kept").select(F.col(id_col).alias("_stays")).distinct()
+    named = documents.where(F.col(id_col).isNotNull()).join(stay, F.col(id_col) == F.col("_stays"), "left_semi")
+    again = F.row_number().over(Window.partitionBy(id_col).orderBy(text_col))
+    one_each = named.select(F.struct("*").alias("row"), again.alias("again")).where("again = 1").select("row.*")
+    return one_each.unionByName(documents.where(F.col(id_col).isNull()))

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from mercato.llm.words import TextBytes, Words, byte_runs, counts_between, text_slices
 
@@ -108,6 +109,15 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part["id"], *[pa.array(m, pa.int64()) for m in measures]], names=["id", *MEASURES])
 
 
+def _with_failures(source: DataFrame) -> DataFrame:
+    """Measurements and ``failures`` for the rows ``(id, text)``; ``id`` may be of any type."""
+    schema = StructType([source.schema["id"], *[StructField(m, LongType()) for m in MEASURES]])
+    failures = F.lit(0).cast("long")
+    for bit, condition in enumerate(RULES.values()):
+        failures = failures + F.when(F.expr(condition), F.lit(1 << bit)).otherwise(F.lit(0))
+    return source.mapInArrow(_measure, schema).withColumn("failures", failures)
+
+
 def quality_ledger(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, the measurements and ``failures``, the mask of failed rules.
 
@@ -116,12 +126,7 @@ def quality_ledger(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     any other. Other columns play no part, whatever their names.
     """
     source = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    kind = source.schema["id"].dataType.simpleString()
-    measured = source.mapInArrow(_measure, f"id {kind}, " + ", ".join(f"{m} long" for m in MEASURES))
-    failures = F.lit(0).cast("long")
-    for bit, condition in enumerate(RULES.values()):
-        failures = failures + F.when(F.expr(condition), F.lit(1 << bit)).otherwise(F.lit(0))
-    return measured.withColumn("failures", failures).withColumnRenamed("id", id_col)
+    return _with_failures(source).withColumnRenamed("id", id_col)
 
 
 def rejected(policy: Policy) -> Column:
@@ -129,6 +134,12 @@ def rejected(policy: Policy) -> Column:
     return F.col("failures").bitwiseAND(F.lit(policy.mask)) != 0
 
 
+def accepted_documents(documents: DataFrame, policy: Policy = STANDARD, text_col: str = "text") -> DataFrame:
+    """The rows of ``documents``, with all their columns, that ``policy`` does not reject."""
+    rows = documents.select(F.struct("*").alias("id"), F.col(text_col).cast("string").alias("text"))
+    return _with_failures(rows).where(~rejected(policy)).select("id.*")
+
+
 def ablation(ledger: DataFrame, policy: Policy) -> DataFrame:
     """Per rule of ``policy``: documents that fail it, and those that would stay without it.
 

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from mercato.llm.storage import keep
 from mercato.llm.words import TextBytes, Words, text_slices
@@ -119,6 +120,16 @@ class ToxicityModel:
         get the score of a text without any known word. Repeated rows and rows
         without an id are scored like any other.
         """
+        scored = self._scored(documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")))
+        return scored.select(F.col("id").alias(id_col), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+    def without_toxic(self, documents: DataFrame, text_col: str = "text") -> DataFrame:
+        """The rows of ``documents``, with all their columns, that are not predicted to be toxic."""
+        scored = self._scored(documents.select(F.struct("*").alias("id"), F.col(text_col).cast("string").alias("text")))
+        return scored.where("score < 0.5").select("id.*")
+
+    def _scored(self, source: DataFrame) -> DataFrame:
+        """``(id, score)`` for the rows ``(id, text)``; ``id`` may be of any type."""
         slots, weights, bias = self.slots, self.weights, self.bias
 
         def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,9 +145,7 @@ class ToxicityModel:
                     total = np.bincount(once >> FEATURE_BITS, table[once & ((1 << FEATURE_BITS) - 1)], len(bounds) - 1)
                     yield pa.RecordBatch.from_arrays([part["id"], pa.array(1 / (1 + np.exp(-(total + bias))))], names=["id", "score"])
 
-        source = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-        scored = source.mapInArrow(scores, f"id {source.schema['id'].dataType.simpleString()}, score double")
-        return scored.select(F.col("id").alias(id_col), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+        return source.mapInArrow(scores, StructType([source.schema["id"], StructField("score", DoubleType())]))
 
 
 def train_toxicity_model(

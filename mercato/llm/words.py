@@ -92,6 +92,16 @@ def hash_runs(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(values, starts) * _power_table(_BASE_INVERSE, len(data))[starts])
 
 
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """For ``hash_spans``: what the bytes before each place add to a hash."""
+    return np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, len(data)), dtype=np.uint64)))
+
+
+def hash_spans(sums: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Hash of ``length`` bytes from each start, equal to that of ``hash_runs``."""
+    return mix((sums[starts + length] - sums[starts]) * _power_table(_BASE_INVERSE, len(sums))[starts])
+
+
 def byte_runs(texts: TextBytes, separator: int) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of each run of bytes that a separator or the end of its text closes."""
     data = texts.data
