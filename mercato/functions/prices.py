@@ -81,8 +81,7 @@ def parse_plain(c: Column | str) -> Column:
 
 def parse_basic(c: Column | str) -> Column:
     """Old cleaner: drops 'ou R$' and all dots, the comma becomes the point."""
-    text = F.translate(F.regexp_replace(_col(c).cast("string"), r"ou R\$", ""), ",.", ".")
-    return try_cast(F.trim(text), "double")
+    return parse_plain(F.translate(F.regexp_replace(_col(c).cast("string"), r"ou R\$", ""), ",.", "."))
 
 
 def parse_regex(c: Column | str) -> Column:
@@ -94,7 +93,7 @@ def parse_regex(c: Column | str) -> Column:
     text = _col(c).cast("string")
     amount = F.regexp_extract(text, LEGACY_AMOUNT, 0)
     rest = F.trim(F.regexp_replace(text, r"R\$|ou|\.", ""))
-    value = F.when(amount != "", _comma_amount(amount)).otherwise(try_cast(rest, "double"))
+    value = F.when(amount != "", _comma_amount(amount)).otherwise(parse_plain(F.translate(rest, ",", ".")))
     return F.coalesce(value, F.lit(0.0))
 
 
@@ -103,7 +102,7 @@ def parse_card(c: Column | str) -> Column:
     text = _col(c).cast("string")
     amount = F.regexp_extract(text, LEGACY_AMOUNT, 0)
     rest = F.regexp_replace(text, r"[^\d,]", "")
-    return F.when(amount != "", _comma_amount(amount)).otherwise(try_cast(rest, "double"))
+    return F.when(amount != "", _comma_amount(amount)).otherwise(parse_plain(F.translate(rest, ",", ".")))
 
 
 def parse_loose(c: Column | str) -> Column:
@@ -116,8 +115,8 @@ def parse_loose(c: Column | str) -> Column:
 
 
 def parse_strip_prefix(c: Column | str) -> Column:
-    """Removes the 'R$' prefix and reads a dot-decimal number."""
-    return try_cast(F.trim(F.regexp_replace(_col(c).cast("string"), r"R\$", "")), "double")
+    """Removes 'ou' and 'R$' and reads a dot-decimal number."""
+    return parse_plain(F.regexp_replace(_col(c).cast("string"), r"R\$|ou", ""))
 
 
 _READERS = {

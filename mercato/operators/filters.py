@@ -74,7 +74,7 @@ def latest_rules(rules: DataFrame) -> DataFrame:
     single value whatever the size of the history.
     """
     newest = rules.agg(F.max("snapshot_date").alias("snapshot_date"))
-    return rules.join(F.broadcast(newest), "snapshot_date", "left_semi")
+    return rules.join(F.broadcast(newest), "snapshot_date", "left_semi").select(*rules.columns)
 
 
 def filter_price_range(

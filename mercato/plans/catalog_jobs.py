@@ -63,7 +63,7 @@ def filter_sellable(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.filter_sellable(read_table(spark, data_dir, "catalog_items"))
 
 
-def order_item_lists(sales: DataFrame) -> DataFrame:
+def item_lists(sales: DataFrame) -> DataFrame:
     """Per order, its non-null item ids in line order (repeats kept) and its line count."""
     lines = F.array_sort(F.collect_list(F.struct("seq", "item_id")))
     return sales.groupBy("order_id").agg(lines.alias("_l"), F.count(F.lit(1)).alias("n_lines")).select(
@@ -73,13 +73,19 @@ def order_item_lists(sales: DataFrame) -> DataFrame:
     )
 
 
+def order_item_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item ids of each order in line order, repeats kept."""
+    sales = read_table(spark, data_dir, "invoice_lines").where(F.col("order_id").isNotNull())
+    return item_lists(sales).select("order_id", "items")
+
+
 def prepare_training_data(spark: SparkSession, data_dir: str, publish: bool = True) -> DataFrame:
     """Analysis inputs: order item lists (returned) and the cleaned catalog.
 
     Both are written under the output folder and published as the views
     ``order_item_lists`` and ``clean_products``.
     """
-    orders = order_item_lists(read_table(spark, data_dir, "invoice_lines"))
+    orders = item_lists(read_table(spark, data_dir, "invoice_lines"))
     clean = clean_products(spark, data_dir)
     if not publish:
         return orders

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import customers, filters
 from mercato.plans import sql_parts
+from mercato.session import output_path
+from mercato.sinks import writers
 from mercato.sources.tables import read_table
 
 
@@ -55,9 +57,10 @@ def kpi_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marketing_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contactable customers to offer a rule's companion item they never bought."""
+    """Contactable customers to offer a rule's companion item they never bought; also written as CSV."""
     rules = filters.latest_rules(read_table(spark, data_dir, "rule_snapshots"))
-    return customers.marketing_list(rules, sales_with_customers(spark, data_dir))
+    contacts = customers.marketing_list(rules, sales_with_customers(spark, data_dir))
+    return writers.write_csv_copy(contacts, output_path(spark, data_dir, "marketing_list"))
 
 
 def customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.prices import diff_mean
@@ -121,18 +121,40 @@ def compare_prices_one_to_one(spark: SparkSession, data_dir: str, view: str = "p
     left, right = shops(spark, data_dir)
     rows = cmp.comparison_rows(one_to_one(best_pairs(left, right)), left, right, LEFT_BASE, RIGHT_BASE)
     report = cmp.price_report(rows, "strict", gap_min_score=NEAR_IDENTICAL, gap_as_text=True)
-    path = writers.write_csv(report, output_path(spark, data_dir, "price_comparison_one_to_one"))
-    stored = writers.read_csv(spark, path, report.schema)
+    stored = writers.write_csv_copy(report, output_path(spark, data_dir, "price_comparison_one_to_one"))
     return writers.publish_view(stored, view)
 
 
+def sort_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price report in display order, numbered from 1.
+
+    Pairs come first, best score first, then offers without a counterpart. The
+    report is sorted by range; a row's number is its place in its partition plus
+    the rows of the partitions before it.
+    """
+    report = compare_prices_best(spark, data_dir)
+    ordered = report.withColumn("_score", F.round("score", 12)).orderBy(
+        "is_exclusive", F.desc("_score"), F.when(~F.col("is_exclusive"), F.col("pair_id")), "marketplace", "offer_id"
+    )
+    path = output_path(spark, data_dir, "price_comparison_sorted")
+    numbered = ordered.drop("_score").withColumn("_row", F.monotonically_increasing_id())
+    stored = spark.read.schema(numbered.schema).parquet(writers.write_parquet(numbered, path))
+    part = F.shiftright("_row", 33)
+    sizes = stored.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))  # a row for each partition
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
+    place = F.col("_row").bitwiseAND(F.lit((1 << 33) - 1)) + F.col("_first") + 1
+    rows = stored.withColumn("_part", part).join(F.broadcast(firsts), "_part")
+    return rows.select(place.alias("position"), *report.columns).orderBy("position")
+
+
 EXPORT_COLUMNS = ["left_id", "left_title", "left_price", "right_id", "right_title", "right_price", "score"]
 
 
 def export_pairs(pairs: DataFrame, path: str) -> DataFrame:
-    """Writes matched pairs for business users as CSV: seven columns, header line.
+    """Writes matched pairs for business users as CSV and returns them: seven columns, header line.
 
-    Fails, writing nothing, when the input lacks a column or has no rows.
+    Fails, writing no CSV, when the input lacks a column or has no rows.
     """
     lost = [c for c in EXPORT_COLUMNS if c not in pairs.columns]
     if lost:
@@ -140,17 +162,14 @@ def export_pairs(pairs: DataFrame, path: str) -> DataFrame:
     out = pairs.select(*EXPORT_COLUMNS)
     if out.isEmpty():
         raise ValueError("no matched pairs to export")
-    writers.write_csv(out, path)
-    return out
+    return writers.write_csv_copy(out, path)
 
 
 def export_matches(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Threshold matches exported as a seven-column CSV."""
     pairs = match_threshold(spark, data_dir, threshold)
     path = output_path(spark, data_dir, "matched_pairs_export")
-    schema = pairs.select(*EXPORT_COLUMNS).schema
-    export_pairs(pairs, path)
-    return writers.read_csv(spark, path, schema)
+    return export_pairs(pairs, path)
 
 
 RUN_ID_SHAPE = re.compile(r"^\d{8}_\d{6}$")
@@ -168,9 +187,9 @@ def snapshot_match_run(
     if not RUN_ID_SHAPE.match(run_id):
         raise ValueError(f"run_id must look like yyyyMMdd_HHmmss, got {run_id!r}")
     left, right = shops(spark, data_dir)
-    pairs = threshold_pairs(left, right, threshold).select(F.lit(run_id).alias("run_id"), "left_id", "right_id", "score")
+    pairs = threshold_pairs(left, right, threshold).select("left_id", "right_id", "score")
     path = output_path(spark, data_dir, "similar_offer_pairs")
-    writers.write_partitions(pairs, path, "run_id")
+    writers.write_run(pairs, path, "run_id", run_id)
     stored = spark.read.schema("left_id long, right_id long, score double, run_id string").parquet(path)
     mine = stored.where(F.col("run_id") == run_id).select("run_id", "left_id", "right_id", "score")
     return writers.publish_view(mine, view)

@@ -85,18 +85,19 @@ def append_rule_snapshot(
 
     The history is partitioned by snapshot date and only the ``as_of``
     partition is rewritten, so repeating the run, or restarting it after a
-    failure, leaves exactly one copy of the snapshot. A new history starts
-    from the stored rule snapshots of the data folder.
+    failure, leaves exactly one copy of the snapshot, also when no rule is
+    found. Snapshots of the data folder that the history lacks are added.
     """
     path = output_path(spark, data_dir, "rule_history")
     mined = basket.association_rules(_sales(spark, data_dir), min_support, min_confidence).select(
         "antecedent", "consequent", "confidence", F.lit(as_of).alias("snapshot_date")
     )
-    if path_exists(spark, path + "/_SUCCESS"):
-        writers.write_partitions(mined, path, "snapshot_date")
-    else:
-        seed = read_table(spark, data_dir, "rule_snapshots").where(F.col("snapshot_date") != F.lit(as_of))
-        writers.write_partitions(seed.select(*HISTORY_SCHEMA.fieldNames()).unionByName(mined), path, "snapshot_date")
+    seed = read_table(spark, data_dir, "rule_snapshots").where(F.col("snapshot_date") != F.lit(as_of))
+    if path_exists(spark, path):
+        held = spark.read.schema(HISTORY_SCHEMA).parquet(path).select("snapshot_date").distinct()
+        seed = seed.where(~F.col("snapshot_date").isin([row.snapshot_date for row in held.collect()]))  # one row for each run
+    writers.write_partitions(seed.select(*HISTORY_SCHEMA.fieldNames()), path, "snapshot_date")
+    writers.write_run(mined.drop("snapshot_date"), path, "snapshot_date", as_of.isoformat())
     return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_SCHEMA.fieldNames())
 
 

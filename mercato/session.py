@@ -1,7 +1,7 @@
 """Session-level settings the jobs read: output and checkpoint locations.
 
 Jobs never invent machine-local paths. Results go under the folder named by
-the session setting ``mercato.output.dir``, else under the session's
+the session setting ``spark.mercato.output.dir``, else under the session's
 warehouse folder; lineage cuts use the folder named by
 ``spark.checkpoint.dir``. On a cluster both should point at shared storage.
 """
@@ -13,12 +13,14 @@ import os
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "mercato.output.dir"
+OUTPUT_DIR_CONF = "spark.mercato.output.dir"
+OLD_OUTPUT_DIR_CONF = "mercato.output.dir"
+"""Works only where a session sets it in code: spark-submit drops settings without the prefix."""
 
 
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables."""
-    root = spark.conf.get(OUTPUT_DIR_CONF, None)
+    root = spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get(OLD_OUTPUT_DIR_CONF, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
         root = root.rstrip("/") + "/mercato"

@@ -22,6 +22,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
         (df.coalesce(1) if single_file else df)
         .write.mode("overwrite")
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -34,6 +35,8 @@ def read_csv(spark, path: str, schema) -> DataFrame:
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -56,6 +59,27 @@ def write_partitions(df: DataFrame, path: str, partition_col: str) -> str:
     return path
 
 
+def write_run(df: DataFrame, path: str, partition_col: str, value: str) -> str:
+    """Replaces the partition of one run under ``path``, also when ``df`` has no rows.
+
+    ``df`` lacks the partition column. Other runs are left untouched.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+    return path
+
+
+def write_csv_copy(df: DataFrame, path: str) -> DataFrame:
+    """Overwrites ``path`` with ``df`` as CSV and returns the rows from a Parquet copy beside it.
+
+    The copy keeps what CSV readers may change, such as line breaks and the
+    difference between null and empty text, and ``df`` is computed once.
+    """
+    df.write.mode("overwrite").parquet(f"{path}_rows")
+    rows = df.sparkSession.read.schema(df.schema).parquet(f"{path}_rows")
+    write_csv(rows, path)
+    return rows
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Overwrites a table stored at ``path`` in ``fmt``, letting its schema change."""
     df.write.format(fmt).mode("overwrite").option("overwriteSchema", True).save(path)
