@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 SLOTS = 128
 BANDS = 16
-_STEPS = 8192
+_STEPS = 2048
 _random = np.random.Generator(np.random.PCG64(11))
-_MOVES = _random.integers(0, 2, (_STEPS, 256), dtype=np.int64)
+_MOVES = _random.integers(0, 2, (_STEPS, 256), dtype=np.uint8)
 _MOVES[:, 0] = 0  # a zero byte closes each text
 _GRAM = _random.integers(0, 256, (3, 256), dtype=np.uint8)
 

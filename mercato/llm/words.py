@@ -28,10 +28,14 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def _power_table(base: int, length: int) -> np.ndarray:
-    """1, base, base squared, ... modulo 2**64, kept for the next batch."""
+    """1, base, base squared, ... modulo 2**64, kept for the next batch.
+
+    The table is no longer than needed, since Spark sends what the driver's
+    process holds of it along with every function.
+    """
     table = _powers.get(base)
     if table is None or len(table) < length:
-        table = np.full(max(length, SLICE_BYTES) + 1, base, np.uint64)
+        table = np.full(1 << length.bit_length(), base, np.uint64)
         table[0] = 1
         _powers[base] = np.multiply.accumulate(table, out=table)
     return table[:length]
