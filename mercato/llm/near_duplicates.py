@@ -183,14 +183,17 @@ def _central_pairs(members: DataFrame) -> DataFrame:
 
 def _rows_apart(members: DataFrame) -> DataFrame:
     """A row for each candidate and tree whose region holds other components, at the depth the region needs."""
-    ready, rows = None, _regions(members)
+    # Nearly all regions hold a single candidate, so signatures join only the rows that are left.
+    own = members.select("id", "n_shingles", "signature", "parity")
+    ready, rows = None, _regions(members).select("id", "component", "tree", "region")
     for depth in DEPTHS:
         if depth > FIRST_DEPTH:
             rows = rows.withColumn("region", F.array(*[_prefix(tree, depth) for tree in range(TREES)])[F.col("tree")])
         parts = rows.groupBy("region", "component").agg(F.count("*").alias("n"))
         sizes = parts.groupBy("region").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("joined"))
         crowded = (F.col("n") * F.col("n") - F.col("joined") > CROWDED * F.col("n")) & F.lit(depth < DEPTHS[-1])
-        rows = keep(rows.join(sizes.where("n * n > joined").select("region", crowded.alias("crowded")), "region"), "region-rows")
+        rows = rows.join(sizes.where("n * n > joined").select("region", crowded.alias("crowded")), "region")
+        rows = keep(rows if depth > FIRST_DEPTH else rows.join(own, "id"), "region-rows")
         found = rows.where("not crowded").select("region", "component", "id", "n_shingles", "parity")
         ready = found if ready is None else ready.union(found)
         rows = rows.where("crowded").drop("crowded")
