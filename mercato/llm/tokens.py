@@ -23,7 +23,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from mercato.llm.words import TextBytes, hash_runs
 
-CACHED_PIECES = 600_000
+CACHED_PIECES = 300_000
 """Pieces a process remembers; beyond that it starts afresh, which bounds its memory."""
 
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
