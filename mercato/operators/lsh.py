@@ -156,7 +156,7 @@ PAIR_SCHEMA = "left_id long, right_id long, score double"
 
 
 def _scorer(threshold: float, bands: int, self_join: bool = False):
-    """Per-partition function for mapInPandas over rows sorted by key, then side.
+    """Per-partition function for mapInPandas over rows sorted by key, side and id.
 
     Rows of one key are consecutive, left rows first; a key that spans two
     Arrow batches is carried into the next one. Each key's two blocks are
@@ -268,5 +268,5 @@ def approx_similarity_pairs(
         b = _banded(right, right_id or left_id, vec_col, signer, bands)
         chunks = _bucket_chunks(a, b, max_rows)
         rows = _placed(a, chunks, "a", "b", 0).unionByName(_placed(b, chunks, "b", "a", 1))
-    grouped = rows.repartition(*KEY).sortWithinPartitions(*KEY, "side")
+    grouped = rows.repartition(*KEY).sortWithinPartitions(*KEY, "side", "id")
     return grouped.mapInPandas(_scorer(threshold, bands, self_join), PAIR_SCHEMA)

@@ -1,41 +1,37 @@
 """Exact cosine-similarity joins between two sets of embedding vectors.
 
 Matching every competitor offer against every own-shop item is an n x m
-problem. Doing it pair by pair in Spark expressions would push n * m rows
-through the join. Instead both sides are packed into blocks of at most about
-``block_bytes`` of vectors each:
-
-1. Each side is reduced to (id, vector); vectors are scaled to unit length
-   in NumPy once their block is loaded, a zero vector staying all zeros so
-   that its cosine is 0.0.
-2. Rows are spread over blocks by a hash of their id and collected per
-   block, so no block outgrows the bound whatever the data.
-3. Each left block is paired with each right block through an equi-join on
-   an exploded right-block number. The right blocks are broadcast only when
-   their measured size is within ``max_broadcast_bytes``; otherwise Spark
-   shuffles them like any join.
-4. A ``mapInPandas`` task multiplies the two blocks as matrices with NumPy
-   and emits only the pairs that pass the threshold, so nothing quadratic
-   ever leaves a task.
-
-Self-similarity within one table pairs each block with itself and the blocks
-after it, and keeps each unordered pair once.
+problem. The arithmetic stays, but rows are not copied once per row or block
+of the other side. The pairs form a grid:
+
+1. Each side is cut into groups by a hash of the id; the left groups are the
+   grid's rows, the right ones its columns, and each cell is one task's work.
+2. A row is copied once to each cell of its own grid row or column. Groups are
+   as large as a task can hold, so a row has few copies.
+3. A task holds the vectors of one left group, at most about ``block_bytes``,
+   and the right group streams past it. NumPy multiplies small tiles of both
+   and only pairs that pass the threshold leave the task.
+
+Within one table the cells on and above the diagonal suffice, and each
+unordered pair is kept once.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-DEFAULT_BLOCK_BYTES = 1 << 20
-DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
+DEFAULT_BLOCK_BYTES = 64 << 20
+TILE = 2048
+SMALL_GROUP = 1024
+MAX_PARTITIONS = 1 << 15
 
 PAIR_SCHEMA = T.StructType(
     [
@@ -47,116 +43,128 @@ PAIR_SCHEMA = T.StructType(
 
 
 def unit_rows(df: DataFrame, id_col: str, vec_col: str = "embedding") -> DataFrame:
-    """(id, vector in double) for rows with a non-null vector.
+    """(id, vector) for rows with a non-null vector; vectors of floats stay floats until they are scored."""
+    single = df.schema[vec_col].dataType == T.ArrayType(T.FloatType(), df.schema[vec_col].dataType.containsNull)
+    vector = F.col(vec_col) if single else F.col(vec_col).cast("array<double>")
+    return df.where(F.col(vec_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), vector.alias("u"))
 
-    The vectors are scaled to unit length later, block by block in NumPy,
-    where it costs one vectorized pass instead of per-element expressions.
-    """
-    return df.where(F.col(vec_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("id"), F.col(vec_col).cast("array<double>").alias("u")
-    )
 
-
-def _dimension(units: DataFrame) -> int:
+def _dimension(units: DataFrame) -> tuple[int, int]:
+    """Length of the vectors and number of rows."""
     row = units.select(F.max(F.size("u")).alias("d"), F.min(F.size("u")).alias("d0"), F.count(F.lit(1)).alias("n")).first()
     if row["n"] and row["d"] != row["d0"]:
         raise ValueError(f"embeddings differ in length ({row['d0']} to {row['d']})")
     return int(row["d"] or 0), int(row["n"])
 
 
-def _blocked(units: DataFrame, n_blocks: int, block_col: str) -> DataFrame:
-    rows = F.collect_list(F.struct("id", "u"))
-    grouped = units.groupBy(F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias(block_col)).agg(rows.alias("_rows"))
-    return grouped.select(
-        block_col,
-        F.transform("_rows", lambda r: r["id"]).alias(f"{block_col}_ids"),
-        F.flatten(F.transform("_rows", lambda r: r["u"])).alias(f"{block_col}_vec"),
-    )
+def group_count(n: int, dim: int, block_bytes: int, tasks: int) -> int:
+    """Groups for one side: none above ``block_bytes``, and enough cells for ``tasks`` unless the groups get small."""
+    fitting = math.ceil(n * max(1, dim) * 8 / block_bytes)
+    return max(1, fitting, min(math.isqrt(max(1, tasks)) + 1, n // SMALL_GROUP))
 
 
-def _block_count(n: int, dim: int, block_bytes: int) -> int:
-    rows_per_block = max(1, block_bytes // max(1, dim * 8))
-    return max(1, math.ceil(n / rows_per_block))
+def _group(groups: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")
 
 
-def _as_matrix(ids, vec, dim):
-    """Ids in ascending order and their vectors scaled to unit length.
+def grid_rows(left: DataFrame, right: DataFrame | None, n_left_groups: int, n_right_groups: int) -> tuple[DataFrame, int]:
+    """``(cell, side, id, u)`` with each row copied along its grid row or column, and the number of cells.
 
-    A zero vector, or one with a missing or non-finite element, becomes all
-    zeros, so its cosine with anything is 0.0.
+    Without ``right`` the grid pairs ``left`` with itself and has only the
+    cells (i, j) with i <= j, numbered j * (j + 1) / 2 + i.
     """
-    ids = np.asarray(ids, dtype=np.int64)
-    mat = np.asarray(vec, dtype=np.float64).reshape(len(ids), dim) if len(ids) else np.zeros((0, dim))
-    length = np.linalg.norm(mat, axis=1) if len(ids) else np.zeros(0)
-    usable = np.isfinite(length) & (length > 0)
-    mat = np.where(usable[:, None], mat / np.where(usable, length, 1.0)[:, None], 0.0)
-    order = np.argsort(ids, kind="stable")
-    return ids[order], mat[order]
+    own = _group(n_left_groups)
+    if right is None:
+        cells = n_left_groups * (n_left_groups + 1) // 2
+        along = F.transform(F.sequence(own, F.lit(n_left_groups - 1)), lambda j: (j * (j + 1) / 2).cast("int") + own)
+        across = F.transform(F.sequence(F.lit(0), own), lambda i: (own * (own + 1) / 2).cast("int") + i)
+        right = left
+    else:
+        cells = n_left_groups * n_right_groups
+        along = F.transform(F.sequence(F.lit(0), F.lit(n_right_groups - 1)), lambda j: own * n_right_groups + j)
+        across = F.transform(F.sequence(F.lit(0), F.lit(n_left_groups - 1)), lambda i: i * n_right_groups + _group(n_right_groups))
+    placed = left.select(F.explode(along).alias("cell"), F.lit(0).alias("side"), "id", "u").union(
+        right.select(F.explode(across).alias("cell"), F.lit(1), "id", "u")
+    )
+    return placed, cells
 
 
-def _scorer(dim: int, threshold: float, mode: str):
-    """Per-batch function for mapInPandas: scores block pairs, emits passing pairs.
+def _unit_matrix(vectors: pa.ListArray, dim: int) -> np.ndarray:
+    """Vectors scaled to unit length.
 
-    mode 'all' keeps score >= threshold; 'best' keeps each left row's best
-    right row (lowest right id on ties) when it reaches the threshold;
-    'self' keeps unordered pairs with score > threshold, left id < right id.
+    A zero vector, or one with a missing or non-finite element, becomes all
+    zeros, so its cosine with anything is 0.0.
     """
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out_l, out_r, out_s = [], [], []
-            for lids, lvec, rids, rvec, same in zip(
-                pdf["lb_ids"], pdf["lb_vec"], pdf["rb_ids"], pdf["rb_vec"], pdf["same_block"]
-            ):
-                li, lm = _as_matrix(lids, lvec, dim)
-                ri, rm = _as_matrix(rids, rvec, dim)
-                if len(li) == 0 or len(ri) == 0:
-                    continue
-                s = lm @ rm.T
-                if mode == "best":
-                    j = np.argmax(s, axis=1)
-                    best = s[np.arange(len(li)), j]
-                    keep = best >= threshold
-                    out_l.append(li[keep])
-                    out_r.append(ri[j[keep]])
-                    out_s.append(best[keep])
-                    continue
-                if mode == "self":
-                    mask = s > threshold
-                    if same:
-                        mask &= np.triu(np.ones_like(mask, dtype=bool), k=1)
-                else:
-                    mask = s >= threshold
-                a, b = np.nonzero(mask)
-                x, y = li[a], ri[b]
-                if mode == "self":
-                    x, y = np.minimum(x, y), np.maximum(x, y)
-                out_l.append(x)
-                out_r.append(y)
-                out_s.append(s[a, b])
-            if out_l:
-                yield pd.DataFrame(
-                    {"left_id": np.concatenate(out_l), "right_id": np.concatenate(out_r), "score": np.concatenate(out_s)}
-                )
+    mat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), dim)
+    length = np.linalg.norm(mat, axis=1)
+    usable = np.isfinite(length) & (length > 0)
+    return np.where(usable[:, None], mat / np.where(usable, length, 1.0)[:, None], 0.0)
+
+
+class _Held:
+    """Up to ``TILE`` left vectors of the current cell, with the best partner of each so far."""
+
+    def __init__(self, ids: np.ndarray, units: np.ndarray) -> None:
+        self.ids, self.units = ids, units
+        self.best, self.partner = np.full(len(ids), -np.inf), np.zeros(len(ids), np.int64)
+
+    def improve(self, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Right rows come in ascending id, so an equal score later on does not win."""
+        at = np.argmax(scores, axis=1)
+        found = scores[np.arange(len(at)), at]
+        better = found > self.best
+        self.best[better], self.partner[better] = found[better], ids[at[better]]
+
+
+def _scorer(dim: int, threshold: float, mode: str, diagonal: frozenset[int]):
+    """Function for mapInArrow over rows sorted by cell, side and id; see ``similarity_pairs`` for the modes."""
+
+    def pairs(left_ids: np.ndarray, right_ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(left_ids), pa.array(right_ids), pa.array(scores)], names=PAIR_SCHEMA.names)
+
+    def best_pairs(held: list[_Held]) -> Iterator[pa.RecordBatch]:
+        for tile in held if mode == "best" else ():
+            keep = tile.best >= threshold
+            yield pairs(tile.ids[keep], tile.partner[keep], tile.best[keep])
+
+    def passing(tile: _Held, ids: np.ndarray, scores: np.ndarray, cell: int) -> pa.RecordBatch:
+        a, b = np.nonzero(scores > threshold if mode == "self" else scores >= threshold)
+        x, y, found = tile.ids[a], ids[b], scores[a, b]
+        if mode == "self":
+            if cell in diagonal:
+                once = x < y
+                x, y, found = x[once], y[once], found[once]
+            x, y = np.minimum(x, y), np.maximum(x, y)
+        return pairs(x, y, found)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, held = None, []
+        for batch in batches:
+            if not len(batch):
+                continue
+            cells, sides, ids = (batch[c].to_numpy() for c in ("cell", "side", "id"))
+            units = _unit_matrix(batch["u"], dim)
+            turns = np.flatnonzero((np.diff(cells) != 0) | (np.diff(sides) != 0)) + 1
+            for start, stop in pairwise([0, *turns.tolist(), len(ids)]):
+                if cells[start] != cell:
+                    yield from best_pairs(held)
+                    cell, held = int(cells[start]), []
+                for at in range(start, stop, TILE):
+                    part = slice(at, min(at + TILE, stop))
+                    if sides[start] == 0:
+                        held.append(_Held(ids[part], units[part]))
+                        continue
+                    for tile in held:
+                        scores = tile.units @ units[part].T
+                        if mode == "best":
+                            tile.improve(ids[part], scores)
+                        else:
+                            yield passing(tile, ids[part], scores, cell)
+        yield from best_pairs(held)
 
     return score
 
 
-def _block_pairs(left_units, right_units, dim, n_left, n_right, block_bytes, max_broadcast_bytes, self_join):
-    n_lb = _block_count(n_left, dim, block_bytes)
-    n_rb = _block_count(n_right, dim, block_bytes)
-    lb = _blocked(left_units, n_lb, "lb")
-    rb = _blocked(right_units, n_rb, "rb")
-    if self_join:
-        keyed = lb.withColumn("rb", F.explode(F.sequence(F.col("lb"), F.lit(n_rb - 1))))
-    else:
-        keyed = lb.withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(n_rb - 1))))
-    right = F.broadcast(rb) if n_right * dim * 8 <= max_broadcast_bytes else rb
-    joined = keyed.join(right, "rb")
-    same = (F.col("lb") == F.col("rb")) if self_join else F.lit(False)
-    return joined.select("lb_ids", "lb_vec", "rb_ids", "rb_vec", same.alias("same_block"))
-
-
 def similarity_pairs(
     left: DataFrame,
     right: DataFrame | None,
@@ -166,7 +174,6 @@ def similarity_pairs(
     mode: str = "all",
     vec_col: str = "embedding",
     block_bytes: int = DEFAULT_BLOCK_BYTES,
-    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Pairs (left_id, right_id, score) of rows whose embeddings are similar.
 
@@ -179,18 +186,21 @@ def similarity_pairs(
     """
     if mode not in ("all", "best", "self"):
         raise ValueError(f"unknown mode {mode!r}")
-    self_join = mode == "self"
     lu = unit_rows(left, left_id, vec_col)
-    ru = lu if self_join else unit_rows(right, right_id or left_id, vec_col)
+    ru = None if mode == "self" else unit_rows(right, right_id or left_id, vec_col)
     dim, n_left = _dimension(lu)
-    n_right = n_left if self_join else _dimension(ru)[1]
+    right_dim, n_right = (dim, n_left) if ru is None else _dimension(ru)
     if n_left == 0 or n_right == 0:
         return left.sparkSession.createDataFrame([], PAIR_SCHEMA)
-    pairs = _block_pairs(lu, ru, dim, n_left, n_right, block_bytes, max_broadcast_bytes, self_join)
-    scored = pairs.mapInPandas(_scorer(dim, threshold, mode), PAIR_SCHEMA)
+    if dim != right_dim:
+        raise ValueError(f"embeddings differ in length ({dim} and {right_dim})")
+    tasks = left.sparkSession.sparkContext.defaultParallelism
+    n_lg, n_rg = (group_count(n, dim, block_bytes, tasks) for n in (n_left, n_right))
+    placed, cells = grid_rows(lu, ru, n_lg, n_rg)
+    diagonal = frozenset(j * (j + 3) // 2 for j in range(n_lg)) if ru is None else frozenset()
+    dealt = placed.repartitionById(min(cells, MAX_PARTITIONS), F.col("cell")).sortWithinPartitions("cell", "side", "id")
+    scored = dealt.mapInArrow(_scorer(dim, threshold, mode, diagonal), PAIR_SCHEMA)
     if mode == "best":
-        from pyspark.sql import Window
-
         w = Window.partitionBy("left_id").orderBy(F.desc("score"), F.asc("right_id"))
         scored = scored.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
     return scored

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mercato.operators import comparison as cmp
 from mercato.operators.lsh import approx_similarity_pairs
-from mercato.operators.similarity import one_to_one, similarity_pairs
+from mercato.operators.similarity import grid_rows, group_count, one_to_one, similarity_pairs
 from mercato.plans import matching_jobs
 
 LEFT = [(1, "l1", [4.0, -3.0], "100,00"), (2, "l2", [1.0, 0.0], "110,00"), (3, "l3", [0.0, 1.0], "50,00"),
@@ -85,7 +85,7 @@ def test_blocked_join_equals_brute_force(spark, block_bytes):
     left = spark.createDataFrame([(i + 1000, v) for i, v in lrows], "id long, embedding array<float>")
     right = spark.createDataFrame(rrows, "id long, embedding array<float>")
     want = _brute([(r.id, r.embedding) for r in left.collect()], [(r.id, r.embedding) for r in right.collect()], 0.6)
-    got = similarity_pairs(left, right, "id", "id", 0.6, "all", block_bytes=block_bytes, max_broadcast_bytes=0)
+    got = similarity_pairs(left, right, "id", "id", 0.6, "all", block_bytes=block_bytes)
     got = {(r.left_id, r.right_id): r.score for r in got.collect()}
     assert got.keys() == want.keys() and want
     assert all(math.isclose(got[k], want[k], abs_tol=1e-9) for k in want)
@@ -210,3 +210,17 @@ def test_approximate_join_does_not_depend_on_partitioning(spark):
     one = sorted(approx_similarity_pairs(left.repartition(1), right.repartition(1), "id", "id", 0.7).collect())
     many = sorted(approx_similarity_pairs(left.repartition(6), right.repartition(4), "id", "id", 0.7).collect())
     assert one == many and one
+
+
+def test_copies_follow_the_grid_side(spark):
+    """A row is copied once for each group of the other side."""
+    for n_groups in (2, 20):
+        left = spark.range(1000).selectExpr("id", "array(1.0) AS u")
+        right = spark.range(500).selectExpr("id", "array(1.0) AS u")
+        placed, cells = grid_rows(left, right, n_groups, n_groups)
+        assert cells == n_groups**2
+        assert placed.count() == 1500 * n_groups
+        assert placed.where("side = 0").groupBy("id").count().where(f"count <> {n_groups}").isEmpty()
+    # Groups are as large as a task can hold: 64 MiB here.
+    assert group_count(10_000_000, 32, 64 << 20, 8) == 39
+    assert group_count(1_000_000, 32, 64 << 20, 8) == 4
