@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,21 +38,20 @@ def encoding_stages(columns=FEATURE_COLUMNS, keep_invalid: bool = True):
     Every value gets the same one-character prefix, which keeps text order
     and gives the empty text a non-empty level name. Indexing in descending
     text order puts the first level last, where the encoder's dropLast
-    removes it.
+    removes it. With ``keep_invalid`` a value unseen in training gets an index
+    of its own, which is then the one removed; ``fit_forest`` cuts the first
+    level afterwards.
     """
     keys = ", ".join(f"concat('=', {c}) AS {c}_key" for c in columns)
     prefix = SQLTransformer(statement=f"SELECT *, {keys} FROM __THIS__")
-    invalid = "keep" if keep_invalid else "error"
     # One indexer for all columns counts every column's levels in one pass.
     indexer = StringIndexer(
         inputCols=[f"{c}_key" for c in columns],
         outputCols=[f"{c}_idx" for c in columns],
         stringOrderType="alphabetDesc",
-        handleInvalid=invalid,
-    )
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in columns], outputCols=[f"{c}_vec" for c in columns], dropLast=True, handleInvalid=invalid
+        handleInvalid="keep" if keep_invalid else "error",
     )
+    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in columns], outputCols=[f"{c}_vec" for c in columns], dropLast=True)
     return [prefix, indexer], encoder
 
 
@@ -91,12 +90,22 @@ def stratified_split(ex: DataFrame, test_size: float = 0.2, seed: int = 42, key:
     return ranked.withColumn("is_test", F.col("_pos") <= quota).drop("_h", "_b", "_off", "_n", "_pos")
 
 
-def forest_pipeline(num_trees: int = 100, seed: int = 42, columns=FEATURE_COLUMNS) -> Pipeline:
-    """Encoding stages, a vector assembler and a random forest on the label."""
-    indexers, encoder = encoding_stages(columns)
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in columns], outputCol="features")
+def fit_forest(train: DataFrame, num_trees: int = 100, seed: int = 42, columns=FEATURE_COLUMNS) -> PipelineModel:
+    """Encoding stages and a random forest on the label, fitted as one model.
+
+    The alphabetically first level of each column has no feature. A value
+    unseen in training has none either, so it counts as that level.
+    """
+    stages, encoder = encoding_stages(columns)
+    indexed = Pipeline(stages=stages).fit(train)
+    levels = [len(labels) for labels in indexed.stages[-1].labelsArray]
+    starts = [sum(levels[:k]) for k in range(len(levels))]
+    # The first level stands last. Where every column has a single level, one constant feature stays.
+    kept = [start + k for start, n in zip(starts, levels, strict=True) for k in range(n - 1)] or [0]
+    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in columns], outputCol="levels")
+    slicer = VectorSlicer(inputCol="levels", outputCol="features", indices=kept)
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=num_trees, seed=seed)
-    return Pipeline(stages=[*indexers, encoder, assembler, forest])
+    return Pipeline(stages=[*indexed.stages, encoder, assembler, slicer, forest]).fit(train)
 
 
 def train_repeat_buyer(
@@ -110,7 +119,7 @@ def train_repeat_buyer(
     split = stratified_split(ex, test_size, seed)
     train = split.where(~F.col("is_test")).drop("is_test")
     test = split.where(F.col("is_test")).drop("is_test")
-    model = forest_pipeline(num_trees, seed).fit(train.withColumn("label", F.col("label").cast("double")))
+    model = fit_forest(train.withColumn("label", F.col("label").cast("double")), num_trees, seed)
     scored = model.transform(test.withColumn("label", F.col("label").cast("double")))
     out = scored.select(
         "customer_id", F.col("label").cast("int").alias("label"), vector_to_array("probability")[1].alias("score")

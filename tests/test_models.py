@@ -70,3 +70,13 @@ def test_recommend_similar_equals_brute_force(spark):
     want = {(i, rank + 1, c) for i, lst in brute.items() for rank, (_, c) in enumerate(sorted(lst)[:5])}
     got = {(r.item_id, r.rank, r.candidate_id) for r in recommend.recommend_similar(clean).collect()}
     assert got == want
+
+
+def test_first_levels_have_no_feature_and_unseen_cities_get_a_score(spark):
+    rows = [(i, float(i % 2), "ABC"[i % 3], "XY"[i % 2]) for i in range(60)]
+    columns = "customer_id long, label double, city string, state string"
+    model = propensity.fit_forest(spark.createDataFrame(rows, columns), num_trees=3)
+    asked = spark.createDataFrame([(1, 0.0, "A", "X"), (2, 0.0, "B", "X"), (3, 0.0, "C", "Y"), (4, 0.0, "unseen", "X")], columns)
+    got = {r.customer_id: r for r in model.transform(asked).collect()}
+    assert {k: r.features.toArray().tolist() for k, r in got.items()} == {1: [0, 0, 0], 2: [0, 1, 0], 3: [1, 0, 1], 4: [0, 0, 0]}
+    assert got[4].probability == got[1].probability
