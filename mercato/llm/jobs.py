@@ -14,7 +14,7 @@ from mercato.llm.fingerprints import edit_fingerprints
 from mercato.llm.near_duplicates import near_duplicates
 from mercato.llm.packing import default_tokenizer, pack_documents
 from mercato.llm.quality import BASE, STANDARD, quality_ledger, rejected
-from mercato.llm.segmentation import restore_texts, sample_segmentations
+from mercato.llm.segmentation import sample_segmentations
 from mercato.llm.sharding import shard_documents
 from mercato.llm.storage import shared_folder
 from mercato.llm.token_files import read_token_files, write_token_files
@@ -82,6 +82,6 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sampled segmentation of every document, and whether it spells the whole text again."""
     model = default_tokenizer("piece_bpe_32k.model")
-    rows = restore_texts(sample_segmentations(table(spark, data_dir, "documents"), model), model)
+    rows = sample_segmentations(table(spark, data_dir, "documents"), model, restore=True)
     lossless = F.coalesce("text", F.lit("")) == F.col("restored")
     return rows.select("doc_id", F.size("piece_ids").alias("n_pieces"), lossless.alias("lossless"), "piece_ids")

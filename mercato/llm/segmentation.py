@@ -15,16 +15,21 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
-from mercato.llm.words import TextBytes, hash_runs, hash_spans, mix, prefix_sums, text_slices
+from mercato.llm.words import TextBytes, hash_runs, hash_spans, mix, prefix_sums, row_slices, text_slices
 
 SMOOTHNESS = 0.5
 """Exponent on piece probabilities: 0 makes all segmentations equally likely, larger values prefer common pieces."""
 BYTE_WEIGHT = -40.0
+LATTICE_BYTES = 500_000
+"""Text cut at a time; the edges of its lattice take about 150 bytes for each byte."""
+KNOWN_BITS = 17
+"""Leading hash bits by which most byte runs that are no piece are ruled out before the search."""
 
 
 class PieceLattice:
@@ -47,7 +52,7 @@ class PieceLattice:
                 pieces[self.bytes_of[piece_id]] = piece_id, -SMOOTHNESS * float(np.log(3.0 - model.get_score(piece_id)))
         self.lengths = np.array([len(p) for p in self.bytes_of], np.int64)
         self.flat = np.frombuffer(b"".join(self.bytes_of), np.uint8)
-        self.by_length = {}
+        self.by_length, self.known = {}, {}
         for length in sorted({len(p) for p in pieces}):
             own = [p for p in pieces if len(p) == length]
             data = np.frombuffer(b"".join(own), np.uint8)
@@ -55,6 +60,8 @@ class PieceLattice:
             order = np.argsort(keys)
             ids, weights = zip(*(pieces[own[k]] for k in order), strict=True)
             self.by_length[length] = keys[order], np.array(ids, np.int64), np.array(weights)
+            self.known[length] = np.zeros(1 << KNOWN_BITS, bool)
+            self.known[length][keys >> np.uint64(64 - KNOWN_BITS)] = True
 
     def _edges(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Start, end, weight and id of every piece found in the runs of ``data``.
@@ -68,8 +75,10 @@ class PieceLattice:
         sums = prefix_sums(data)
         for length, (keys, ids, weights) in self.by_length.items():
             at = np.flatnonzero(left >= length)
+            own = hash_spans(sums, at, length)
+            likely = self.known[length][own >> np.uint64(64 - KNOWN_BITS)]
+            at, own = at[likely], own[likely]
             if len(at):
-                own = hash_spans(sums, at, length)
                 hit = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
                 same = keys[hit] == own
                 at, hit = at[same], hit[same]
@@ -95,19 +104,20 @@ class PieceLattice:
         begin, end, weight, ids = self._edges(own, bounds)
 
         run_start = bounds[:-1] + np.arange(len(sizes))
+        order = np.argsort(end, kind="stable")
+        begin, end, weight, ids = (x[order] for x in (begin, end, weight, ids))
         depth = end - np.repeat(run_start, sizes + 1)[end]
-        order = np.lexsort((end, depth))
-        begin, end, weight, ids, depth = (x[order] for x in (begin, end, weight, ids, depth))
+        deepest = int(depth.max())
+        order = np.argsort(depth.astype(np.uint16) if deepest < 1 << 16 else depth, kind="stable")
         total = np.zeros(bounds[-1] + len(sizes))
-        groups = np.flatnonzero(np.concatenate(([True], (end[1:] != end[:-1]))))
-        steps = np.searchsorted(depth, np.arange(1, depth[-1] + 2))
+        into, came, cost = end[order], begin[order], weight[order]
+        groups = np.flatnonzero(np.concatenate(([True], into[1:] != into[:-1])))
+        steps = np.concatenate(([0], np.cumsum(np.bincount(depth)[1:])))
         group_steps = np.searchsorted(groups, steps)
-        for k in range(len(steps) - 1):
+        for k in range(deepest):
             a, b = steps[k], steps[k + 1]
             heads = groups[group_steps[k] : group_steps[k + 1]]
-            total[end[heads]] = np.logaddexp.reduceat(total[begin[a:b]] + weight[a:b], heads - a)
-        order = np.argsort(end, kind="stable")
-        begin, end, weight, ids = (x[order] for x in (begin, end, weight, ids))
+            total[into[heads]] = np.logaddexp.reduceat(total[came[a:b]] + cost[a:b], heads - a)
         chance = np.cumsum(np.exp(total[begin] + weight - total[end]))
         heads = np.flatnonzero(np.concatenate(([True], end[1:] != end[:-1])))
         counts = np.diff(np.append(heads, len(end)))
@@ -117,8 +127,9 @@ class PieceLattice:
 
         text = np.searchsorted(held.bounds, starts, side="right") - 1
         draws = mix(seeds[text] + (starts - held.bounds[text]).astype(np.uint64))
-        active, place = np.arange(len(starts)), (run_start + sizes)[which]
-        goal, taken = run_start[which], []
+        active = np.argsort(which, kind="stable")  # equal runs together, so that their edges stay at hand
+        place, goal = (run_start + sizes)[which[active]], run_start[which[active]]
+        draws, taken = draws[active], []
         while len(active):
             draws = mix(draws + np.uint64(0x9E3779B97F4A7C15))
             edge = np.searchsorted(chance, place + (draws >> np.uint64(24)) / float(1 << 40), side="right")
@@ -152,26 +163,33 @@ def piece_lattice(model_file: str) -> PieceLattice:
     return PieceLattice(model_file)
 
 
-def sample_segmentations(documents: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def sample_segmentations(
+    documents: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", restore: bool = False
+) -> DataFrame:
     """One row per document: its id, its text and ``piece_ids``, a segmentation drawn by its id.
 
     Whole texts are cut. Null and empty texts have no pieces. Rows with the same
     id and text get the same pieces; rows without an id share one seed. Other
-    columns play no part, whatever their names.
+    columns play no part, whatever their names. With ``restore``, the column
+    ``restored`` holds the text that the pieces spell, as from ``restore_texts``
+    but without a second set of Python workers.
     """
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = piece_lattice(model_file)
         for batch in batches:
-            for start, stop in text_slices(batch["text"]):
+            for start, stop in text_slices(batch["text"], LATTICE_BYTES):
                 part = batch.slice(start, stop - start)
-                seeds = part["seed"].to_numpy().view(np.uint64)
-                yield pa.RecordBatch.from_arrays([part["id"], part["text"], lattice.sample(part["text"], seeds)], names=["id", "text", "piece_ids"])
+                pieces = lattice.sample(part["text"], part["seed"].to_numpy().view(np.uint64))
+                columns = {"id": part["id"], "text": part["text"], "piece_ids": pieces}
+                if restore:
+                    columns["restored"] = lattice.restore(pieces).cast(pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     source = documents.select(F.col(id_col).alias("id"), F.xxhash64(id_col).alias("seed"), F.col(text_col).cast("string").alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    sampled_rows = source.mapInArrow(sampled, f"id {kind}, text string, piece_ids array<int>")
-    return sampled_rows.select(F.col("id").alias(id_col), F.col("text").alias(text_col), "piece_ids")
+    sampled_rows = source.mapInArrow(sampled, f"id {kind}, text string, piece_ids array<int>" + ", restored string" * restore)
+    return sampled_rows.withColumnsRenamed({"id": id_col, "text": text_col})
 
 
 def restore_texts(segmented: DataFrame, model_file: str) -> DataFrame:
@@ -180,7 +198,9 @@ def restore_texts(segmented: DataFrame, model_file: str) -> DataFrame:
     def restored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = piece_lattice(model_file)
         for batch in batches:
-            texts = lattice.restore(batch["piece_ids"]).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "restored"])
+            for start, stop in row_slices(pc.list_value_length(batch["piece_ids"]), LATTICE_BYTES):
+                part = batch.slice(start, stop - start)
+                texts = lattice.restore(part["piece_ids"]).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=[*part.schema.names, "restored"])
 
     return segmented.mapInArrow(restored, StructType([*segmented.schema, StructField("restored", StringType())]))

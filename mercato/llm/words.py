@@ -50,10 +50,15 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = 4096) -> Iterator[tuple[int, int]]:
     """Row ranges of ``texts`` with at most ``max_bytes`` and ``max_rows`` each; one long text stands alone."""
-    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    return row_slices(pc.binary_length(texts), max_bytes, max_rows)
+
+
+def row_slices(sizes: pa.Array, most: int, max_rows: int = 4096) -> Iterator[tuple[int, int]]:
+    """Row ranges whose ``sizes`` add up to at most ``most``; one larger row stands alone."""
+    sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False)
     start = total = 0
     for row, size in enumerate(sizes.tolist()):
-        if row > start and (total + size > max_bytes or row - start == max_rows):
+        if row > start and (total + size > most or row - start == max_rows):
             yield start, row
             start, total = row, 0
         total += size

@@ -182,6 +182,8 @@ def test_segmentations_are_lossless_and_reproducible(documents):
     model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     rows = segmentation.restore_texts(segmentation.sample_segmentations(documents, model), model)
     assert rows.where("coalesce(text, '') != restored").count() == 0
+    at_once = segmentation.sample_segmentations(documents, model, restore=True)
+    assert at_once.exceptAll(rows).isEmpty() and rows.exceptAll(at_once).isEmpty()
     again = segmentation.sample_segmentations(documents.repartition(2), model)
     first = {(r.doc_id, r.text): r.piece_ids for r in rows.collect()}
     assert {(r.doc_id, r.text): r.piece_ids for r in again.collect()} == first
