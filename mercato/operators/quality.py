@@ -52,6 +52,17 @@ def validate_transactions(sales: DataFrame) -> DataFrame:
     return _profile(sales, checks)
 
 
+REQUIRED_SALE_COLUMNS = ("order_id", "item_id", "customer_id", "quantity", "net_value", "invoice_date")
+
+
+def checked_sales(sales: DataFrame) -> DataFrame:
+    """Distinct sales lines with ``problems``: what is wrong with each, in text order; empty for a good line."""
+    checks = {f"missing_{c}": _null_check(sales, c) for c in REQUIRED_SALE_COLUMNS}
+    checks |= {f"negative_{c}": F.col(c) < 0 for c in ("quantity", "net_value")}
+    found = F.array(*[F.when(cond, F.lit(name)) for name, cond in sorted(checks.items())])
+    return sales.distinct().withColumn("problems", F.array_compact(found))
+
+
 def transaction_metrics(sales: DataFrame) -> DataFrame:
     """One-row summary: lines, distinct items (null is one), total quantity, total and mean value."""
     return sales.agg(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from mercato.operators import catalog, filters, quality
 from mercato.plans import sql_parts
@@ -178,3 +179,36 @@ SELECT r.table_name, r.column_name,
           WHERE c.table_name = r.table_name AND c.column_name = r.column_name) AS present
 FROM req r
 """
+
+
+def ingest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads invoice lines: repeated rows once, good lines to one table and the others to a quarantine.
+
+    Both tables are overwritten. Returns all lines as stored there, each with
+    its list of problems.
+    """
+    sales = read_table(spark, data_dir, "invoice_lines")
+    checked = quality.checked_sales(sales).persist(StorageLevel.MEMORY_AND_DISK)
+    good = F.size("problems") == 0
+    try:
+        accepted = writers.write_parquet(checked.where(good).drop("problems"), output_path(spark, data_dir, "ingest_sales", "accepted"))
+        rejected = writers.write_parquet(checked.where(~good), output_path(spark, data_dir, "ingest_sales", "quarantine"))
+    finally:
+        checked.unpersist()
+    stored = spark.read.schema(sales.schema).parquet(accepted).withColumn("problems", F.array().cast("array<string>"))
+    return stored.unionByName(spark.read.schema(checked.schema).parquet(rejected))
+
+
+INGEST_SALES_SQL = """
+SELECT DISTINCT *, list_sort(list_filter([
+    CASE WHEN order_id IS NULL THEN 'missing_order_id' END,
+    CASE WHEN item_id IS NULL THEN 'missing_item_id' END,
+    CASE WHEN customer_id IS NULL THEN 'missing_customer_id' END,
+    CASE WHEN quantity IS NULL OR isnan(quantity) THEN 'missing_quantity' END,
+    CASE WHEN net_value IS NULL THEN 'missing_net_value' END,
+    CASE WHEN invoice_date IS NULL THEN 'missing_invoice_date' END,
+    CASE WHEN quantity < 0 THEN 'negative_quantity' END,
+    CASE WHEN net_value < 0 THEN 'negative_net_value' END
+], lambda x: x IS NOT NULL)) AS problems
+FROM invoice_lines
+"""

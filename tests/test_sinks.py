@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from conftest import sample
 from pyspark.sql import functions as F
 
 from mercato.plans import catalog_jobs, matching_jobs, rule_jobs
+from mercato.session import output_path
 from mercato.sinks import writers
 from mercato.sources.tables import MissingColumnsError, require_columns
 
@@ -63,3 +66,17 @@ def test_missing_columns_fail_the_run(spark):
     broken = spark.createDataFrame([(1,)], "order_id long")
     with pytest.raises(MissingColumnsError, match="item_id"):
         require_columns({"invoice_lines": broken})
+
+
+def test_sales_are_accepted_or_in_quarantine(spark, scratch_dir):
+    """A few made-up lines: one good and stored twice, one with three problems, one with zero values."""
+    columns = spark.read.parquet(os.path.join(sample("sf0.001"), "invoice_lines.parquet")).schema
+    line = {"order_id": 1, "seq": 1, "item_id": "", "customer_id": 1, "quantity": 0.0, "net_value": Decimal(0), "invoice_date": dt.date(2025, 1, 1)}
+    bad = line | {"item_id": None, "quantity": float("nan"), "net_value": Decimal(-1)}
+    rows = [tuple(row.get(c) for c in columns.names) for row in (line, line, bad, line | {"seq": 2})]
+    spark.createDataFrame(rows, columns).write.parquet(os.path.join(scratch_dir, "invoice_lines.parquet"))
+    for _ in range(2):  # a rerun replaces both tables
+        found = sorted((r.seq, r.problems) for r in catalog_jobs.ingest_sales(spark, scratch_dir).collect())
+        assert found == [(1, []), (1, ["missing_item_id", "missing_quantity", "negative_net_value"]), (2, [])]
+    stored = output_path(spark, scratch_dir, "ingest_sales", "accepted")
+    assert spark.read.parquet(stored).count() == 2
