@@ -6,7 +6,9 @@ trees); documents that share a prefix of an order lie in one region of that
 tree and are candidates for each other. The depth of the prefix adapts to the
 region: two values are enough where few documents meet, and crowded regions,
 such as documents that quote the same passage, are searched with longer
-prefixes until few are left.
+prefixes until few are left. Longer prefixes miss some pairs, so the members of
+crowded regions are also joined on their rarest shingles, of which two similar
+sets always share one.
 
 Groups of near copies can hold much of a corpus, so their pairs are never
 listed. Documents with equal sets are one candidate. Each candidate is first
@@ -36,6 +38,12 @@ SIGNATURE = 64
 CROWDED = 2048
 """Candidates a document may have on average in a region before its prefix grows."""
 MEMBERS_PER_TASK = 512
+ROWS_PER_SHARE = 4096
+"""Rows with one shingle that a task joins with the others that have it."""
+RARITY_SAMPLE = 8192
+"""Documents whose shingles are counted to tell common ones from rare ones."""
+COMMON_SHINGLES = 1 << 17
+"""Bound on the common shingles that every task knows."""
 PARITY_BITS = 1024
 ID_BUCKETS = 1 << 18
 """Bound on the rows of the table of wanted id hashes that is broadcast."""
@@ -181,8 +189,11 @@ def _central_pairs(members: DataFrame) -> DataFrame:
     return _with_agreement(pairs, members).groupBy("id").agg(best.alias("a")).select("a", F.col("id").alias("b"))
 
 
-def _rows_apart(members: DataFrame) -> DataFrame:
-    """A row for each candidate and tree whose region holds other components, at the depth the region needs."""
+def _rows_apart(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A row for each candidate and tree whose region holds other components, at the depth the region needs.
+
+    Also ``(region, id)`` of the regions that are crowded at the first depth.
+    """
     # Nearly all regions hold a single candidate, so signatures join only the rows that are left.
     own = members.select("id", "n_shingles", "signature", "parity")
     ready, rows = None, _regions(members).select("id", "component", "tree", "region")
@@ -197,33 +208,142 @@ def _rows_apart(members: DataFrame) -> DataFrame:
         found = rows.where("not crowded").select("region", "component", "id", "n_shingles", "parity")
         ready = found if ready is None else ready.union(found)
         rows = rows.where("crowded").drop("crowded")
+        if depth == FIRST_DEPTH:
+            dense = rows.select("region", "id")
         if rows.isEmpty():
             break
-    return ready
+    return ready, dense
+
+
+def _differing(rows: str, other: str) -> Column:
+    """Bits in which two parities differ, held in columns with these prefixes."""
+    return sum((F.bit_count(F.col(f"{rows}{k}").bitwiseXOR(F.col(f"{other}{k}"))) for k in range(PARITY_BITS // 64)), F.lit(0))
+
 
+def _may_link(total: Column, differing: Column, percent: int) -> Column:
+    """Whether sets with ``total`` shingles together can be similar enough if they differ in so many."""
+    return (100 + percent) * (total - differing) >= 2 * percent * total
 
-def _pairs_apart(members: DataFrame, percent: int) -> DataFrame:
+
+def _pairs_apart(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Pairs of documents in one region but not yet in one component that may be similar enough.
 
+    Also ``(region, id)`` of the crowded regions, in which some pairs can be missing.
+
     Where thousands of texts derive from one, many are close to each other but
     not close enough. The parities rule most of these pairs out: two sets differ
     in at least as many shingles as their parities differ in bits.
     """
     words = [F.col("parity")[k].alias(f"parity_{k}") for k in range(PARITY_BITS // 64)]
-    rows = _rows_apart(members).select("region", "component", "id", "n_shingles", *words)
+    rows, dense = _rows_apart(members)
+    rows = rows.select("region", "component", "id", "n_shingles", *words)
     other = rows.select("region", *[F.col(c).alias(f"other_{c}") for c in rows.columns if c != "region"])
-    total, differing = F.col("n_shingles") + F.col("other_n_shingles"), F.lit(0)
-    for k in range(len(words)):
-        differing = differing + F.bit_count(F.col(f"parity_{k}").bitwiseXOR(F.col(f"other_parity_{k}")))
+    total = F.col("n_shingles") + F.col("other_n_shingles")
     pairs = (
         rows.join(other, "region")
         .where(F.col("component") < F.col("other_component"))
-        .where((100 + percent) * (total - differing) >= 2 * percent * total)
+        .where(_may_link(total, _differing("parity_", "other_parity_"), percent))
         .select("id", F.col("other_id").alias("other"))
         .distinct()
     )
     # Five standard errors below the threshold, so that no link is lost.
-    return _with_agreement(pairs, members).where(F.col("agreement") >= percent / 100 - 0.3).select(F.col("id").alias("a"), F.col("other").alias("b"))
+    near = _with_agreement(pairs, members).where(F.col("agreement") >= percent / 100 - 0.3)
+    return near.select(F.col("id").alias("a"), F.col("other").alias("b")), dense
+
+
+def _common_shingles(texts: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several of ``texts(id, text)`` have, ascending, and how many have each."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in text_slices(batch["text"]):
+                sets = shingle_sets(batch["text"].slice(start, stop - start), length)
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], names=["shingle"])
+
+    counts = texts.select("text").mapInArrow(shingles, "shingle long").groupBy("shingle").agg(F.count("*").alias("n")).where("n > 2")
+    found = counts.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow()
+    values = found["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(values)
+    return values[order], found["n"].to_numpy()[order]
+
+
+def _rarest_shingles(texts: DataFrame, common: tuple[np.ndarray, np.ndarray], length: int, percent: int) -> DataFrame:
+    """``(id, n, place, shingle)``: the first shingles of each text, from rare to common.
+
+    All texts follow one order. Two sets that are similar enough share at least
+    ``percent`` of the larger one, so the first shingle they share is among
+    those listed for both. How well the order tells rare from common matters
+    only for the number of pairs to look at.
+    """
+    known, counts = common
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in text_slices(batch["text"]):
+                part = batch.slice(start, stop - start)
+                firsts = []
+                sets = shingle_sets(part["text"], length)
+                for own in sets:
+                    weight = np.zeros(len(own), np.int64)
+                    if len(known):
+                        at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+                        weight = np.where(known[at] == own, counts[at], 0)
+                    firsts.append(own[np.argsort(weight, kind="stable")][: len(own) + 1 + -percent * len(own) // 100])
+                sizes = np.array([len(first) for first in firsts], np.int64)
+                row = np.repeat(np.arange(len(firsts)), sizes)
+                yield pa.RecordBatch.from_arrays(
+                    [part["id"].take(pa.array(row)), pa.array(np.array([len(own) for own in sets], np.int64)[row]),
+                     pa.array(np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]), pa.array(np.concatenate(firsts).view(np.int64))],
+                    names=["id", "n", "place", "shingle"],
+                )
+
+    return texts.select("id", "text").mapInArrow(rarest, f"id {texts.schema['id'].dataType.simpleString()}, n long, place long, shingle long")
+
+
+def _pairs_in_crowds(dense: DataFrame, members: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
+    """All pairs of members of crowded regions that may be similar enough and are not yet in one component.
+
+    Most members of a crowd can be in one component. Of the rows with a shingle,
+    those outside its largest component are therefore dealt to shares, and each
+    share meets all rows with the shingle.
+    """
+    names = members.select("id", "component").distinct()
+    split = dense.join(names, "id").groupBy("region").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    ids = keep(dense.join(split.where("least < most"), "region").select("id").distinct(), "crowd")
+    texts = keep(_texts_of(ids, documents), "crowd-texts")
+    sampled = ids.orderBy(F.xxhash64("id"), "id").limit(RARITY_SAMPLE)
+    common = _common_shingles(texts.join(F.broadcast(sampled), "id"), length)
+    rows = keep(_rarest_shingles(texts, common, length, percent).join(names, "id"), "rarest")
+    parts = rows.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    sizes = parts.groupBy("shingle").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("outside")
+    )
+    shares = sizes.where("outside > 0").select("shingle", "main", F.ceil(F.col("outside") / ROWS_PER_SHARE).alias("shares"))
+    rows = keep(rows.join(shares, "shingle"), "shared")
+    dealt = rows.where("component != main").withColumn("share", F.pmod(F.xxhash64("id"), "shares"))
+    every = rows.select(
+        "shingle", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"),
+        *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "place", "component")],
+    )
+    # The sets share nothing before the first common shingle, which bounds what they share in all.
+    most = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place"))
+    pairs = (
+        dealt.join(every, ["shingle", "share"])
+        .where((F.col("other_component") == F.col("main")) | (F.col("component") < F.col("other_component")))
+        .where((100 + percent) * most >= percent * (F.col("n") + F.col("other_n")))
+        .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
+        .distinct()
+    )
+    words = [F.col("parity")[k] for k in range(PARITY_BITS // 64)]
+    of_a = members.select(F.col("id").alias("a"), F.col("n_shingles").alias("n"), *[w.alias(f"parity_{k}") for k, w in enumerate(words)])
+    of_b = members.select(F.col("id").alias("b"), F.col("n_shingles").alias("other_n"), *[w.alias(f"other_parity_{k}") for k, w in enumerate(words)])
+    near = _may_link(F.col("n") + F.col("other_n"), _differing("parity_", "other_parity_"), percent)
+    return pairs.join(of_a, "a").join(of_b, "b").where(near).select("a", "b").distinct()
+
+
+def _with_components(classes: DataFrame, names: DataFrame) -> DataFrame:
+    """Each candidate with its component so far, which is its own id if it has no link."""
+    return classes.join(names, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
 def near_duplicates(
@@ -259,9 +379,12 @@ def near_duplicates(
     texts = source.where("id is not null")
     links = keep(_confirm(_central_pairs(classes), texts, shingle_words, percent), "links")
     names = connected_components(links)
-    members = classes.join(names, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    apart = _pairs_apart(members, percent)
-    names = connected_components(links.union(_confirm(apart, texts, shingle_words, percent)))
+    apart, dense = _pairs_apart(_with_components(classes, names), percent)
+    links = keep(links.union(_confirm(apart, texts, shingle_words, percent)), "links")
+    names = connected_components(links)
+    if not dense.isEmpty():
+        missing = _pairs_in_crowds(dense, _with_components(classes, names), texts, shingle_words, percent)
+        names = connected_components(links.union(_confirm(missing, texts, shingle_words, percent)))
     named = classes.join(names, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id"))
     return (

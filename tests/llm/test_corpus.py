@@ -61,6 +61,21 @@ def test_components_equal_brute_force(documents):
     assert sorted(r.doc_id for r in stay.where("doc_id is not null").collect()) == sorted(k for k in rows if name[k] == k)
 
 
+def test_links_in_crowded_regions_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWDED", 4)
+    monkeypatch.setattr(near_duplicates, "ROWS_PER_SHARE", 16)
+    passage, texts = _words(140, 3), []
+    for k in range(60):  # pairs that share little more than the passage that all have
+        own = _words(48, 100 + k)
+        texts += [" ".join([*passage, *own]), " ".join([*passage, *own[:24], *_words(24, 500 + k)])]
+    sets = [_shingles(text) for text in texts]
+    near = [(a, b) for a in range(120) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    assert near == [(k + 1, k) for k in range(0, 120, 2)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(rows).collect()}
+    assert found == {k: k - k % 2 for k in range(120)}
+
+
 def test_quality_measures_equal_brute_force(documents):
     for row in quality.quality_ledger(documents).join(documents.select("doc_id", "text").distinct(), "doc_id").collect():
         text = row.text or ""
