@@ -70,7 +70,8 @@ def _fit(texts: list[np.ndarray], toxic: np.ndarray, swaps: dict[int, int]) -> t
     """Feature slots, their weights and the bias.
 
     The features are the slots that tell most about the label, and all identity
-    terms, so that the penalty can act on them.
+    terms, so that the penalty can act on them. A term that no text holds has no
+    weight, and a swap for it must not change the score either.
     """
     sizes = np.array([len(t) for t in texts], np.int64)
     slots, rows = np.concatenate(texts) if len(texts) else np.zeros(0, np.int32), np.repeat(np.arange(len(texts)), sizes)
@@ -90,15 +91,16 @@ def _fit(texts: list[np.ndarray], toxic: np.ndarray, swaps: dict[int, int]) -> t
     held = place[column] >= 0
     rows, columns = rows[held], place[column[held]]
 
-    own_swaps = {int(np.searchsorted(found, a)): int(np.searchsorted(found, b)) for a, b in swaps.items() if a in found and b in found}
-    changes = np.array([(r, c, place[own_swaps[found_at]]) for r, c, found_at in zip(rows, columns, chosen[columns], strict=True) if found_at in own_swaps], np.int64).reshape(-1, 3)
+    unseen = len(chosen)
+    own_swaps = {int(np.searchsorted(found, a)): place[np.searchsorted(found, b)] if b in found else unseen for a, b in swaps.items() if a in found}
+    changes = np.array([(r, c, own_swaps[found_at]) for r, c, found_at in zip(rows, columns, chosen[columns], strict=True) if found_at in own_swaps], np.int64).reshape(-1, 3)
     weights, speed, scale = np.zeros(len(chosen)), np.zeros(len(chosen)), np.zeros(len(chosen))
     for step in range(1, 401):
         score = np.bincount(rows, weights[columns], len(texts)) + bias
         error = (1 / (1 + np.exp(-score)) - toxic) * balance
         slope = np.bincount(columns, error[rows], len(chosen)) + PULL * weights
-        change = np.bincount(changes[:, 0], weights[changes[:, 1]] - weights[changes[:, 2]], len(texts))[changes[:, 0]]
-        slope += COUNTERFACTUAL_WEIGHT * (np.bincount(changes[:, 1], change, len(chosen)) - np.bincount(changes[:, 2], change, len(chosen)))
+        change = np.bincount(changes[:, 0], weights[changes[:, 1]] - np.append(weights, 0.0)[changes[:, 2]], len(texts))[changes[:, 0]]
+        slope += COUNTERFACTUAL_WEIGHT * (np.bincount(changes[:, 1], change, len(chosen)) - np.bincount(changes[:, 2], change, len(chosen) + 1)[:unseen])
         speed, scale = 0.9 * speed + 0.1 * slope, 0.99 * scale + 0.01 * slope**2
         weights -= 0.05 * (speed / (1 - 0.9**step)) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-9)
         bias -= 0.5 * float(error.mean())

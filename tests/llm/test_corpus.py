@@ -162,6 +162,16 @@ def test_toxicity_ignores_the_group_named(spark):
     assert toxicity.train_toxicity_model(table, table.select("doc_id", "toxic").limit(0)).score(tests).count() == 4
 
 
+def test_swap_for_an_unseen_term_is_penalised():
+    term, unseen, insult, filler = 1, 2, 3, 4
+    texts = [np.array(t, np.int32) for t in ([term, insult], [insult], [filler], [term, filler])]
+    counts = (40, 20, 60, 4)
+    slots = [text for text, n in zip(texts, counts, strict=True) for _ in range(n)]
+    toxic = np.repeat([1.0, 1.0, 0.0, 0.0], counts)
+    found, weights, _ = toxicity._fit(slots, toxic, {term: unseen, unseen: term})
+    assert abs(dict(zip(found.tolist(), weights.tolist(), strict=True))[term]) < 0.1
+
+
 def test_url_rules(spark):
     urls = {"http://A.Example.org/es/1?x": "example.org/es/", "https://example.org/en/12": "example.org/en/1", "http://b.org/": "org/",
             "http://x.com/fr/#a": "com/fr/", "ftp://x.com/de/": "com/de/", "http://x.com/en": None, "nothing": None, None: None, "http://org?a/b": None}
