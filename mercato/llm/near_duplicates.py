@@ -398,10 +398,13 @@ def near_duplicates(
 def without_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``documents``, with all their columns, that stay: one of each group of near duplicates.
 
-    Of rows that repeat an id, one stays; rows without an id all stay.
+    Rows that repeat an id are documents of their own if their texts differ, and
+    go only as copies; rows without an id all stay.
     """
-    stay = near_duplicates(documents, id_col, text_col).where("kept").select(F.col(id_col).alias("_stays")).distinct()
-    named = documents.where(F.col(id_col).isNotNull()).join(stay, F.col(id_col) == F.col("_stays"), "left_semi")
-    again = F.row_number().over(Window.partitionBy(id_col).orderBy(text_col))
-    one_each = named.select(F.struct("*").alias("row"), again.alias("again")).where("again = 1").select("row.*")
+    key = F.when(F.col(id_col).isNotNull(), F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
+    rows = documents.select(F.struct("*").alias("row"), key.alias("key"), F.col(text_col).alias("text"))
+    stay = near_duplicates(rows, "key", "text").where("kept").select("key").distinct()
+    named = rows.where("key is not null").join(stay, "key", "left_semi")
+    again = F.row_number().over(Window.partitionBy("key").orderBy("text"))
+    one_each = named.select("row", again.alias("again")).where("again = 1").select("row.*")
     return one_each.unionByName(documents.where(F.col(id_col).isNull()))

@@ -76,6 +76,13 @@ def test_links_in_crowded_regions_are_all_found(spark, monkeypatch):
     assert found == {k: k - k % 2 for k in range(120)}
 
 
+def test_different_texts_with_one_id_all_stay(spark):
+    texts = [" ".join(_words(60, seed)) for seed in (1, 2, 3)]
+    rows = [(7, texts[0]), (7, texts[1]), (7, texts[1] + " more"), (7, texts[0]), (8, texts[2]), (9, texts[0])]
+    stay = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text.removesuffix(" more")) for r in stay) == sorted([(7, texts[0]), (7, texts[1]), (8, texts[2])])
+
+
 def test_quality_measures_equal_brute_force(documents):
     for row in quality.quality_ledger(documents).join(documents.select("doc_id", "text").distinct(), "doc_id").collect():
         text = row.text or ""
