@@ -6,11 +6,13 @@ price p. For two products of the same category the cosine is
 categories it is at most 0.5. A product's most similar products are
 therefore those of its category whose price is nearest, and
 ``recommend_similar`` finds them from neighbouring price groups without
-forming every pair of a category.
+forming every pair of a category. Where prices lie so close that scores tie
+after rounding, it looks as far as the ties reach.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,26 +72,71 @@ def product_similarity(clean: DataFrame, threshold: float = 0.7) -> DataFrame:
 
 
 PRICE_BUCKETS = 1024
+ROUNDING = 2e-15
+"""Bound on how much rounding can lift the score of a farther price over that of a nearer one."""
+FAN = 64
+"""Blocks of neighbouring prices that make up one block of the next height."""
+HEIGHT = 3
 
 
 def _price_group_numbers(heads: DataFrame) -> DataFrame:
     """Adds g, the 1-based position of each distinct price within its category.
 
-    Prices lie in [0, 1], so they are first cut into fixed buckets; a
-    category's position offset per bucket comes from a running sum over at
-    most PRICE_BUCKETS bucket counts, and prices are ranked only inside their
-    bucket. No task ranks a whole category.
+    Prices are first cut into buckets at their quantiles; a category's
+    position offset per bucket comes from a running sum over at most
+    PRICE_BUCKETS bucket counts, and prices are ranked only inside their
+    bucket. No task ranks a whole category, however uneven the prices are.
     """
-    bucket = F.least(F.floor(F.col("p") * PRICE_BUCKETS), F.lit(PRICE_BUCKETS - 1)).cast("int")
-    keyed = heads.withColumn("_b", bucket)
+    shares = [k / PRICE_BUCKETS for k in range(1, PRICE_BUCKETS)]
+    cuts = heads.agg(F.percentile_approx("p", shares, 10 * PRICE_BUCKETS)).first()[0] or [0.0]
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    keyed = Bucketizer(splits=splits, inputCol="p", outputCol="_b").transform(heads)
     counts = keyed.groupBy("level", "_b").agg(F.count(F.lit(1)).alias("_nb"))
     before = Window.partitionBy("level").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        F.col("level").alias("_l"), F.col("_b").alias("_ob"), F.coalesce(F.sum("_nb").over(before), F.lit(0)).alias("_off")
-    )
-    placed = keyed.join(offsets, F.col("level").eqNullSafe(F.col("_l")) & (F.col("_b") == F.col("_ob")))
+    offsets = counts.select("level", "_b", F.coalesce(F.sum("_nb").over(before), F.lit(0)).alias("_off"))
     within = Window.partitionBy("level", "_b").orderBy("p")
-    return placed.withColumn("g", F.col("_off") + F.row_number().over(within)).drop("_b", "_l", "_ob", "_off")
+    return keyed.join(offsets, ["level", "_b"]).withColumn("g", F.col("_off") + F.row_number().over(within)).drop("_b", "_off")
+
+
+def _best_of_group(scored: DataFrame, k: int) -> DataFrame:
+    """(level, p, edge, best): the k + 1 best candidates of each price group, from rows with ids and their score."""
+    order = Window.partitionBy("level", "p").orderBy(F.desc("score"), "candidate_id")
+    rows = scored.select("level", "p", "edge", "score", F.explode("ids").alias("candidate_id"))
+    first = rows.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k + 1)
+    return first.groupBy("level", "p").agg(
+        F.first("edge").alias("edge"), F.min("score").alias("least"), F.collect_list(F.struct("candidate_id", "score")).alias("best")
+    )
+
+
+def _tied_candidates(asking: DataFrame, groups: DataFrame, k: int) -> DataFrame:
+    """(level, p, edge, ids, score): for each price group in ``asking``, all that can reach its score ``least``.
+
+    Neighbouring price groups form blocks, and blocks form larger ones. A block
+    whose prices all score the same offers its k + 1 lowest ids; others are
+    opened. For a fixed rounded length of the candidate's vector, the rounded
+    score never falls as its price grows, so the two ends of a block tell
+    whether all of it ties.
+    """
+    heights = [groups.select("level", F.col("g").alias("block"), F.col("p").alias("lo"), F.col("p").alias("hi"), "ids")]
+    for _ in range(HEIGHT):
+        heights.append(
+            heights[-1].groupBy("level", F.floor(F.col("block") / FAN).alias("block")).agg(
+                F.min("lo").alias("lo"), F.max("hi").alias("hi"),
+                F.slice(F.sort_array(F.flatten(F.collect_list("ids"))), 1, k + 1).alias("ids"),
+            )
+        )
+    p, lo, hi = F.col("p"), F.col("lo"), F.col("hi")
+    tied = (F.sqrt(1.0 + lo * lo) == F.sqrt(1.0 + hi * hi)) & (_score(p, lo) == _score(p, hi))
+    found, open_blocks = None, asking.select("level", "p", "edge", "least")
+    for height, blocks in reversed(list(enumerate(heights))):
+        if height < HEIGHT:
+            blocks = blocks.withColumn("parent", F.floor(F.col("block") / FAN))
+        met = open_blocks.join(blocks, ["level"] if height == HEIGHT else ["level", "parent"])
+        met = met.where(_score(p, F.least(F.greatest(p, lo), hi)) + ROUNDING >= F.col("least"))
+        done = met.where(tied).select("level", "p", "edge", "ids", _score(p, lo).alias("score"))
+        found = done if found is None else found.union(done)
+        open_blocks = met.where(~tied).select("level", "p", "edge", "least", F.col("block").alias("parent"))
+    return found
 
 
 def recommend_similar(clean: DataFrame, k: int = 5, threshold: float = 0.7) -> DataFrame:
@@ -97,11 +144,13 @@ def recommend_similar(clean: DataFrame, k: int = 5, threshold: float = 0.7) -> D
 
     Exact without forming all pairs of a category: products with equal price
     share a score towards anyone, so each (category, price) group offers only
-    its k + 1 lowest ids, and only the k nearest price groups on each side of
-    a product can hold its top k.
+    its k + 1 lowest ids, and the k nearest price groups on each side of a
+    product hold its top k, unless the scores of farther ones tie with them
+    after rounding. Those groups are searched as far as the ties reach.
     """
     _check_threshold(threshold)
-    f = product_features(clean)
+    level = F.coalesce(F.concat(F.lit("="), "level"), F.lit(""))  # products without a category are one of their own
+    f = product_features(clean).withColumn("level", level)
     in_group = Window.partitionBy("level", "p").orderBy("item_id")
     heads = (
         f.withColumn("_r", F.row_number().over(in_group))
@@ -110,18 +159,19 @@ def recommend_similar(clean: DataFrame, k: int = 5, threshold: float = 0.7) -> D
         .agg(F.collect_list("item_id").alias("ids"))
     )
     groups = _price_group_numbers(heads)
-    me = f.join(
-        groups.select(F.col("level").alias("_l"), F.col("p").alias("_pp"), "g"),
-        F.col("level").eqNullSafe(F.col("_l")) & (F.col("p") == F.col("_pp")),
-    ).drop("_l", "_pp")
-    near = me.withColumn("ng", F.explode(F.sequence(F.col("g") - k, F.col("g") + k)))
-    cand = near.join(
-        groups.select(F.col("level").alias("_l"), F.col("g").alias("_g"), F.col("p").alias("p2"), "ids"),
-        F.col("level").eqNullSafe(F.col("_l")) & (F.col("ng") == F.col("_g")),
+    near = groups.select("level", "p", "g", F.explode(F.sequence(F.col("g") - k - 1, F.col("g") + k + 1)).alias("ng"))
+    cand = near.join(groups.select("level", F.col("g").alias("ng"), F.col("p").alias("p2"), "ids"), ["level", "ng"])
+    scored = cand.withColumn("score", _score(F.col("p"), F.col("p2")))
+    outermost = F.when(F.abs(F.col("ng") - F.col("g")) == k + 1, F.col("score"))
+    gathered = scored.groupBy("level", "p").agg(F.max(outermost).alias("edge"), F.collect_list(F.struct("ids", "score")).alias("near"))
+    best = _best_of_group(gathered.select("level", "p", "edge", F.inline("near")), k)
+    farther = F.coalesce(F.col("edge") + ROUNDING >= F.col("least"), F.lit(False))
+    tied = _best_of_group(_tied_candidates(best.where(farther), groups, k), k)
+    pairs = (
+        f.join(best.where(~farther).union(tied), ["level", "p"])
+        .select("item_id", F.inline("best"))
+        .where((F.col("item_id") != F.col("candidate_id")) & (F.col("score") >= threshold))
     )
-    pairs = cand.select(
-        "item_id", F.explode("ids").alias("candidate_id"), _score(F.col("p"), F.col("p2")).alias("score")
-    ).where((F.col("item_id") != F.col("candidate_id")) & (F.col("score") >= threshold))
     ranked = rank_candidates(pairs, "item_id", "candidate_id", k=k, min_score=None)
     return ranked.select("item_id", F.col("rank").cast("int"), "candidate_id", "score")
 

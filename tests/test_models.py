@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from mercato.operators import propensity, recommend
@@ -55,6 +56,22 @@ def test_one_hot_drops_first_level_in_text_order(spark):
     assert got == {1: [0, 1, 0, 0], 2: [0, 0, 1, 0], 3: [1, 0, 0, 0], 4: [0, 1, 0, 1]}
 
 
+def _assert_similar_equals_brute_force(clean):
+    brute = {}
+    for r in recommend.product_similarity(clean).collect():
+        brute.setdefault(r.item_id, []).append((-r.score, r.candidate_id))
+    want = {(i, rank + 1, c) for i, lst in brute.items() for rank, (_, c) in enumerate(sorted(lst)[:5])}
+    assert {(r.item_id, r.rank, r.candidate_id) for r in recommend.recommend_similar(clean).collect()} == want
+
+
+@pytest.mark.parametrize("highest", [9_999_999.0, 1e12])
+def test_one_extreme_price_leaves_the_ranking_exact(spark, highest):
+    ids = random.Random(5).sample(range(1000), 205)
+    prices = [*(10 + k / 100 for k in range(200)), 500.0, 900.0, 900.01, None, highest]
+    rows = [(f"{i:05d}", "VAREJO", price) for i, price in zip(ids, prices, strict=True)]
+    _assert_similar_equals_brute_force(spark.createDataFrame(rows, "item_id string, category string, price double"))
+
+
 def test_recommend_similar_equals_brute_force(spark):
     rnd = random.Random(3)
     rows = []
