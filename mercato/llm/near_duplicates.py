@@ -405,6 +405,6 @@ def without_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_c
     rows = documents.select(F.struct("*").alias("row"), key.alias("key"), F.col(text_col).alias("text"))
     stay = near_duplicates(rows, "key", "text").where("kept").select("key").distinct()
     named = rows.where("key is not null").join(stay, "key", "left_semi")
-    again = F.row_number().over(Window.partitionBy("key").orderBy("text"))
+    again = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     one_each = named.select("row", again.alias("again")).where("again = 1").select("row.*")
     return one_each.unionByName(documents.where(F.col(id_col).isNull()))
