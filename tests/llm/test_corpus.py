@@ -62,7 +62,7 @@ def test_components_equal_brute_force(documents):
 
 
 def test_links_in_crowded_regions_are_all_found(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "CROWDED", 4)
+    monkeypatch.setattr(near_duplicates, "CROWDED", 0)
     monkeypatch.setattr(near_duplicates, "ROWS_PER_SHARE", 16)
     passage, texts = _words(140, 3), []
     for k in range(60):  # pairs that share little more than the passage that all have
