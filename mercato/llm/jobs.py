@@ -18,8 +18,13 @@ from mercato.llm.segmentation import sample_segmentations
 from mercato.llm.sharding import shard_documents
 from mercato.llm.storage import shared_folder
 from mercato.llm.token_files import read_token_files, write_token_files
+from mercato.llm.token_counts import prefix_token_counts, token_count
 from mercato.llm.toxicity import train_toxicity_model
 from mercato.llm.url_rules import judge_urls
+from mercato.llm.whitening import whiten
+
+TOKEN_LIMIT = 4096
+"""Tokens that a document may have before it counts as too long."""
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +90,16 @@ def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = sample_segmentations(table(spark, data_dir, "documents"), model, restore=True)
     lossless = F.coalesce("text", F.lit("")) == F.col("restored")
     return rows.select("doc_id", F.size("piece_ids").alias("n_pieces"), lossless.alias("lossless"), "piece_ids")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whiten(table(spark, data_dir, "embeddings"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact token counts of all documents, taken from the counts of all their prefixes."""
+    rows = prefix_token_counts(table(spark, data_dir, "documents"), default_tokenizer("piece_bpe_32k.model"))
+    n_tokens = token_count(F.col("prefix_tokens")).cast("long")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return rows.select("doc_id", n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens"), (n_tokens > TOKEN_LIMIT).alias("over_limit"))
