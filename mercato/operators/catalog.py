@@ -23,6 +23,17 @@ def first_by_seq(df: DataFrame, key: str = "item_id", order: str = "seq") -> Dat
     return picked.select(key, *[F.col("_row")[c].alias(c) for c in others])
 
 
+def newest_products(products: DataFrame) -> DataFrame:
+    """The row with the highest seq of each item and store, whatever its time of update.
+
+    Rows that share it are told apart by their other columns, so a recomputed task picks the same one.
+    """
+    keys = ["item_id", "store_id"]
+    others = [c for c in CATALOG_COLUMNS if c not in ("seq", *keys)]
+    newest = products.groupBy(*keys).agg(F.max(F.struct("seq", *others)).alias("_row"))
+    return newest.select(*keys, "_row.*")
+
+
 def clean_products(products: DataFrame) -> DataFrame:
     """One row per item id (its lowest seq, whatever the store), text trimmed, price numeric.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from mercato.functions.prices import parse_plain
+from mercato.functions.prices import parse_plain, parse_price, strip_outer_space
 
 
 def _profile(df: DataFrame, checks: list[tuple[str, str, Column]]) -> DataFrame:
@@ -63,6 +63,21 @@ def checked_sales(sales: DataFrame) -> DataFrame:
     return sales.distinct().withColumn("problems", F.array_compact(found))
 
 
+def read_products(products: DataFrame) -> DataFrame:
+    """Catalog rows with outer white space removed from name and category and the displayed price as a number."""
+    texts = {c: strip_outer_space(c) for c in ("name", "category")}
+    return products.withColumns(texts | {"price": parse_price("price", "brl", products.schema["price"].dataType)})
+
+
+def checked_products(products: DataFrame) -> DataFrame:
+    """Catalog rows as stored, each with ``problems``: what is wrong with it; empty for a good row."""
+    source = products.withColumn("_stored", F.struct(*products.columns))
+    checks = {f"missing_{c}": F.col(c).isNull() | (F.col(c).cast("string") == "") for c in ("name", "category", "price", "on_promo", "stock")}
+    checks |= {f"negative_{c}": F.col(c) < 0 for c in ("price", "stock")}
+    found = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()]))
+    return read_products(source).select("_stored", found.alias("problems")).select("_stored.*", "problems")
+
+
 def transaction_metrics(sales: DataFrame) -> DataFrame:
     """One-row summary: lines, distinct items (null is one), total quantity, total and mean value."""
     return sales.agg(

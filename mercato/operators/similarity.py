@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercato.operators.components import spanning_links
+
 DEFAULT_BLOCK_BYTES = 64 << 20
 TILE = 2048
 SMALL_GROUP = 1024
@@ -129,6 +131,10 @@ def _scorer(dim: int, threshold: float, mode: str, diagonal: frozenset[int]):
 
     def passing(tile: _Held, ids: np.ndarray, scores: np.ndarray, cell: int) -> pa.RecordBatch:
         a, b = np.nonzero(scores > threshold if mode == "self" else scores >= threshold)
+        if mode == "links":
+            both, place = np.unique(np.concatenate((tile.ids, ids)), return_inverse=True)
+            keep = spanning_links(place[: len(tile.ids)][a], place[len(tile.ids) :][b], len(both))
+            a, b = a[keep], b[keep]
         x, y, found = tile.ids[a], ids[b], scores[a, b]
         if mode == "self":
             if cell in diagonal:
@@ -182,12 +188,15 @@ def similarity_pairs(
     when its cosine >= threshold.
     mode 'self': ``right`` is None; pairs of one table with left_id < right_id
     and cosine > threshold.
+    mode 'links': ``right`` is None; enough pairs of one table with cosine >=
+    threshold to keep connected what all of them connect. A group of many
+    similar rows gives a few links for each row instead of all its pairs.
     Rows with a null vector take no part; a zero vector scores 0.0.
     """
-    if mode not in ("all", "best", "self"):
+    if mode not in ("all", "best", "self", "links"):
         raise ValueError(f"unknown mode {mode!r}")
     lu = unit_rows(left, left_id, vec_col)
-    ru = None if mode == "self" else unit_rows(right, right_id or left_id, vec_col)
+    ru = None if mode in ("self", "links") else unit_rows(right, right_id or left_id, vec_col)
     dim, n_left = _dimension(lu)
     right_dim, n_right = (dim, n_left) if ru is None else _dimension(ru)
     if n_left == 0 or n_right == 0:

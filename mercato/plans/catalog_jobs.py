@@ -8,9 +8,9 @@ from pyspark.storagelevel import StorageLevel
 
 from mercato.operators import catalog, filters, quality
 from mercato.plans import sql_parts
-from mercato.session import output_path
+from mercato.session import output_path, table_name
 from mercato.sinks import writers
-from mercato.sources.tables import REQUIRED_COLUMNS, column_report, read_table, read_tables
+from mercato.sources.tables import REQUIRED_COLUMNS, column_report, read_table, read_tables, require_columns
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +45,6 @@ def transaction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_columns(spark: SparkSession, data_dir: str, fail: bool = True) -> DataFrame:
     """Which required columns each input table has; fails naming the missing ones."""
-    from mercato.sources.tables import require_columns
-
     tables = read_tables(spark, data_dir, REQUIRED_COLUMNS)
     report = column_report(spark, tables)
     if fail:
@@ -212,3 +210,31 @@ SELECT DISTINCT *, list_sort(list_filter([
 ], lambda x: x IS NOT NULL)) AS problems
 FROM invoice_lines
 """
+
+
+def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the product master: the newest good record of every item and store, bad records to a quarantine.
+
+    Both are catalog tables that other jobs read by name: ``products_*`` and
+    ``rejected_products_*``, with the tag of the folder. A rerun replaces them.
+    Fails before writing if the master lacks a required column.
+    """
+    products = read_table(spark, data_dir, "catalog_items")
+    require_columns({"catalog_items": products})
+    checked, good = quality.checked_products(products), F.size("problems") == 0
+
+    def write(rows: DataFrame, name: str) -> DataFrame:
+        return writers.write_table(rows, table_name(data_dir, name), output_path(spark, data_dir, name))
+
+    write(checked.where(~good), "rejected_products")
+    return write(catalog.newest_products(quality.read_products(checked.where(good).drop("problems"))), "products")
+
+
+INGEST_PRODUCTS_SQL = f"""
+WITH p AS (SELECT * REPLACE ({sql_parts.trim_any('name')} AS name, {sql_parts.trim_any('category')} AS category, {sql_parts.brl('price')} AS price)
+           FROM catalog_items)
+SELECT item_id, store_id, seq, name, category, merch_group, price, promo_price, on_promo, stock, updated_at FROM p
+WHERE name <> '' AND category <> '' AND price >= 0 AND on_promo IS NOT NULL AND stock >= 0
+QUALIFY ROW_NUMBER() OVER (PARTITION BY item_id, store_id ORDER BY seq DESC) = 1
+"""
+"""Equal to ``ingest_products``: name and category trimmed, the price read, faulty records left out."""

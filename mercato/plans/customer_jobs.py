@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import customers, filters
 from mercato.plans import sql_parts
-from mercato.session import output_path
+from mercato.session import output_path, table_name
 from mercato.sinks import writers
 from mercato.sources.tables import read_table
 
@@ -68,6 +68,21 @@ def customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_orders(read_table(spark, data_dir, "customer_profiles"), read_table(spark, data_dir, "invoice_lines"))
 
 
+def bucketed_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows as ``customer_orders``, from tables that are bucketed by customer.
+
+    Stores customer profiles and invoice lines as catalog tables once. This and
+    any later join or grouping by customer then reads them without a shuffle.
+    """
+    stored = [
+        writers.write_table(
+            read_table(spark, data_dir, name), table_name(data_dir, name), output_path(spark, data_dir, name), bucket_by=["customer_id"]
+        )
+        for name in ("customer_profiles", "invoice_lines")
+    ]
+    return customers.customer_orders(*stored)
+
+
 def repeat_buyer_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per customer and the repeat-buyer label."""
     return customers.repeat_buyer_label(read_table(spark, data_dir, "invoice_lines"))
@@ -116,6 +131,8 @@ JOIN (SELECT DISTINCT customer_id, order_id FROM invoice_lines WHERE customer_id
   ON p.customer_id = o.customer_id
 """
 
+BUCKETED_CUSTOMER_ORDERS_SQL = CUSTOMER_ORDERS_SQL
+
 REPEAT_BUYER_LABEL_SQL = """
 SELECT customer_id, COUNT(DISTINCT order_id) AS orders,
   (CASE WHEN COUNT(DISTINCT order_id) > 1 THEN 1 ELSE 0 END)::INTEGER AS label

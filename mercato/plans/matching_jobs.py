@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from mercato.functions.prices import diff_mean
 from mercato.functions.vectors import similarity_band
 from mercato.operators import comparison as cmp
+from mercato.operators.duplicates import duplicate_groups
 from mercato.operators.similarity import one_to_one, similarity_pairs
 from mercato.plans import sql_parts
 from mercato.plans.offer_jobs import LEFT_BASE, RIGHT_BASE
+from mercato.scratch import Scratch
 from mercato.session import output_path
 from mercato.sinks import writers
 from mercato.sources.tables import MissingColumnsError, read_table
@@ -69,6 +71,14 @@ def match_self_pairs(spark: SparkSession, data_dir: str, threshold: float = THRE
     )
 
 
+def group_duplicate_offers(spark: SparkSession, data_dir: str, threshold: float = NEAR_IDENTICAL) -> DataFrame:
+    """Competitor offers grouped into products: offers linked by a chain of similar embeddings are one."""
+    with Scratch(spark) as scratch:
+        groups = duplicate_groups(read_table(spark, data_dir, "market_offers"), scratch, threshold)
+        path = writers.write_parquet(groups, output_path(spark, data_dir, "duplicate_offers"))
+    return spark.read.parquet(path)
+
+
 def exclusive_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers of either shop whose title appears in no best-match pair."""
     left, right = shops(spark, data_dir)
@@ -350,3 +360,15 @@ SELECT sc.left_id, l.title AS left_title, l.price AS left_price, sc.right_id, r.
 FROM sc JOIN l ON l.offer_id = sc.left_id JOIN r ON r.feed_id = sc.right_id
 WHERE sc.score >= 0.7
 """
+
+
+GROUP_DUPLICATE_OFFERS_SQL = f"""
+WITH RECURSIVE o AS (SELECT offer_id, embedding FROM market_offers WHERE embedding IS NOT NULL),
+link AS (SELECT a.offer_id AS a, b.offer_id AS b FROM o a JOIN o b ON a.offer_id <> b.offer_id
+         WHERE {sql_parts.cosine('a.embedding', 'b.embedding')} >= 0.9),
+reach AS (SELECT offer_id, offer_id AS other FROM o
+          UNION SELECT r.offer_id, l.b FROM reach r JOIN link l ON l.a = r.other),
+named AS (SELECT offer_id, MIN(other) AS group_id FROM reach GROUP BY offer_id)
+SELECT offer_id, group_id, COUNT(*) OVER (PARTITION BY group_id) AS group_size FROM named
+"""
+"""Equal to ``group_duplicate_offers``, by following links from every offer."""

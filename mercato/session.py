@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,11 @@ def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([output_root(spark), source_tag(data_dir), *parts])
 
 
+def table_name(data_dir: str, name: str) -> str:
+    """Catalog name of one output table of a job run over ``data_dir``."""
+    return f"{name}_{re.sub(r'[^0-9A-Za-z]+', '_', source_tag(data_dir))}".lower()
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, if any."""
     sc = spark.sparkContext

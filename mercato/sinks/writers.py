@@ -1,4 +1,4 @@
-"""Writing results: Parquet and CSV overwrites, run partitions, SQL views.
+"""Writing results: Parquet and CSV overwrites, catalog tables, run partitions, SQL views.
 
 Writers run in parallel, one file per task. A single output file is produced
 only on request, since it funnels the whole result through one task.
@@ -6,7 +6,10 @@ only on request, since it funnels the whole result through one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, single_file: bool = False) -> str:
@@ -80,10 +83,24 @@ def write_csv_copy(df: DataFrame, path: str) -> DataFrame:
     return rows
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Overwrites a table stored at ``path`` in ``fmt``, letting its schema change."""
-    df.write.format(fmt).mode("overwrite").option("overwriteSchema", True).save(path)
-    return path
+def write_table(
+    df: DataFrame, name: str, path: str | None = None, fmt: str = "parquet", bucket_by: Sequence[str] = (), buckets: int = 64
+) -> DataFrame:
+    """Overwrites the catalog table ``name`` with the rows and columns of ``df`` and returns the table.
+
+    Other jobs read it by its name. The data lie under ``path``, or where the
+    catalog keeps its own tables; a session without a shared catalog needs a
+    ``path`` to replace what an earlier session wrote. Rows are dealt to
+    ``buckets`` by a hash of the ``bucket_by`` columns, so joins and groupings on
+    these need no shuffle. The rows of a very common key are written by several tasks.
+    """
+    writer = (df.hint("rebalance", *[F.col(c) for c in bucket_by]) if bucket_by else df).write.format(fmt).mode("overwrite")
+    if bucket_by:
+        writer = writer.bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
+    if path:
+        writer = writer.option("path", path)
+    writer.option("overwriteSchema", True).saveAsTable(name)
+    return df.sparkSession.table(name)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
