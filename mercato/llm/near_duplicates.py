@@ -27,9 +27,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.llm.components import connected_components
 from mercato.llm.storage import keep
 from mercato.llm.words import mix, shingle_sets, text_slices
+from mercato.operators.components import connected_components
+from mercato.scratch import Scratch
 
 TREES = 16
 FIRST_DEPTH = 2
@@ -70,8 +71,8 @@ def _signatures(length: int):
                     for k in range(SIGNATURE):
                         lowest[full, k] = np.minimum.reduceat((values ^ seeds[k]) * factors[k], at)
                 lowest = mix(lowest)
-                nibbles = (lowest & np.uint64(15)).reshape(len(sets), 4, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4))
-                sketch = np.bitwise_or.reduce(nibbles, axis=2).view(np.int64)
+                planes = (lowest[:, None, :] >> np.arange(4, dtype=np.uint64)[:, None] & np.uint64(1)).astype(np.uint8)
+                sketch = np.packbits(planes, axis=2).view(np.int64)  # bit k of four numbers: the low bits of value k
                 cells = np.repeat(np.arange(len(sets)) * PARITY_BITS, sizes)
                 if len(full):
                     cells += (values & np.uint64(PARITY_BITS - 1)).view(np.int64)
@@ -89,21 +90,16 @@ def _signatures(length: int):
     return signatures
 
 
-def _with_agreement(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """``pairs(id, other)`` with the estimated similarity of the two sets.
+def _agreement(sketch: Column, other: Column) -> Column:
+    """The estimated similarity of two sets.
 
     It is the share of signature values that agree in their low four bits,
     corrected for agreement by chance.
     """
-    sketches = members.select("id", "sketch")
-    differing = F.lit(0)
-    for k in range(4):
-        x = F.col("sketch")[k].bitwiseXOR(F.col("other_sketch")[k])
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseAND(F.lit(0x1111111111111111))
-        differing = differing + F.bit_count(x)
-    both = pairs.join(sketches, "id").join(sketches.select(F.col("id").alias("other"), F.col("sketch").alias("other_sketch")), "other")
-    return both.select("id", "other", (1 - differing * (16 / 15 / SIGNATURE)).alias("agreement"))
+    differing = sketch[0].bitwiseXOR(other[0])
+    for k in range(1, 4):
+        differing = differing.bitwiseOR(sketch[k].bitwiseXOR(other[k]))
+    return 1 - F.bit_count(differing) * (16 / 15 / SIGNATURE)
 
 
 def _prefix(tree: int, depth: int) -> Column:
@@ -112,10 +108,16 @@ def _prefix(tree: int, depth: int) -> Column:
     return F.xxhash64(F.lit(tree), *[F.col("signature")[k] for k in order])
 
 
-def _regions(members: DataFrame) -> DataFrame:
-    """A row for each candidate and tree, with the region of the tree's first depth."""
+def _shared_regions(members: DataFrame) -> DataFrame:
+    """A row for each candidate and tree whose region of the first depth it shares: ``id, tree, region, rank, sketch``.
+
+    The rank of a candidate is high if many others share its regions.
+    """
     keys = F.array(*[_prefix(tree, FIRST_DEPTH) for tree in range(TREES)])
-    return members.select("*", F.posexplode(keys).alias("tree", "region"))
+    rows = members.select("id", F.posexplode(keys).alias("tree", "region"))
+    sizes = rows.groupBy("region").agg(F.count("*").alias("size")).where("size > 1")
+    rank = F.sum("size").over(Window.partitionBy("id"))  # at most a row for each tree
+    return rows.join(sizes, "region").join(members.select("id", "sketch"), "id").select("id", "tree", "region", rank.alias("rank"), "sketch")
 
 
 def _texts_of(ids: DataFrame, documents: DataFrame) -> DataFrame:
@@ -129,13 +131,13 @@ def _texts_of(ids: DataFrame, documents: DataFrame) -> DataFrame:
     return near.select("id", "text").join(ids, "id")
 
 
-def _confirm(pairs: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
+def _confirm(pairs: DataFrame, documents: DataFrame, length: int, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough.
 
     The texts of many ``b`` stream past the set of their ``a``. An ``a`` with
     many partners is repeated over several tasks.
     """
-    pairs = keep(pairs, "pairs")
+    pairs = scratch.keep(pairs)
     shares = pairs.groupBy("a").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("shares"))
     dealt = pairs.join(shares, "a").withColumn("share", F.pmod(F.xxhash64("b"), "shares"))
     wanted = dealt.select("a", "share", F.lit(1).alias("role"), F.col("b").alias("id")).union(
@@ -174,38 +176,33 @@ def _confirm(pairs: DataFrame, documents: DataFrame, length: int, percent: int)
     return rows.mapInArrow(confirm, f"a {kind}, b {kind}")
 
 
-def _central_pairs(members: DataFrame) -> DataFrame:
-    """Each candidate with the member of its regions that it resembles most, among their most central ones.
-
-    A member is central when many others share its regions.
-    """
-    rows = _regions(members).select("id", "region")
-    sizes = rows.groupBy("region").agg(F.count("*").alias("size")).where("size > 1")
-    rows = keep(rows.join(sizes, "region"), "regions")
-    rank = rows.groupBy("id").agg(F.sum("size").alias("rank"))
-    centres = rows.join(rank, "id").groupBy("region").agg(F.max_by("id", F.struct("rank", "id")).alias("centre"))
-    pairs = rows.join(centres, "region").where("id != centre").select("id", F.col("centre").alias("other")).distinct()
-    best = F.max_by("other", F.struct("agreement", "other"))
-    return _with_agreement(pairs, members).groupBy("id").agg(best.alias("a")).select("a", F.col("id").alias("b"))
+def _central_pairs(regions: DataFrame) -> DataFrame:
+    """Each candidate with the member of its regions that it resembles most, among their most central ones."""
+    centre = F.max_by(F.struct("id", "sketch"), F.struct("rank", "id")).alias("centre")
+    pairs = regions.join(regions.groupBy("region").agg(centre), "region").where("id != centre.id")
+    agreement = _agreement(F.col("sketch"), F.col("centre.sketch"))
+    best = F.max_by("centre.id", F.struct(agreement.alias("agreement"), "centre.id"))
+    return pairs.groupBy("id").agg(best.alias("a")).select("a", F.col("id").alias("b"))
 
 
-def _rows_apart(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _rows_apart(regions: DataFrame, names: DataFrame, members: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """A row for each candidate and tree whose region holds other components, at the depth the region needs.
 
-    Also ``(region, id)`` of the regions that are crowded at the first depth.
+    Also ``(region, id)`` of the regions that are crowded at the first depth. What
+    is crowded even at the last depth is left to the exact join of these.
     """
-    # Nearly all regions hold a single candidate, so signatures join only the rows that are left.
-    own = members.select("id", "n_shingles", "signature", "parity")
-    ready, rows = None, _regions(members).select("id", "component", "tree", "region")
+    # Nearly all regions hold a single component, so signatures join only the rows that are left.
+    own = members.select("id", "n_shingles", "signature", "parity", "sketch")
+    ready, rows = None, _with_components(regions.select("id", "tree", "region"), names)
     for depth in DEPTHS:
         if depth > FIRST_DEPTH:
             rows = rows.withColumn("region", F.array(*[_prefix(tree, depth) for tree in range(TREES)])[F.col("tree")])
         parts = rows.groupBy("region", "component").agg(F.count("*").alias("n"))
         sizes = parts.groupBy("region").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("joined"))
-        crowded = (F.col("n") * F.col("n") - F.col("joined") > CROWDED * F.col("n")) & F.lit(depth < DEPTHS[-1])
+        crowded = F.col("n") * F.col("n") - F.col("joined") > CROWDED * F.col("n")
         rows = rows.join(sizes.where("n * n > joined").select("region", crowded.alias("crowded")), "region")
-        rows = keep(rows if depth > FIRST_DEPTH else rows.join(own, "id"), "region-rows")
-        found = rows.where("not crowded").select("region", "component", "id", "n_shingles", "parity")
+        rows = scratch.keep(rows if depth > FIRST_DEPTH else rows.join(own, "id"))
+        found = rows.where("not crowded").select("region", "component", "id", "n_shingles", "parity", "sketch")
         ready = found if ready is None else ready.union(found)
         rows = rows.where("crowded").drop("crowded")
         if depth == FIRST_DEPTH:
@@ -225,30 +222,26 @@ def _may_link(total: Column, differing: Column, percent: int) -> Column:
     return (100 + percent) * (total - differing) >= 2 * percent * total
 
 
-def _pairs_apart(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+def _pairs_apart(rows: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents in one region but not yet in one component that may be similar enough.
 
-    Also ``(region, id)`` of the crowded regions, in which some pairs can be missing.
-
     Where thousands of texts derive from one, many are close to each other but
     not close enough. The parities rule most of these pairs out: two sets differ
     in at least as many shingles as their parities differ in bits.
     """
     words = [F.col("parity")[k].alias(f"parity_{k}") for k in range(PARITY_BITS // 64)]
-    rows, dense = _rows_apart(members)
-    rows = rows.select("region", "component", "id", "n_shingles", *words)
+    rows = rows.select("region", "component", "id", "n_shingles", "sketch", *words)
     other = rows.select("region", *[F.col(c).alias(f"other_{c}") for c in rows.columns if c != "region"])
     total = F.col("n_shingles") + F.col("other_n_shingles")
-    pairs = (
+    return (
         rows.join(other, "region")
         .where(F.col("component") < F.col("other_component"))
         .where(_may_link(total, _differing("parity_", "other_parity_"), percent))
-        .select("id", F.col("other_id").alias("other"))
+        # Five standard errors below the threshold, so that no link is lost.
+        .where(_agreement(F.col("sketch"), F.col("other_sketch")) >= percent / 100 - 0.3)
+        .select(F.col("id").alias("a"), F.col("other_id").alias("b"))
         .distinct()
     )
-    # Five standard errors below the threshold, so that no link is lost.
-    near = _with_agreement(pairs, members).where(F.col("agreement") >= percent / 100 - 0.3)
-    return near.select(F.col("id").alias("a"), F.col("other").alias("b")), dense
 
 
 def _common_shingles(texts: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -300,7 +293,7 @@ def _rarest_shingles(texts: DataFrame, common: tuple[np.ndarray, np.ndarray], le
     return texts.select("id", "text").mapInArrow(rarest, f"id {texts.schema['id'].dataType.simpleString()}, n long, place long, shingle long")
 
 
-def _pairs_in_crowds(dense: DataFrame, members: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
+def _pairs_in_crowds(dense: DataFrame, members: DataFrame, documents: DataFrame, length: int, percent: int, scratch: Scratch) -> DataFrame:
     """All pairs of members of crowded regions that may be similar enough and are not yet in one component.
 
     Most members of a crowd can be in one component. Of the rows with a shingle,
@@ -309,17 +302,17 @@ def _pairs_in_crowds(dense: DataFrame, members: DataFrame, documents: DataFrame,
     """
     names = members.select("id", "component").distinct()
     split = dense.join(names, "id").groupBy("region").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    ids = keep(dense.join(split.where("least < most"), "region").select("id").distinct(), "crowd")
-    texts = keep(_texts_of(ids, documents), "crowd-texts")
+    ids = scratch.keep(dense.join(split.where("least < most"), "region").select("id").distinct())
+    texts = scratch.keep(_texts_of(ids, documents))
     sampled = ids.orderBy(F.xxhash64("id"), "id").limit(RARITY_SAMPLE)
     common = _common_shingles(texts.join(F.broadcast(sampled), "id"), length)
-    rows = keep(_rarest_shingles(texts, common, length, percent).join(names, "id"), "rarest")
+    rows = scratch.keep(_rarest_shingles(texts, common, length, percent).join(names, "id"))
     parts = rows.groupBy("shingle", "component").agg(F.count("*").alias("n"))
     sizes = parts.groupBy("shingle").agg(
         F.max_by("component", F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("outside")
     )
     shares = sizes.where("outside > 0").select("shingle", "main", F.ceil(F.col("outside") / ROWS_PER_SHARE).alias("shares"))
-    rows = keep(rows.join(shares, "shingle"), "shared")
+    rows = scratch.keep(rows.join(shares, "shingle"))
     dealt = rows.where("component != main").withColumn("share", F.pmod(F.xxhash64("id"), "shares"))
     every = rows.select(
         "shingle", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"),
@@ -341,9 +334,19 @@ def _pairs_in_crowds(dense: DataFrame, members: DataFrame, documents: DataFrame,
     return pairs.join(of_a, "a").join(of_b, "b").where(near).select("a", "b").distinct()
 
 
-def _with_components(classes: DataFrame, names: DataFrame) -> DataFrame:
-    """Each candidate with its component so far, which is its own id if it has no link."""
-    return classes.join(names, "id", "left").withColumn("component", F.coalesce("component", "id"))
+def _with_components(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Each row with the component of its id so far, which is the id itself if it has no link."""
+    return rows.join(names, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
+def _joined(names: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """``names`` after more links: only the components that these touch are searched again."""
+    ends = {end: names.select(F.col("id").alias(end), F.col("component").alias(f"{end}_name")) for end in ("a", "b")}
+    between = links.join(ends["a"], "a", "left").join(ends["b"], "b", "left")
+    joined = connected_components(between.select(F.coalesce("a_name", "a").alias("a"), F.coalesce("b_name", "b").alias("b")), scratch)
+    moved = joined.select(F.col("id").alias("component"), F.col("component").alias("joined"))
+    new = joined.join(names.select("id"), "id", "left_anti")
+    return scratch.keep(names.join(moved, "component", "left").select("id", F.coalesce("joined", "component").alias("component")).union(new))
 
 
 def near_duplicates(
@@ -362,37 +365,41 @@ def near_duplicates(
     """
     source = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    signed = keep(
-        source.mapInArrow(
-            _signatures(shingle_words),
-            f"id {kind}, n_shingles long, set_a long, set_b long, signature array<int>, sketch array<long>, parity array<long>",
-        ),
-        "signatures",
-    )
-    same_set = ["n_shingles", "set_a", "set_b"]
-    classes = (
-        signed.where("n_shingles > 0 and id is not null")
-        .groupBy(*same_set)
-        .agg(F.min_by(F.struct("signature", "sketch", "parity"), "id").alias("own"), F.min("id").alias("first_id"))
-    )
-    classes = keep(classes.select(F.col("first_id").alias("id"), *same_set, "own.*"), "classes")
-    texts = source.where("id is not null")
-    links = keep(_confirm(_central_pairs(classes), texts, shingle_words, percent), "links")
-    names = connected_components(links)
-    apart, dense = _pairs_apart(_with_components(classes, names), percent)
-    links = keep(links.union(_confirm(apart, texts, shingle_words, percent)), "links")
-    names = connected_components(links)
-    if not dense.isEmpty():
-        missing = _pairs_in_crowds(dense, _with_components(classes, names), texts, shingle_words, percent)
-        names = connected_components(links.union(_confirm(missing, texts, shingle_words, percent)))
-    named = classes.join(names, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component"))
-    component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id"))
-    return (
-        signed.select("id", *same_set)
-        .join(named, same_set, "left")
-        .select("id", "n_shingles", F.when(F.col("id").isNotNull(), component).alias("component_id"))
-        .select(F.col("id").alias(id_col), "n_shingles", "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
-    )
+    with Scratch(documents.sparkSession) as scratch:
+        signed = scratch.keep(
+            source.mapInArrow(
+                _signatures(shingle_words),
+                f"id {kind}, n_shingles long, set_a long, set_b long, signature array<int>, sketch array<long>, parity array<long>",
+            )
+        )
+        same_set = ["n_shingles", "set_a", "set_b"]
+        classes = (
+            signed.where("n_shingles > 0 and id is not null")
+            .groupBy(*same_set)
+            .agg(F.min_by(F.struct("signature", "sketch", "parity"), "id").alias("own"), F.min("id").alias("first_id"))
+        )
+        classes = scratch.keep(classes.select(F.col("first_id").alias("id"), *same_set, "own.*"))
+        texts = source.where("id is not null")
+        regions = scratch.keep(_shared_regions(classes))
+        links = _confirm(_central_pairs(regions), texts, shingle_words, percent, scratch)
+        names = scratch.keep(connected_components(links, scratch))
+        rows, dense = _rows_apart(regions, names, classes, scratch)
+        names = _joined(names, _confirm(_pairs_apart(rows, percent), texts, shingle_words, percent, scratch), scratch)
+        if not dense.isEmpty():
+            missing = _pairs_in_crowds(dense, _with_components(classes, names), texts, shingle_words, percent, scratch)
+            names = _joined(names, _confirm(missing, texts, shingle_words, percent, scratch), scratch)
+        named = _with_components(classes, names).select(*same_set, "component")
+        component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id"))
+        result = (
+            signed.select("id", *same_set)
+            .join(named, same_set, "left")
+            .select("id", "n_shingles", F.when(F.col("id").isNotNull(), component).alias("component_id"))
+            .select(
+                F.col("id").alias(id_col), "n_shingles", "component_id",
+                F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"),
+            )
+        )
+        return keep(result, "components")
 
 
 def without_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -1,10 +1,10 @@
-"""Token ids of many texts, with each distinct piece between spaces encoded once.
+"""Token ids of many texts, with each distinct piece encoded once.
 
-Neither vocabulary used here joins text across certain spaces, so a text can be
+Neither vocabulary used here joins text across certain places, so a text can be
 cut there. The pieces of a whole batch are hashed and sorted at once, and a
 process encodes only those it has not met before. That gives the same ids as
-encoding whole texts, at a fraction of the time. Strings of special tokens in a
-text are ordinary text.
+encoding whole texts, at a fraction of the time. A text that holds the string of
+a special token is encoded whole, and that string becomes the token.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from tokenizers import Tokenizer, pre_tokenizers
@@ -24,7 +25,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from mercato.llm.words import TextBytes, hash_runs
 
 CACHED_PIECES = 300_000
-"""Pieces a process remembers; beyond that it starts afresh, which bounds its memory."""
+"""Pieces a process remembers; beyond that it forgets the older half, which bounds its memory."""
 
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters whose class is the same in every Unicode version and library.
@@ -32,11 +33,17 @@ _LATIN = re.compile("[\t\n\r -~\u00a1-\u00ac\u00ae-\u012f\u0131-\u024f]*")
 _WORD_PARTS = regex.compile(r"'(?:[stmd]|re|ve|ll)|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
+_SPACE, _LETTER, _SIGN, _OTHER = 0, 5, 6, 20
+#: Letters and signs have these kinds only within ASCII; an apostrophe can belong to either side.
+_KINDS = np.array(
+    [_SPACE if c == " " else _LETTER if c.isascii() and c.isalpha() else _SIGN if c in r"""!"#$%&()*+,-./:;<=>?@[\]^_`{|}~""" else _OTHER
+     for c in map(chr, range(256))], np.uint8,
+)
+
+
 def load_tokenizer(path: str) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one thread for each Spark task
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(path)
 
 
 def _packed(ids: Sequence[int] | np.ndarray) -> bytes:
@@ -55,17 +62,28 @@ class PieceTokenizer:
 
     def __init__(self, path: str) -> None:
         self._whole = load_tokenizer(path)
+        self._special = "|".join(re.escape(token.content) for token in self._whole.get_added_tokens_decoder().values())
         self._known: dict[int, bytes] = {}
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
-        """Marks the spaces that start a piece."""
+        """Marks the bytes that start a piece."""
         raise NotImplementedError
 
+    def _names(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Hashes that are equal for pieces with the same ids."""
+        return hash_runs(data, starts)
+
     def _encode_new(self, pieces: list[str]) -> Iterable[bytes]:
         raise NotImplementedError
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers; a null text has none."""
+        ids = self._encode_pieces(texts)
+        for row in pc.indices_nonzero(pc.fill_null(pc.match_substring_regex(texts, self._special), False)).to_pylist():
+            ids[row] = _packed(self._whole.encode(texts[row].as_py(), add_special_tokens=False).ids)
+        return ids
+
+    def _encode_pieces(self, texts: pa.Array) -> list[bytes]:
         held = TextBytes.of(texts)
         data = held.data
         if not len(data):
@@ -73,9 +91,9 @@ class PieceTokenizer:
         cuts = self._cuts(data)
         cuts[held.bounds[:-1][np.diff(held.bounds) > 0]] = True
         starts = np.flatnonzero(cuts)
-        keys, first, inverse = np.unique(hash_runs(data, starts), return_index=True, return_inverse=True)
+        keys, first, inverse = np.unique(self._names(data, starts), return_index=True, return_inverse=True)
         if len(self._known) > CACHED_PIECES:
-            self._known.clear()
+            self._known = dict(list(self._known.items())[len(self._known) // 2 :])
         names = keys.tolist()
         new = [k for k, name in enumerate(names) if name not in self._known]
         ends, raw = np.append(starts[1:], len(data)), data.tobytes()
@@ -133,11 +151,10 @@ class ByteTokenizer(PieceTokenizer):
 
 
 class WordTokenizer(PieceTokenizer):
-    """Lower-cased BPE with word ends: no token reaches across any space."""
+    """Lower-cased BPE with word ends: no token reaches across a space, or from a letter to a sign."""
 
     def __init__(self, path: str) -> None:
         super().__init__(path)
-        self._parts: dict[str, bytes] = {}
         self._spelling = _byte_spelling()
         self._words = Tokenizer(self._whole.model)
         self._words.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
@@ -146,7 +163,14 @@ class WordTokenizer(PieceTokenizer):
         self._is_end[[rank for token, rank in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
-        return data == 32
+        kinds = _KINDS[data]
+        cuts = np.zeros(len(data), bool)
+        before, after = kinds[:-1], kinds[1:]
+        cuts[1:] = ((before == _SPACE) & (after != _SPACE)) | (before + after == _LETTER + _SIGN)
+        return cuts
+
+    def _names(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return hash_runs(data, starts, fold_case=True, skip=data == 32)
 
     def _encode_parts(self, parts: list[str]) -> Iterable[bytes]:
         """Parts are single words of the model, so each ends with the only token that closes a word."""
@@ -157,16 +181,17 @@ class WordTokenizer(PieceTokenizer):
         return (packed[a:b] for a, b in zip([0, *ends], ends, strict=False))
 
     def _encode_new(self, pieces: list[str]) -> Iterable[bytes]:
-        cut = [_WORD_PARTS.findall(p.lower()) if _LATIN.fullmatch(p) else None for p in pieces]
-        if len(self._parts) > CACHED_PIECES:
-            self._parts.clear()
-        new = list(set().union(*filter(None, cut)).difference(self._parts))
-        self._parts.update(zip(new, self._encode_parts(new), strict=True))
-        for piece, parts in zip(pieces, cut, strict=True):
-            if parts is None:
+        """Most pieces are one word; the parts of the others are found first."""
+        words = [p.strip(" ").lower() for p in pieces]
+        cut = [None if w.isascii() and w.isalpha() else _WORD_PARTS.findall(w) if _LATIN.fullmatch(w) else [] for w in words]
+        strange = [_LATIN.fullmatch(p) is None for p in pieces]
+        parts = list({w for w, c in zip(words, cut, strict=True) if c is None}.union(*filter(None, cut)))
+        known = dict(zip(parts, self._encode_parts(parts), strict=True))
+        for piece, word, own, whole in zip(pieces, words, cut, strange, strict=True):
+            if whole:
                 yield _packed(self._whole.encode(piece, add_special_tokens=False).ids)
             else:
-                yield b"".join([self._parts[part] for part in parts])
+                yield known[word] if own is None else b"".join([known[part] for part in own])
 
 
 @cache

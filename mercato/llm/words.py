@@ -94,10 +94,15 @@ def counts_between(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate(([0], np.cumsum(marks)))[bounds])
 
 
-def hash_runs(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Hash of the bytes from each start to the next; a byte's place in its run counts."""
-    values = _BYTE_VALUES[data]
+def hash_runs(data: np.ndarray, starts: np.ndarray, fold_case: bool = False, skip: np.ndarray | None = None) -> np.ndarray:
+    """Hash of the bytes from each start to the next; a byte's place in its run counts.
+
+    ``fold_case`` treats A-Z as a-z; bytes marked in ``skip`` count for nothing.
+    """
+    values = (_BYTE_VALUES_FOLDED if fold_case else _BYTE_VALUES)[data]
     values *= _power_table(_BASE, len(data))
+    if skip is not None:
+        values *= ~skip
     return mix(np.add.reduceat(values, starts) * _power_table(_BASE_INVERSE, len(data))[starts])
 
 

@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from mercato.llm import chat, fingerprints, near_duplicates, packing, quality, segmentation, sharding, token_files, toxicity, url_rules
 from mercato.llm.tokens import byte_tokenizer, word_tokenizer
@@ -119,10 +120,11 @@ def test_fingerprints_follow_edits(documents):
 
 @pytest.mark.parametrize("load, name", [(byte_tokenizer, "byte_bpe_50k.json"), (word_tokenizer, "word_bpe_49k.json")])
 def test_token_ids_equal_whole_text_encoding(load, name):
-    tokenizer = load(os.path.join(TOKENIZERS, name))
+    tokenizer, plain = load(os.path.join(TOKENIZERS, name)), Tokenizer.from_file(os.path.join(TOKENIZERS, name))
     random.seed(5)
     texts = ODD_TEXTS + ["".join(random.choices(" \n\t'sSeEéİßA1²,.! ẞ日́\x1c<|>", k=random.randint(1, 40))) for _ in range(2000)]
-    expected = tokenizer._whole.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    texts += ["a<|endoftext|>b", "<|startoftext|> It's.", "".join(random.choices(["don't", "(it'S)", "x.y", "'re", "''s", "A-b", " ", "é.è", "1a"], k=900))]
+    expected = plain.encode_batch([t or "" for t in texts], add_special_tokens=False)
     assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode(pa.array(texts, pa.string()))] == [e.ids for e in expected]
 
 
