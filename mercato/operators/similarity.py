@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.operators.components import spanning_links
+from mercato.operators.components import joined_parts
 
 DEFAULT_BLOCK_BYTES = 64 << 20
 TILE = 2048
@@ -133,7 +133,7 @@ def _scorer(dim: int, threshold: float, mode: str, diagonal: frozenset[int]):
         a, b = np.nonzero(scores > threshold if mode == "self" else scores >= threshold)
         if mode == "links":
             both, place = np.unique(np.concatenate((tile.ids, ids)), return_inverse=True)
-            keep = spanning_links(place[: len(tile.ids)][a], place[len(tile.ids) :][b], len(both))
+            _, keep = joined_parts(place[: len(tile.ids)][a], place[len(tile.ids) :][b], len(both))
             a, b = a[keep], b[keep]
         x, y, found = tile.ids[a], ids[b], scores[a, b]
         if mode == "self":

@@ -11,7 +11,7 @@ import pytest
 from test_plans import _node_names, _physical
 
 from mercato.operators import customers
-from mercato.operators.components import connected_components, spanning_links
+from mercato.operators.components import connected_components, joined_parts
 from mercato.operators.duplicates import duplicate_groups
 from mercato.operators.similarity import similarity_pairs
 from mercato.scratch import Scratch
@@ -44,14 +44,16 @@ def test_components_of_chains_stars_and_random_links(spark):
     assert found == expected and not path_exists(spark, scratch.folder)
 
 
-def test_spanning_links_join_what_all_links_join():
+def test_few_links_join_what_all_links_join():
     draw = np.random.Generator(np.random.PCG64(3))
     for count, links in ((1, 0), (50, 30), (50, 60), (200, 5000), (300, 299)):
         a, b = (np.arange(299), np.arange(1, 300)) if links == 299 else draw.integers(0, count, (2, links))
-        kept = spanning_links(a, b, count)
+        part, kept = joined_parts(a, b, count)
         assert len(kept) < count or not links
         pairs = list(zip(a.tolist(), b.tolist(), strict=True))
-        assert _lowest(range(count), [pairs[k] for k in kept]) == _lowest(range(count), pairs)
+        names = _lowest(range(count), pairs)
+        assert _lowest(range(count), [pairs[k] for k in kept]) == names
+        assert len(set(zip(part.tolist(), names.values(), strict=True))) == len(set(names.values())) == len(set(part.tolist()))
 
 
 def test_duplicate_groups_follow_chains_and_list_few_links(spark):
