@@ -99,7 +99,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     tables in ``scratch``, so it is to be used or stored before those are removed.
     """
     ends = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    links = scratch.keep(ends.repartition("a").mapInArrow(_fold, ends.schema).distinct())
+    links = scratch.keep(ends.repartition("a", "b").mapInArrow(_fold, ends.schema).distinct())
     rounds: list[DataFrame] = []
     while not links.isEmpty():
         turn = len(rounds)

@@ -92,6 +92,18 @@ def marketing_list(rules: DataFrame, swc: DataFrame) -> DataFrame:
     )
 
 
+def contactable_now(profiles: DataFrame) -> DataFrame:
+    """``(customer_id, phone_1, phone_2)`` of customers whose newest record allows contact.
+
+    An older record does not help. Where different records share the newest
+    time, all must allow it, and the phones are those of one of them.
+    """
+    may = (F.col("phone_1").isNotNull() | F.col("phone_2").isNotNull()) & F.col("opt_out").isNull()
+    moments = profiles.groupBy("customer_id", "updated_at").agg(F.every(may).alias("may"), F.max(F.struct("phone_1", "phone_2")).alias("phones"))
+    newest = moments.groupBy("customer_id").agg(F.max_by(F.struct("may", "phones"), "updated_at").alias("now"))
+    return newest.where("now.may").select("customer_id", "now.phones.*")
+
+
 def customer_orders(profiles: DataFrame, sales: DataFrame) -> DataFrame:
     """Each profile row with each distinct order of that customer."""
     orders = sales.where(F.col("customer_id").isNotNull()).select("customer_id", "order_id").distinct()

@@ -127,6 +127,19 @@ def train_repeat_buyer(
     return model, out
 
 
+def score_customers(model: PipelineModel, customers: DataFrame) -> DataFrame:
+    """``customers`` with ``score``, the probability that each buys more than once.
+
+    The model sees a place only, so each distinct city and state is scored once.
+    A null or unknown one counts as in training.
+    """
+    filled = {f"_{c}": F.coalesce(c, F.lit("")) for c in FEATURE_COLUMNS}
+    keyed = customers.withColumns(filled)
+    places = keyed.select(*filled).distinct().toDF(*FEATURE_COLUMNS)
+    scored = model.transform(places).select(*[F.col(c).alias(f"_{c}") for c in FEATURE_COLUMNS], vector_to_array("probability")[1].alias("score"))
+    return keyed.join(scored, list(filled)).drop(*filled)
+
+
 def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> float | None:
     """Area under the ROC curve; tied scores count half. None with a single class."""
     counts = scored.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n")).first()

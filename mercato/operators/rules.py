@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.operators.basket import item_names
+from mercato.operators.basket import item_names, order_items, pair_rules
 from mercato.operators.customers import one_item_rules
 
 RULE_COLUMNS = ["antecedent", "consequent", "confidence", "snapshot_date"]
@@ -64,27 +64,52 @@ def rule_line_counts(rules: DataFrame, sales: DataFrame) -> DataFrame:
 def rule_customer_trace(rules: DataFrame, sales: DataFrame) -> DataFrame:
     """For each distinct rule, the orders holding all its items and each order's customer.
 
-    Rule items are exploded and equi-joined to distinct (order, item) rows;
-    an order qualifies when it matches as many distinct items as the rule has.
+    A rule first meets the orders of its rarest item, and only these are looked
+    up for the others. A popular item is thus never joined to every rule that
+    names it.
     """
-    distinct_rules = rules.select(
-        F.array_sort("antecedent").alias("antecedent"), F.array_sort("consequent").alias("consequent")
-    ).distinct()
-    rule_items = distinct_rules.select(
-        "antecedent",
-        "consequent",
-        F.explode(F.array_distinct(F.concat("antecedent", "consequent"))).alias("item_id"),
-        F.size(F.array_distinct(F.concat("antecedent", "consequent"))).alias("_k"),
-    )
+    items = F.array_distinct(F.concat("antecedent", "consequent"))
+    keys = ["antecedent", "consequent"]
+    distinct_rules = rules.select(F.array_sort("antecedent").alias("antecedent"), F.array_sort("consequent").alias("consequent")).distinct()
     order_items = sales.where(F.col("item_id").isNotNull()).select("order_id", "item_id").distinct()
+    popularity = order_items.groupBy("item_id").agg(F.count("*").alias("orders"))
+    named = distinct_rules.select(*keys, items.alias("items"), F.explode(items).alias("item_id")).join(popularity, "item_id")
+    rarest = named.groupBy(*keys, "items").agg(F.min_by("item_id", F.struct("orders", "item_id")).alias("item_id"), F.count("*").alias("sold"))
+    candidates = rarest.where(F.col("sold") == F.size("items")).join(order_items, "item_id")
     matched = (
-        rule_items.join(order_items, "item_id")
-        .groupBy("antecedent", "consequent", "order_id", "_k")
-        .agg(F.count(F.lit(1)).alias("_hits"))
-        .where(F.col("_hits") == F.col("_k"))
+        candidates.select(*keys, "order_id", "sold", F.explode("items").alias("item_id"))
+        .join(order_items, ["order_id", "item_id"])
+        .groupBy(*keys, "order_id", "sold")
+        .agg(F.count("*").alias("hits"))
+        .where("hits = sold")
     )
     buyers = sales.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"))
-    return matched.join(buyers, "order_id").select("antecedent", "consequent", "order_id", "customer_id")
+    return matched.join(buyers, "order_id").select(*keys, "order_id", "customer_id")
+
+
+def backtest_rules(past: DataFrame, later: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+    """One-item rules mined from ``past`` sales, with how often they came true in ``later`` ones.
+
+    Later baskets are only counted for pairs that are rules. Each pair starts
+    from its item in fewer later baskets, so a popular item is looked up in the
+    baskets of the other one, not the other way round.
+    """
+    rules = pair_rules(past, min_support, min_confidence).select("item_id", "companion_id", F.col("confidence").alias("past_confidence"))
+    baskets = order_items(later)
+    bought = baskets.groupBy("item_id").agg(F.count("*").alias("later_item_orders"))
+    ends = F.least("item_id", "companion_id").alias("x"), F.greatest("item_id", "companion_id").alias("y")
+    pairs = rules.select(*ends).distinct()
+    pairs = pairs.join(bought.toDF("x", "n_x"), "x").join(bought.toDF("y", "n_y"), "y")
+    swap = F.col("n_y") < F.col("n_x")
+    pairs = pairs.select("x", "y", F.when(swap, F.col("y")).otherwise(F.col("x")).alias("rare"), F.when(swap, F.col("x")).otherwise(F.col("y")).alias("common"))
+    both = baskets.join(pairs, F.col("item_id") == F.col("rare")).select("order_id", "x", "y", F.col("common").alias("item_id"))
+    joint = both.join(baskets, ["order_id", "item_id"]).groupBy("x", "y").agg(F.count("*").alias("n"))
+    found = rules.select("*", *ends).join(joint, ["x", "y"], "left").join(bought, "item_id", "left")
+    pair_orders, item_orders = F.coalesce("n", F.lit(0)).cast("long"), F.coalesce("later_item_orders", F.lit(0)).cast("long")
+    return found.select(
+        "item_id", "companion_id", "past_confidence", item_orders.alias("later_item_orders"), pair_orders.alias("later_pair_orders"),
+        F.try_divide(pair_orders, item_orders).alias("later_confidence"),
+    )
 
 
 def _normalized(rules: DataFrame) -> DataFrame:

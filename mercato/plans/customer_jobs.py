@@ -7,8 +7,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import customers, filters
+from mercato.operators import basket, customers, filters
 from mercato.plans import sql_parts
+from mercato.scratch import Scratch
 from mercato.session import output_path, table_name
 from mercato.sinks import writers
 from mercato.sources.tables import read_table
@@ -63,6 +64,16 @@ def marketing_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return writers.write_csv_copy(contacts, output_path(spark, data_dir, "marketing_list"))
 
 
+def campaign_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom to contact tonight about which product, by rules mined now and current contact details; also written as CSV."""
+    with Scratch(spark) as scratch:
+        purchases = scratch.keep(filter_sales(spark, data_dir).select("order_id", "customer_id", "item_id").distinct())
+        reachable = customers.contactable_now(read_table(spark, data_dir, "customer_profiles"))
+        offers = customers.marketing_list(basket.association_rules(purchases), purchases.join(reachable, "customer_id", "left_semi"))
+        contacts = offers.join(reachable, "customer_id").select("customer_id", "phone_1", "phone_2", "item_id", "because_of", "confidence")
+        return writers.write_csv_copy(contacts, output_path(spark, data_dir, "campaign_contacts"))
+
+
 def customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile rows joined to their customers' orders."""
     return customers.customer_orders(read_table(spark, data_dir, "customer_profiles"), read_table(spark, data_dir, "invoice_lines"))
@@ -138,3 +149,17 @@ SELECT customer_id, COUNT(DISTINCT order_id) AS orders,
   (CASE WHEN COUNT(DISTINCT order_id) > 1 THEN 1 ELSE 0 END)::INTEGER AS label
 FROM invoice_lines WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
+
+CAMPAIGN_CONTACTS_SQL = f"""
+WITH {sql_parts.one_item_rules(sql_parts.ANALYSED_SALES, None)},
+newest AS (SELECT * FROM customer_profiles QUALIFY RANK() OVER (PARTITION BY customer_id ORDER BY updated_at DESC) = 1),
+reach AS (SELECT customer_id, ARG_MAX(phone_1, (phone_1 IS NOT NULL, phone_1, phone_2)) AS phone_1,
+                 ARG_MAX(phone_2, (phone_1 IS NOT NULL, phone_1, phone_2)) AS phone_2
+          FROM newest GROUP BY customer_id HAVING BOOL_AND((phone_1 IS NOT NULL OR phone_2 IS NOT NULL) AND opt_out IS NULL)),
+bought AS (SELECT DISTINCT customer_id, item_id FROM s WHERE item_id IS NOT NULL)
+SELECT b.customer_id, c.phone_1, c.phone_2, r.y AS item_id, r.x AS because_of, r.p::DOUBLE / r.cx AS confidence
+FROM bought b JOIN reach c ON c.customer_id = b.customer_id JOIN rules r ON r.x = b.item_id
+WHERE NOT EXISTS (SELECT 1 FROM bought q WHERE q.customer_id = b.customer_id AND q.item_id = r.y)
+QUALIFY ROW_NUMBER() OVER (PARTITION BY b.customer_id, r.y ORDER BY r.p::DOUBLE / r.cx DESC, r.x) = 1
+"""
+"""Equal to ``campaign_contacts``, with the rules counted by a join of baskets."""

@@ -13,6 +13,7 @@ from mercato.functions.prices import diff_mean
 from mercato.functions.vectors import similarity_band
 from mercato.operators import comparison as cmp
 from mercato.operators.duplicates import duplicate_groups
+from mercato.operators.medians import group_medians
 from mercato.operators.similarity import one_to_one, similarity_pairs
 from mercato.plans import sql_parts
 from mercato.plans.offer_jobs import LEFT_BASE, RIGHT_BASE
@@ -97,6 +98,24 @@ def pair_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department, matched products that the own shop sells cheaper or dearer, and the median gap."""
+    pairs = pair_price_gap(spark, data_dir).where("left_price > 0 and right_price > 0")
+    departments = read_table(spark, data_dir, "feed_items").select(F.col("feed_id").alias("right_id"), "category")
+    with Scratch(spark) as scratch:
+        gap = (F.col("right_price") - F.col("left_price")) / F.col("left_price") * 100
+        gaps = scratch.keep(pairs.join(departments, "right_id").select("category", "left_price", "right_price", gap.alias("gap")))
+        counts = gaps.groupBy("category").agg(
+            F.count("*").alias("pairs"),
+            F.count_if(F.col("right_price") < F.col("left_price")).alias("own_cheaper"),
+            F.count_if(F.col("right_price") > F.col("left_price")).alias("own_dearer"),
+        )
+        medians = group_medians(gaps, "category", "gap").select(F.col("category").alias("_c"), F.col("median").alias("median_gap_pct"))
+        position = counts.join(medians, F.col("category").eqNullSafe(F.col("_c"))).drop("_c")
+        path = writers.write_parquet(position, output_path(spark, data_dir, "price_position"))
+    return spark.read.parquet(path)
+
+
 def score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Threshold matches labelled under the three report band schemes."""
     left, right = shops(spark, data_dir)
@@ -372,3 +391,12 @@ named AS (SELECT offer_id, MIN(other) AS group_id FROM reach GROUP BY offer_id)
 SELECT offer_id, group_id, COUNT(*) OVER (PARTITION BY group_id) AS group_size FROM named
 """
 """Equal to ``group_duplicate_offers``, by following links from every offer."""
+
+PRICE_POSITION_SQL = f"""
+WITH p AS ({PAIR_PRICE_GAP_SQL})
+SELECT f.category, COUNT(*) AS pairs, COUNT(*) FILTER (WHERE right_price < left_price) AS own_cheaper,
+  COUNT(*) FILTER (WHERE right_price > left_price) AS own_dearer,
+  MEDIAN((right_price - left_price) / left_price * 100) AS median_gap_pct
+FROM p JOIN feed_items f ON f.feed_id = p.right_id WHERE left_price > 0 AND right_price > 0 GROUP BY f.category
+"""
+"""Equal to ``price_position``, by the median of SQL."""

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators import catalog, propensity, recommend
+from mercato.operators.customers import current_customers, repeat_buyer_label
 from mercato.plans import sql_parts
-from mercato.session import output_path
+from mercato.session import output_path, path_exists
 from mercato.sinks import writers
 from mercato.sources.tables import read_table
 
@@ -64,8 +66,6 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded test flag per labelled customer, keeping each label's share."""
-    from mercato.operators.customers import repeat_buyer_label
-
     labels = repeat_buyer_label(read_table(spark, data_dir, "invoice_lines")).select("customer_id", "label")
     return propensity.stratified_split(labels).select("customer_id", "label", "is_test")
 
@@ -92,6 +92,20 @@ def train_repeat_buyer(spark: SparkSession, data_dir: str, num_trees: int = 100)
     return stored
 
 
+def score_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's score for every known customer, by the newest profile; written.
+
+    Trains and saves the model only if none is saved yet.
+    """
+    model_path = output_path(spark, data_dir, "repeat_buyer_model")
+    if not path_exists(spark, model_path):
+        train_repeat_buyer(spark, data_dir)
+    profiles = read_table(spark, data_dir, "customer_profiles").select("customer_id", "city", "state", "updated_at")
+    scored = propensity.score_customers(PipelineModel.load(model_path), current_customers(profiles).drop("updated_at"))
+    path = writers.write_parquet(scored, output_path(spark, data_dir, "customer_scores"))
+    return spark.read.parquet(path)
+
+
 # DuckDB SQL stating the results above, over the tables as views.
 
 _FEATURES = f"""

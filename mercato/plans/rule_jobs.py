@@ -58,6 +58,17 @@ def rule_customer_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.rule_customer_trace(_latest(spark, data_dir), _sales(spark, data_dir))
 
 
+def backtest_rules(
+    spark: SparkSession, data_dir: str, as_of: dt.date = filters.DEFAULT_AS_OF, days: int = filters.DEFAULT_DAYS
+) -> DataFrame:
+    """Rules mined on sales up to ``days`` before ``as_of``, with how often they came true since then."""
+    sales, cutoff = _sales(spark, data_dir), F.lit(filters.recent_start(as_of, days))
+    return rules.backtest_rules(
+        sales.where(F.col("invoice_date") < cutoff), sales.where(F.col("invoice_date") >= cutoff),
+        basket.DEFAULT_MIN_SUPPORT, basket.DEFAULT_MIN_CONFIDENCE,
+    )
+
+
 def rule_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules added, removed or kept between the two newest snapshots."""
     return rules.rule_snapshot_changes(read_table(spark, data_dir, "rule_snapshots"))
@@ -170,3 +181,14 @@ TOP_RECOMMENDATIONS_SQL = _top_sql()
 SELLABLE_CROSS_SELL_SQL = _top_sql(
     f"AND b IN (SELECT item_id FROM {sql_parts.NAMING_PRODUCTS} WHERE stock > 4 AND merch_group IS NOT NULL)"
 )
+
+BACKTEST_RULES_SQL = f"""
+WITH {sql_parts.one_item_rules(f"(SELECT * FROM {sql_parts.ANALYSED_SALES} WHERE invoice_date < DATE '2025-04-01')", None)},
+lb AS (SELECT DISTINCT order_id, item_id FROM {sql_parts.ANALYSED_SALES} WHERE invoice_date >= DATE '2025-04-01' AND item_id IS NOT NULL),
+li AS (SELECT item_id, COUNT(*) AS c FROM lb GROUP BY item_id),
+lp AS (SELECT a.item_id AS x, b.item_id AS y, COUNT(*) AS p FROM lb a JOIN lb b ON a.order_id = b.order_id GROUP BY 1, 2)
+SELECT r.x AS item_id, r.y AS companion_id, r.p::DOUBLE / r.cx AS past_confidence, COALESCE(li.c, 0) AS later_item_orders,
+  COALESCE(lp.p, 0) AS later_pair_orders, CASE WHEN li.c > 0 THEN COALESCE(lp.p, 0)::DOUBLE / li.c END AS later_confidence
+FROM rules r LEFT JOIN li ON li.item_id = r.x LEFT JOIN lp ON lp.x = r.x AND lp.y = r.y
+"""
+"""Equal to ``backtest_rules``: rules of the older sales counted in the later ones."""
