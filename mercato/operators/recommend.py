@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from mercato.operators import basket
 from mercato.operators.rules import rank_candidates
+from mercato.scratch import Scratch
 
 
 def min_max_scale(df: DataFrame, col: str, out: str) -> DataFrame:
@@ -139,14 +140,15 @@ def _tied_candidates(asking: DataFrame, groups: DataFrame, k: int) -> DataFrame:
     return found
 
 
-def recommend_similar(clean: DataFrame, k: int = 5, threshold: float = 0.7) -> DataFrame:
+def recommend_similar(clean: DataFrame, scratch: Scratch, k: int = 5, threshold: float = 0.7) -> DataFrame:
     """Up to k most similar other products per product (score desc, lower id on ties).
 
     Exact without forming all pairs of a category: products with equal price
     share a score towards anyone, so each (category, price) group offers only
     its k + 1 lowest ids, and the k nearest price groups on each side of a
     product hold its top k, unless the scores of farther ones tie with them
-    after rounding. Those groups are searched as far as the ties reach.
+    after rounding. Those groups are searched as far as the ties reach. The
+    result reads tables in ``scratch``, so it is to be stored before they go.
     """
     _check_threshold(threshold)
     level = F.coalesce(F.concat(F.lit("="), "level"), F.lit(""))  # products without a category are one of their own
@@ -158,17 +160,19 @@ def recommend_similar(clean: DataFrame, k: int = 5, threshold: float = 0.7) -> D
         .groupBy("level", "p")
         .agg(F.collect_list("item_id").alias("ids"))
     )
-    groups = _price_group_numbers(heads)
+    groups = scratch.keep(_price_group_numbers(scratch.keep(heads)))
     near = groups.select("level", "p", "g", F.explode(F.sequence(F.col("g") - k - 1, F.col("g") + k + 1)).alias("ng"))
     cand = near.join(groups.select("level", F.col("g").alias("ng"), F.col("p").alias("p2"), "ids"), ["level", "ng"])
     scored = cand.withColumn("score", _score(F.col("p"), F.col("p2")))
     outermost = F.when(F.abs(F.col("ng") - F.col("g")) == k + 1, F.col("score"))
     gathered = scored.groupBy("level", "p").agg(F.max(outermost).alias("edge"), F.collect_list(F.struct("ids", "score")).alias("near"))
-    best = _best_of_group(gathered.select("level", "p", "edge", F.inline("near")), k)
+    best = scratch.keep(_best_of_group(gathered.select("level", "p", "edge", F.inline("near")), k))
     farther = F.coalesce(F.col("edge") + ROUNDING >= F.col("least"), F.lit(False))
-    tied = _best_of_group(_tied_candidates(best.where(farther), groups, k), k)
+    asking = best.where(farther)
+    if not asking.isEmpty():
+        best = best.where(~farther).union(_best_of_group(_tied_candidates(asking, groups, k), k))
     pairs = (
-        f.join(best.where(~farther).union(tied), ["level", "p"])
+        f.join(best, ["level", "p"])
         .select("item_id", F.inline("best"))
         .where((F.col("item_id") != F.col("candidate_id")) & (F.col("score") >= threshold))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mercato.operators import catalog, propensity, recommend
 from mercato.operators.customers import current_customers, repeat_buyer_label
 from mercato.plans import sql_parts
+from mercato.scratch import Scratch
 from mercato.session import output_path, path_exists
 from mercato.sinks import writers
 from mercato.sources.tables import read_table
@@ -28,7 +29,10 @@ def product_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five most similar other products per product."""
-    return recommend.recommend_similar(_clean(spark, data_dir))
+    with Scratch(spark) as scratch:
+        similar = recommend.recommend_similar(_clean(spark, data_dir), scratch)
+        path = writers.write_parquet(similar, output_path(spark, data_dir, "similar_products"))
+    return spark.read.parquet(path)
 
 
 def recommend_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +48,15 @@ def recommend_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similar, cross-sell and promotion suggestions for every analysed product; written."""
-    clean = _clean(spark, data_dir)
-    products = clean.where((F.col("store_id") == STORE) & (F.col("category") == CATEGORY))
-    similar = recommend.recommend_similar(clean)
-    cross = recommend.recommend_cross_sell(read_table(spark, data_dir, "invoice_lines"), min_score=0.5)
-    merged = catalog.merge_promotions(clean, read_table(spark, data_dir, "promo_prices"))
-    promos = recommend.recommend_promotions(merged)
-    table = recommend.recommend_all(products, similar, cross, promos)
-    path = writers.write_parquet(table, output_path(spark, data_dir, "recommendations"))
+    with Scratch(spark) as scratch:
+        clean = scratch.keep(_clean(spark, data_dir))
+        products = clean.where((F.col("store_id") == STORE) & (F.col("category") == CATEGORY))
+        similar = recommend.recommend_similar(clean, scratch)
+        cross = recommend.recommend_cross_sell(read_table(spark, data_dir, "invoice_lines"), min_score=0.5)
+        merged = catalog.merge_promotions(clean, read_table(spark, data_dir, "promo_prices"))
+        promos = recommend.recommend_promotions(merged)
+        table = recommend.recommend_all(products, similar, cross, promos)
+        path = writers.write_parquet(table, output_path(spark, data_dir, "recommendations"))
     return spark.read.parquet(path)
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.operators import propensity, recommend
+from mercato.scratch import Scratch
 
 
 def test_stratified_split_takes_exact_shares(spark):
@@ -61,7 +62,7 @@ def _assert_similar_equals_brute_force(clean):
     for r in recommend.product_similarity(clean).collect():
         brute.setdefault(r.item_id, []).append((-r.score, r.candidate_id))
     want = {(i, rank + 1, c) for i, lst in brute.items() for rank, (_, c) in enumerate(sorted(lst)[:5])}
-    assert {(r.item_id, r.rank, r.candidate_id) for r in recommend.recommend_similar(clean).collect()} == want
+    assert {(r.item_id, r.rank, r.candidate_id) for r in recommend.recommend_similar(clean, Scratch(clean.sparkSession)).collect()} == want
 
 
 @pytest.mark.parametrize("highest", [9_999_999.0, 1e12])
@@ -85,7 +86,7 @@ def test_recommend_similar_equals_brute_force(spark):
     for r in pairs.collect():
         brute.setdefault(r.item_id, []).append((-r.score, r.candidate_id))
     want = {(i, rank + 1, c) for i, lst in brute.items() for rank, (_, c) in enumerate(sorted(lst)[:5])}
-    got = {(r.item_id, r.rank, r.candidate_id) for r in recommend.recommend_similar(clean).collect()}
+    got = {(r.item_id, r.rank, r.candidate_id) for r in recommend.recommend_similar(clean, Scratch(clean.sparkSession)).collect()}
     assert got == want
 
 
