@@ -39,15 +39,14 @@ def collapse_conversations(conversations: DataFrame) -> DataFrame:
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for name, salt in (("hash_a", 1), ("hash_b", 2)):
         turns = turns.withColumn(name, F.bit_xor(F.xxhash64(F.lit(salt), "place", "role", "text")).over(so_far))
-    rendered = F.concat(F.lit(TURN_START), _plain(F.col("role")), F.lit("\n"), _plain(F.col("text")), F.lit(TURN_END + "\n"))
-    parts = F.sort_array(F.collect_list(F.struct("place", rendered.alias("text"), "hash_a", "hash_b")))
-    whole = keep(turns.groupBy("conv_id", "lone").agg(parts.alias("parts")).select(
-        "conv_id", "lone", F.size("parts").alias("n_turns"), F.array_join("parts.text", "").alias("text"),
-        F.transform("parts", lambda p: F.struct(p["hash_a"].alias("hash_a"), p["hash_b"].alias("hash_b"))).alias("hashes"),
-    ), "conversations")
-    ends = whole.select("conv_id", "lone", F.inline(F.slice("hashes", -1, 1)))
-    inner = whole.select(F.inline(F.slice("hashes", F.lit(1), F.col("n_turns") - 1))).distinct()
-    first = F.min(F.struct("conv_id", "lone"))
-    longest = ends.groupBy("hash_a", "hash_b").agg(first.alias("first"), F.count("*").alias("n_copies")).join(inner, ["hash_a", "hash_b"], "left_anti")
+    turns = turns.withColumn("last", F.lead("place").over(order).isNull())
+    turns = keep(turns.select("conv_id", "lone", "place", "role", "text", "hash_a", "hash_b", "last"), "turns")
+    inner = turns.where("not last").select("hash_a", "hash_b").distinct()
+    ends = turns.where("last").groupBy("hash_a", "hash_b").agg(F.min(F.struct("conv_id", "lone")).alias("first"), F.count("*").alias("n_copies"))
+    longest = ends.join(inner, ["hash_a", "hash_b"], "left_anti")
     chosen = longest.select(F.col("first.conv_id").alias("id"), F.col("first.lone").alias("alone"), "n_copies")
-    return whole.join(chosen, F.col("conv_id").eqNullSafe(F.col("id")) & F.col("lone").eqNullSafe(F.col("alone"))).select("conv_id", "n_turns", "n_copies", "text")
+    stay = turns.join(chosen, F.col("conv_id").eqNullSafe(F.col("id")) & F.col("lone").eqNullSafe(F.col("alone")))
+    rendered = F.concat(F.lit(TURN_START), _plain(F.col("role")), F.lit("\n"), _plain(F.col("text")), F.lit(TURN_END + "\n"))
+    parts = F.sort_array(F.collect_list(F.struct("place", rendered.alias("text"))))
+    whole = stay.groupBy("conv_id", "lone", "n_copies").agg(parts.alias("parts"))
+    return whole.select("conv_id", F.size("parts").alias("n_turns"), "n_copies", F.array_join("parts.text", "").alias("text"))

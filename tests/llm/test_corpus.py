@@ -212,6 +212,19 @@ def test_snapshots_of_conversations_collapse(spark):
     assert found.where("conv_id = 3").first().text.count(chat.TURN_END) == 3
 
 
+def test_longest_conversations_equal_brute_force(spark):
+    # Made-up chats over few turns, so that many are the start of others or equal to them.
+    draw = random.Random(7)
+    chats = {k: tuple((draw.choice(["user", "assistant"]), draw.choice("ab")) for _ in range(draw.randint(1, 5))) for k in range(150)}
+    rows = [(k, turn, *said) for k, own in chats.items() for turn, said in enumerate(own)]
+    found = chat.collapse_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").repartition(5)).collect()
+    stay = {own for own in chats.values() if not any(len(o) > len(own) and o[: len(own)] == own for o in chats.values())}
+    first = {own: min(k for k, o in chats.items() if o == own) for own in stay}
+    text = {own: "".join(f"{chat.TURN_START}{role}\n{said}{chat.TURN_END}\n" for role, said in own) for own in stay}
+    expected = {(first[own], len(own), list(chats.values()).count(own), text[own]) for own in stay}
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
 def test_segmentations_are_lossless_and_reproducible(documents):
     model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     rows = segmentation.restore_texts(segmentation.sample_segmentations(documents, model), model)
