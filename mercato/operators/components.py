@@ -3,8 +3,10 @@
 Every task first folds up the links that it sees. A round then names each id
 after one of its neighbours, or after itself, and replaces the links by those
 between names. Rows shrink quickly: rounds go by the lowest id, which folds up
-stars at once, and by a random order, which halves even long chains. No group is
-ever collected; a hub is one partial aggregate per task and a skewed join.
+stars at once, and by a random order, which halves even long chains. The rounds
+end when the links that are left fit the block that a task folds up at a time;
+one task then finishes them. More links than that never meet in a task, and a hub
+is one partial aggregate per task and a skewed join.
 """
 
 from __future__ import annotations
@@ -92,16 +94,17 @@ def _preference(column: str, turn: int) -> Column:
     return F.struct((F.lit(0) if turn % 2 == 0 else F.xxhash64(F.lit(turn), column)).alias("rank"), F.col(column).alias("id"))
 
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(links: DataFrame, scratch: Scratch, last_links: int = FOLDED_LINKS) -> DataFrame:
     """``(id, component)`` for every id in ``links(a, b)``; the lowest id reachable names the component.
 
-    Links from an id to itself or to null count for nothing. The result reads
-    tables in ``scratch``, so it is to be used or stored before those are removed.
+    Links from an id to itself or to null count for nothing. Rounds go on until
+    at most ``last_links`` are left. The result reads tables in ``scratch``, so it
+    is to be used or stored before those are removed.
     """
     ends = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     links = scratch.keep(ends.repartition("a").mapInArrow(_fold, ends.schema).distinct())
     rounds: list[DataFrame] = []
-    while not links.isEmpty():
+    while links.count() > last_links:
         turn = len(rounds)
         both = links.union(links.select("b", "a"))
         best = both.groupBy("a").agg(F.min(_preference("b", turn)).alias("other"))
@@ -110,9 +113,10 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         moved = links.join(first, "a").join(second, "b").where("name_a != name_b")
         links = scratch.keep(moved.select(F.least("name_a", "name_b").alias("a"), F.greatest("name_a", "name_b").alias("b")).distinct())
         rounds.append(names)
+    parts = scratch.keep(links.coalesce(1).mapInArrow(_fold, links.schema))
+    named = parts.select(F.col("b").alias("id"), F.col("a").alias("name")).union(parts.select("a", "a").distinct())
     if not rounds:
-        return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    named = rounds.pop()
+        return named.withColumnRenamed("name", "component")
     while rounds:
         later = named.toDF("name", "later")
         named = rounds.pop().join(later, "name", "left").select("id", F.coalesce("later", "name").alias("name"))

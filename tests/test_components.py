@@ -39,9 +39,11 @@ def test_components_of_chains_stars_and_random_links(spark):
     expected = _lowest({x for a, b in links if a != b for x in (a, b)}, [(a, b) for a, b in links if a != b])
     rows = spark.createDataFrame([*links, (1, None), (None, None)], "a long, b long")
     with Scratch(spark) as scratch:
-        found = {r.id: r.component for r in connected_components(rows, scratch).collect()}
+        for last_links in (0, 300, 1 << 20):  # all in rounds, the last links in one task, all in one task
+            found = connected_components(rows, scratch, last_links).collect()
+            assert len(found) == len(expected) and {r.id: r.component for r in found} == expected
         assert connected_components(rows.limit(0), scratch).count() == 0
-    assert found == expected and not path_exists(spark, scratch.folder)
+    assert not path_exists(spark, scratch.folder)
 
 
 def test_few_links_join_what_all_links_join():
