@@ -27,6 +27,8 @@ from mercato.llm.words import text_slices
 
 NO_ID = np.iinfo(np.int64).min
 """Stands for a missing document id in the files."""
+ENCODED_BYTES = 2_000_000
+"""Text encoded at a time; larger slices repeat fewer pieces."""
 
 
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
@@ -81,7 +83,7 @@ def write_token_files(
         names = {name: (f"{root}/.{part}.{name}-{attempt}", f"{root}/{part}.{name}") for name in ("tokens", "offsets", "documents")}
         with system.open_output_stream(names["tokens"][0]) as file:
             for batch in batches:
-                for start, stop in text_slices(batch["text"]):
+                for start, stop in text_slices(batch["text"], ENCODED_BYTES):
                     rows = batch.slice(start, stop - start)
                     for text in tokenizer.encode(rows["text"]):
                         file.write(np.frombuffer(text, "<u4").astype(dtype).tobytes() + end)

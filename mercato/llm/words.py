@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 """Text handled at a time; temporary arrays take about 40 bytes for each byte."""
 
 _BASE = 0x9E3779B97F4A7C15 | 1
