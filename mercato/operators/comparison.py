@@ -141,8 +141,3 @@ def price_report(rows: DataFrame, scheme: str = "broad", gap_min_score: float |
         "pair_id", "marketplace", "offer_id", "title", "price", "url", "is_exclusive", "score",
         similarity_band("score", scheme).alias("band"), gap.alias("gap_pct"),
     )
-
-
-def sort_report(report: DataFrame) -> DataFrame:
-    """Matched pairs first, best score first, pairs adjacent with the left row first."""
-    return report.orderBy("is_exclusive", F.desc("score"), "pair_id", "marketplace", "offer_id")

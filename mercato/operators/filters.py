@@ -28,9 +28,10 @@ def filter_sales(
     category: str = DEFAULT_CATEGORY,
     min_quantity: float = DEFAULT_MIN_QUANTITY,
 ) -> DataFrame:
-    """Sales lines of one store and category (exact text) with quantity strictly above the minimum."""
+    """Sales lines of one store and category (exact text) with quantity strictly above the minimum; NaN is no quantity."""
     return sales.where(
-        (F.col("store_id") == store) & (F.col("category") == category) & (F.col("quantity") > min_quantity)
+        (F.col("store_id") == store) & (F.col("category") == category)
+        & (F.col("quantity") > min_quantity) & ~F.isnan("quantity")
     )
 
 

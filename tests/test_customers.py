@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from conftest import sample
 
-from mercato.operators import customers
+from mercato.operators import customers, filters
 
 
 def test_current_customers_keep_one_newest_row_each(spark):
@@ -29,3 +29,10 @@ def test_current_customers_break_ties_the_same_way(spark):
     )
     picks = {tuple(r) for _ in range(3) for r in customers.current_customers(df.repartition(3)).collect()}
     assert len({p[0] for p in picks}) == 2 and len(picks) == 2
+
+
+def test_sales_without_a_real_quantity_are_left_out(spark):
+    quantities = [None, float("nan"), 3.0, 3.5, float("inf")]
+    rows = spark.createDataFrame([(102, "VAREJO", q) for q in quantities], "store_id int, category string, quantity double")
+    found = filters.filter_sales(rows, store=102, category="VAREJO", min_quantity=3).collect()
+    assert sorted(r.quantity for r in found) == [3.5, float("inf")]
