@@ -7,12 +7,15 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import sample
 from pyspark.sql import functions as F
 
 from mercato.operators import comparison as cmp
-from mercato.operators.lsh import approx_similarity_pairs
+from mercato.operators.cosines import PAIRS_AT_ONCE, block, similar_rows
+from mercato.operators.lsh import _placed_self, approx_similarity_pairs
 from mercato.operators.similarity import grid_rows, group_count, one_to_one, similarity_pairs
 from mercato.plans import matching_jobs
 
@@ -224,3 +227,19 @@ def test_copies_follow_the_grid_side(spark):
     # Groups are as large as a task can hold: 64 MiB here.
     assert group_count(10_000_000, 32, 64 << 20, 8) == 39
     assert group_count(1_000_000, 32, 64 << 20, 8) == 4
+
+
+def _block(vectors):
+    rows = pa.FixedSizeListArray.from_arrays(pa.array(vectors.ravel()), vectors.shape[1]).cast(pa.list_(pa.float32()))
+    return block(pa.array(np.arange(len(vectors))), rows, vectors.shape[1])
+
+
+def test_single_precision_dismisses_no_similar_pair():
+    vectors = np.random.default_rng(5).standard_normal((700, 8)).astype(np.float32)
+    wide = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    scores = wide @ wide.T
+    cut = float(scores[3, 500]) - 1e-12  # a threshold that one pair passes by less than single precision can tell
+    rows = _block(vectors)
+    assert rows.units.dtype == np.float32
+    got = {(int(i), int(j)) for a, b in similar_rows(rows, rows, cut) for i, j in zip(a, b)}
+    assert got == set(zip(*map(np.ndarray.tolist, np.nonzero(scores >= cut)))) and (3, 500) in got
