@@ -243,3 +243,9 @@ def test_single_precision_dismisses_no_similar_pair():
     assert rows.units.dtype == np.float32
     got = {(int(i), int(j)) for a, b in similar_rows(rows, rows, cut) for i, j in zip(a, b)}
     assert got == set(zip(*map(np.ndarray.tolist, np.nonzero(scores >= cut)))) and (3, 500) in got
+
+
+def test_crowded_blocks_leave_in_portions():
+    rows = _block(np.ones((3000, 4), np.float32))
+    sizes = [len(a) for a, _ in similar_rows(rows, rows, 0.9)]
+    assert sum(sizes) == 3000**2 and max(sizes) < 2 * PAIRS_AT_ONCE
