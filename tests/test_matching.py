@@ -249,3 +249,12 @@ def test_crowded_blocks_leave_in_portions():
     rows = _block(np.ones((3000, 4), np.float32))
     sizes = [len(a) for a, _ in similar_rows(rows, rows, 0.9)]
     assert sum(sizes) == 3000**2 and max(sizes) < 2 * PAIRS_AT_ONCE
+
+
+def test_blocks_keep_no_arrow_memory():
+    before = pa.total_allocated_bytes()
+    vectors = pa.array([[1.0, 2.0]] * 10000, pa.list_(pa.float32()))
+    ids = pa.array(range(10000))
+    rows = block(ids, vectors, 2)
+    del vectors, ids
+    assert len(rows) == 10000 and pa.total_allocated_bytes() - before < 1000
