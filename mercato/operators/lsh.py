@@ -10,9 +10,10 @@ bands is derived from the threshold and the wanted recall there; more similar
 pairs are found more often.
 
 Cost at scale: each side is exploded ``bands`` times and both sides are
-shuffled together once on their bucket; there is no all-pairs step. Sorted
-within partitions, the rows of a bucket arrive together and are scored with
-one matrix product in a pandas function, with no per-bucket collect or join.
+shuffled together once on their bucket, with vectors as stored and a few bits
+for each band; there is no all-pairs step. Sorted within partitions, the rows
+of a bucket arrive together and are scored by matrix products in an Arrow
+function, with no per-bucket collect or join.
 A bucket crowded with near-identical vectors is split into chunks of bounded
 size from a per-bucket row count (a table of at most bands * 2^bits rows),
 and every chunk of one side meets every chunk of the other, so no task holds
@@ -31,11 +32,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from mercato.operators.cosines import Block, block, cosines, similar_rows
+from mercato.operators.similarity import PAIR_SCHEMA, unit_rows
 
 
 def bands_for_recall(threshold: float, bits_per_band: int, recall_at_threshold: float) -> int:
@@ -47,24 +53,28 @@ def bands_for_recall(threshold: float, bits_per_band: int, recall_at_threshold:
     return max(1, math.ceil(math.log(1.0 - recall_at_threshold) / math.log(1.0 - hit)))
 
 
+def _code_type(bits: int) -> np.dtype:
+    """The smallest unsigned integer that holds the code of one band."""
+    return np.dtype(f">u{next(size for size in (1, 2, 4, 8) if bits <= 8 * size)}")
+
+
 def _signer(planes: np.ndarray, bits: int, bands: int):
-    """Per-batch function for mapInPandas: (id, v) to (id, u, sig).
+    """Per-batch function for mapInArrow: (id, u) to (id, u, sig).
 
-    u is the unit vector and sig the band codes; rows whose vector is zero or
+    sig holds the band codes one after another; rows whose vector is zero or
     not finite are dropped.
     """
-    weights = (np.int64(1) << np.arange(bits, dtype=np.int64)).astype(np.int64)
+    weights = np.uint64(1) << np.arange(bits, dtype=np.uint64)
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
                 continue
-            mat = np.vstack(pdf["v"].to_numpy()).astype(np.float64)
-            length = np.linalg.norm(mat, axis=1)
-            keep = np.isfinite(length) & (length > 0)
-            units = mat[keep] / length[keep, None]
-            codes = ((units @ planes) >= 0.0).reshape(len(units), bands, bits).astype(np.int64) @ weights
-            yield pd.DataFrame({"id": pdf["id"].to_numpy()[keep], "u": list(units), "sig": list(codes)})
+            rows = block(batch["id"], batch["u"], len(planes))
+            signs = (rows.vectors / rows.lengths[:, None]) @ planes >= 0.0
+            codes = (signs.reshape(len(rows), bands, bits) @ weights).astype(_code_type(bits))
+            signed = batch.append_column("sig", pa.array([code.tobytes() for code in codes], pa.binary()))
+            yield signed.filter(pa.array(rows.units.any(axis=1)))
 
     return sign
 
@@ -79,14 +89,13 @@ def _dimension(left: DataFrame, right: DataFrame, vec_col: str) -> int:
     return int(row["hi"] or 0)
 
 
-def _banded(df: DataFrame, id_col: str, vec_col: str, signer, bands: int) -> DataFrame:
+def _banded(df: DataFrame, id_col: str, vec_col: str, signer, bands: int, code_bytes: int) -> DataFrame:
     """(id, u, sig, band, code): one row per row and band."""
-    rows = df.where(F.col(vec_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("id"), F.col(vec_col).cast("array<double>").alias("v")
-    )
-    signed = rows.mapInPandas(signer, "id long, u array<double>, sig array<long>")
+    rows = unit_rows(df, id_col, vec_col)
+    signed = rows.mapInArrow(signer, T.StructType([*rows.schema.fields, T.StructField("sig", T.BinaryType())]))
     band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band")
-    return signed.select("id", "u", "sig", band).withColumn("code", F.element_at("sig", F.col("band") + 1))
+    code = F.substring("sig", F.col("band") * code_bytes + 1, F.lit(code_bytes))
+    return signed.select("id", "u", "sig", band).withColumn("code", code)
 
 
 def _bucket_chunks(a: DataFrame, b: DataFrame, max_rows: int) -> DataFrame:
@@ -134,96 +143,82 @@ def _self_chunks(a: DataFrame, max_rows: int) -> DataFrame:
     )
 
 
-def _placed_self(side: DataFrame, chunks: DataFrame, tag: int) -> DataFrame:
+def _placed_self(side: DataFrame, chunks: DataFrame) -> DataFrame:
     """Rows of one table keyed so that every chunk pair (i, j) with i <= j meets once.
 
-    As the left side (tag 0) a row of chunk c goes to keys (c, j) for j >= c;
-    as the right side (tag 1) to keys (i, c) for i <= c.
+    A row of chunk c goes to the keys (c, j) for j >= c as a left row and to (i, c)
+    for i < c as a right one, so it has one copy for each chunk of its bucket.
     """
-    placed = side.join(F.broadcast(chunks), ["band", "code"]).withColumn(
-        "_own", F.pmod(F.xxhash64("id"), F.col("n")).cast("int")
-    )
-    if tag == 0:
-        chunk_a, chunk_b = F.col("_own"), F.explode(F.sequence(F.col("_own"), F.col("n") - 1))
-    else:
-        chunk_a, chunk_b = F.explode(F.sequence(F.lit(0), F.col("_own"))), F.col("_own")
+    placed = side.join(F.broadcast(chunks), ["band", "code"]).withColumn("_own", F.pmod(F.xxhash64("id"), F.col("n")).cast("int"))
+    placed = placed.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
     return placed.select(
-        "band", "code", chunk_a.alias("chunk_a"), chunk_b.alias("chunk_b"), F.lit(tag).alias("side"), "id", "u", "sig"
+        "band", "code", F.least("_own", "_other").alias("chunk_a"), F.greatest("_own", "_other").alias("chunk_b"),
+        (F.col("_other") < F.col("_own")).cast("int").alias("side"), "id", "u", "sig",
     )
 
 
-PAIR_SCHEMA = "left_id long, right_id long, score double"
+PAIRS_PER_BATCH = 1 << 16
 
 
-def _scorer(threshold: float, bands: int, self_join: bool = False):
-    """Per-partition function for mapInPandas over rows sorted by key, side and id.
+def _scorer(dim: int, threshold: float, code_type: np.dtype, self_join: bool = False):
+    """Function for mapInArrow over rows sorted by key, side and id.
 
-    Rows of one key are consecutive, left rows first; a key that spans two
-    Arrow batches is carried into the next one. Each key's two blocks are
-    scored with one matrix product. A pair is kept only in the first band
-    whose codes it shares, so a pair that collides in several bands is
-    emitted once. Within one table (``self_join``) the cosine must exceed the
-    threshold, a chunk met with itself keeps only pairs with left id < right
-    id, and every pair is written with its lower id first.
+    The left rows of a key are held, at most a chunk, and the right ones stream
+    past them. A pair is kept only in the first band whose codes it shares, so a
+    pair that collides in several bands is emitted once. Within one table
+    (``self_join``) the cosine must exceed the threshold, the rows of a chunk met
+    with itself come once and are compared with those before them, and every pair
+    is written with its lower id first.
     """
 
-    def score_batch(pdf: pd.DataFrame, upto: int, out: list) -> None:
-        keys = pdf[KEY].to_numpy()[:upto]
-        side = pdf["side"].to_numpy()[:upto]
-        ids = pdf["id"].to_numpy()[:upto]
-        units = np.vstack(pdf["u"].to_numpy()[:upto]).astype(np.float64)
-        sigs = np.vstack(pdf["sig"].to_numpy()[:upto]).astype(np.int64)
-        cuts = np.nonzero(np.any(keys[1:] != keys[:-1], axis=1))[0] + 1
-        for lo, hi in zip(np.concatenate([[0], cuts]), np.concatenate([cuts, [upto]])):
-            mid = lo + int(np.count_nonzero(side[lo:hi] == 0))
-            if mid == lo or mid == hi:
-                continue
-            s = units[lo:mid] @ units[mid:hi].T
-            a, b = np.nonzero(s > threshold if self_join else s >= threshold)
-            if len(a) == 0:
-                continue
-            keep = np.argmax(sigs[lo:mid][a] == sigs[mid:hi][b], axis=1) == keys[lo, 0]
-            x, y, sc = ids[lo:mid][a[keep]], ids[mid:hi][b[keep]], s[a[keep], b[keep]]
+    def compared(left: Block, left_codes: np.ndarray, right: Block, codes: np.ndarray, band: int) -> Iterator[list[np.ndarray]]:
+        for a, b in similar_rows(left, right, threshold, strict=self_join):
+            if left is right:
+                once = left.ids[a] < left.ids[b]
+                a, b = a[once], b[once]
+            first = np.argmax(left_codes[a] == codes[b], axis=1) == band
+            a, b = a[first], b[first]
+            x, y = left.ids[a], right.ids[b]
             if self_join:
-                if keys[lo, 2] == keys[lo, 3]:
-                    once = x < y
-                    x, y, sc = x[once], y[once], sc[once]
                 x, y = np.minimum(x, y), np.maximum(x, y)
-            out.append((x, y, sc))
-
-    def emit(out: list) -> Iterator[pd.DataFrame]:
-        if out:
-            yield pd.DataFrame(
-                {
-                    "left_id": np.concatenate([o[0] for o in out]).astype(np.int64),
-                    "right_id": np.concatenate([o[1] for o in out]).astype(np.int64),
-                    "score": np.concatenate([o[2] for o in out]),
-                }
-            )
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
-        for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if pdf.empty:
+            yield [x, y, cosines(left, right, a, b)]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, held, found, waiting = None, [], [], 0
+
+        def pairs() -> pa.RecordBatch:
+            columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
+            found.clear()
+            return pa.RecordBatch.from_arrays(columns, names=["left_id", "right_id", "score"])
+
+        for batch in batches:
+            if not len(batch):
                 continue
-            keys = pdf[KEY].to_numpy()
-            last = keys[-1]
-            tail = len(pdf)
-            while tail > 0 and np.array_equal(keys[tail - 1], last):
-                tail -= 1
-            out: list = []
-            if tail > 0:
-                score_batch(pdf, tail, out)
-            carry = pdf.iloc[tail:].reset_index(drop=True)
-            yield from emit(out)
-        if carry is not None and len(carry):
-            out = []
-            score_batch(carry, len(carry), out)
-            yield from emit(out)
-
-    return run
+            rows = block(batch["id"], batch["u"], dim)
+            codes = np.frombuffer(b"".join(batch["sig"].to_pylist()), code_type).reshape(len(rows), -1)
+            bands, chunk_a, chunk_b, sides = (batch[c].to_numpy() for c in ("band", "chunk_a", "chunk_b", "side"))
+            own_code = codes[np.arange(len(rows)), bands]
+            turns = np.any([np.diff(c) != 0 for c in (bands, own_code.astype(np.uint64), chunk_a, chunk_b, sides)], axis=0)
+            for start, stop in pairwise([0, *(np.flatnonzero(turns) + 1).tolist(), len(rows)]):
+                now = (bands[start], own_code[start], chunk_a[start], chunk_b[start])
+                if now != key:
+                    key, held = now, []
+                part = rows.part(slice(start, stop)), codes[start:stop]
+                alone = self_join and chunk_a[start] == chunk_b[start]
+                if sides[start] == 0:
+                    held.append(part)
+                for other in held if alone or sides[start] == 1 else ():
+                    for pair in compared(*other, *part, bands[start]):
+                        found.append(pair)
+                        waiting += len(pair[0])
+                        if waiting >= PAIRS_PER_BATCH:
+                            yield pairs()
+                            waiting = 0
+            if found:
+                yield pairs()
+                waiting = 0
+
+    return score
 
 
 def approx_similarity_pairs(
@@ -236,7 +231,7 @@ def approx_similarity_pairs(
     recall_at_threshold: float = 0.95,
     seed: int = 7,
     vec_col: str = "embedding",
-    block_bytes: int = 1 << 20,
+    block_bytes: int = 16 << 20,
 ) -> DataFrame:
     """(left_id, right_id, score) pairs with exact cosine >= threshold, found by banding.
 
@@ -258,15 +253,14 @@ def approx_similarity_pairs(
         return left.sparkSession.createDataFrame([], PAIR_SCHEMA)
     bands = bands_for_recall(threshold, bits_per_band, recall_at_threshold)
     planes = np.random.default_rng(seed).standard_normal((dim, bits_per_band * bands))
-    signer = _signer(planes, bits_per_band, bands)
-    a = _banded(left, left_id, vec_col, signer, bands)
+    signer, code_type = _signer(planes, bits_per_band, bands), _code_type(bits_per_band)
+    a = _banded(left, left_id, vec_col, signer, bands, code_type.itemsize)
     max_rows = max(1, block_bytes // (dim * 8))
     if self_join:
-        chunks = _self_chunks(a, max_rows)
-        rows = _placed_self(a, chunks, 0).unionByName(_placed_self(a, chunks, 1))
+        rows = _placed_self(a, _self_chunks(a, max_rows))
     else:
-        b = _banded(right, right_id or left_id, vec_col, signer, bands)
+        b = _banded(right, right_id or left_id, vec_col, signer, bands, code_type.itemsize)
         chunks = _bucket_chunks(a, b, max_rows)
         rows = _placed(a, chunks, "a", "b", 0).unionByName(_placed(b, chunks, "b", "a", 1))
     grouped = rows.repartition(*KEY).sortWithinPartitions(*KEY, "side", "id")
-    return grouped.mapInPandas(_scorer(threshold, bands, self_join), PAIR_SCHEMA)
+    return grouped.mapInArrow(_scorer(dim, threshold, code_type, self_join), PAIR_SCHEMA)

@@ -258,3 +258,10 @@ def test_blocks_keep_no_arrow_memory():
     rows = block(ids, vectors, 2)
     del vectors, ids
     assert len(rows) == 10000 and pa.total_allocated_bytes() - before < 1000
+
+
+def test_a_bucket_that_fits_a_task_is_sent_once(spark):
+    rows = spark.range(50).selectExpr("id", "array(1.0) AS u", "binary('a') AS sig", "0 AS band", "binary('a') AS code")
+    for n in (1, 3):
+        placed = _placed_self(rows, spark.createDataFrame([(0, b"a", n)], "band int, code binary, n int"))
+        assert placed.count() == 50 * n
