@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from conftest import sample
 from oracle_check import compare, duckdb_views
@@ -93,11 +94,23 @@ def test_embed_text_job_covers_both_shops(spark):
 
 
 def test_near_duplicates_inside_one_catalog_are_ordered_unique_pairs(spark):
+    """Every card comes once, with as many similar cards as a comparison of all pairs finds."""
     folder = sample("sf0.01")
-    first = page_jobs.compare_within_catalog(spark, folder, run_id="r1")
-    rows = first.collect()
-    keys = [(r.left_id, r.right_id) for r in rows]
-    assert len(keys) == len(set(keys))
-    assert all(r.left_id < r.right_id and 0.7 < r.score <= 1.0 + 1e-9 for r in rows)
-    again = sorted(page_jobs.compare_within_catalog(spark, folder, run_id="r1").collect())
-    assert again == sorted(rows)
+    rows = page_jobs.compare_within_catalog(spark, folder, run_id="r1").collect()
+    names = spark.createDataFrame([(r.card_id, r.title) for r in rows], "card_id long, title string")
+    cards = {r.card_id: np.array(r.embedding, float) for r in embedding.embed_text(names, "title").collect()}
+    assert len(cards) == len(rows) == page_jobs.extract_search_cards(spark, folder).count()
+    ids, units = np.array(list(cards)), np.array([v / (np.linalg.norm(v) or 1) for v in cards.values()])
+    scores = units @ units.T
+    np.fill_diagonal(scores, 0)
+    sure, edge = scores > 0.7 + 1e-9, abs(scores - 0.7) <= 1e-9
+    place = {int(k): i for i, k in enumerate(ids)}
+    for r in rows:
+        i = place[r.card_id]
+        assert sure[i].sum() <= r.similar_cards <= (sure | edge)[i].sum()
+        assert r.product_id <= r.card_id and (r.product_id == r.card_id or scores[i, place[r.product_id]] > 0.7)
+        if r.closest_id is not None:
+            assert 0.7 < r.score <= 1.0 + 1e-9 and abs(scores[i, place[r.closest_id]] - r.score) < 1e-9
+    assert any(r.closest_id for r in rows) and any(r.product_id != r.card_id for r in rows)
+    again = sorted(page_jobs.compare_within_catalog(spark, folder, run_id="r1").collect(), key=lambda r: r.card_id)
+    assert again == sorted(rows, key=lambda r: r.card_id)
