@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mercato.operators import comparison as cmp
 from mercato.operators.cosines import PAIRS_AT_ONCE, block, similar_rows
 from mercato.operators.lsh import _placed_self, approx_similarity_pairs
-from mercato.operators.similarity import grid_rows, group_count, one_to_one, similarity_pairs
+from mercato.operators.similarity import grid_rows, grid_shape, group_count, one_to_one, similarity_pairs
 from mercato.plans import matching_jobs
 
 LEFT = [(1, "l1", [4.0, -3.0], "100,00"), (2, "l2", [1.0, 0.0], "110,00"), (3, "l3", [0.0, 1.0], "50,00"),
@@ -229,6 +229,16 @@ def test_copies_follow_the_grid_side(spark):
     assert group_count(1_000_000, 32, 64 << 20, 8) == 4
 
 
+def test_work_of_a_cell_grows_no_faster_than_the_rows():
+    def pairs(n_left, n_right):
+        left, right = grid_shape(n_left, n_right, 32, 64 << 20, 12)
+        return n_left / left * n_right / right
+
+    for more in (2, 10, 60):
+        assert pairs(80_000 * more, 80_000 * more) <= 1.3 * more * pairs(80_000, 80_000)
+        assert pairs(80_000 * more, 20_000 * more) <= 4096 * 80_000 * more
+
+
 def _block(vectors):
     rows = pa.FixedSizeListArray.from_arrays(pa.array(vectors.ravel()), vectors.shape[1]).cast(pa.list_(pa.float32()))
     return block(pa.array(np.arange(len(vectors))), rows, vectors.shape[1])
