@@ -55,12 +55,27 @@ def validate_transactions(sales: DataFrame) -> DataFrame:
 REQUIRED_SALE_COLUMNS = ("order_id", "item_id", "customer_id", "quantity", "net_value", "invoice_date")
 
 
+LINES_PER_TASK = 1 << 18
+
+
+def distinct_lines(sales: DataFrame, lines_per_task: int = LINES_PER_TASK) -> DataFrame:
+    """Every different line once.
+
+    A search for copies holds all different lines that a task sees. Lines are
+    therefore dealt out first, about ``lines_per_task`` to each task, whatever the
+    size of the table or of its files. Equal lines meet in one task.
+    """
+    tasks = max(sales.sparkSession.sparkContext.defaultParallelism, -(-sales.count() // lines_per_task))
+    exact = [c for c, kind in sales.dtypes if kind not in ("double", "float")]  # equal numbers may differ in their bits
+    return sales.repartition(tasks, *exact).distinct()
+
+
 def checked_sales(sales: DataFrame) -> DataFrame:
     """Distinct sales lines with ``problems``: what is wrong with each, in text order; empty for a good line."""
     checks = {f"missing_{c}": _null_check(sales, c) for c in REQUIRED_SALE_COLUMNS}
     checks |= {f"negative_{c}": F.col(c) < 0 for c in ("quantity", "net_value")}
     found = F.array(*[F.when(cond, F.lit(name)) for name, cond in sorted(checks.items())])
-    return sales.distinct().withColumn("problems", F.array_compact(found))
+    return distinct_lines(sales).withColumn("problems", F.array_compact(found))
 
 
 def read_products(products: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from conftest import sample
 from pyspark.sql import functions as F
 
+from mercato.operators.quality import distinct_lines
 from mercato.plans import catalog_jobs, matching_jobs, rule_jobs
 from mercato.session import output_path
 from mercato.sinks import writers
@@ -80,3 +81,14 @@ def test_sales_are_accepted_or_in_quarantine(spark, scratch_dir):
         assert found == [(1, []), (1, ["missing_item_id", "missing_quantity", "negative_net_value"]), (2, [])]
     stored = output_path(spark, scratch_dir, "ingest_sales", "accepted")
     assert spark.read.parquet(stored).count() == 2
+
+
+def test_search_for_repeated_lines_sees_few_lines_at_a_time(spark):
+    """Made-up lines in one large partition, each stored twice, with zeros of both signs and nulls."""
+    lines = spark.range(0, 20_000, 1, 1).selectExpr("id AS order_id", "IF(id % 3 = 0, NULL, 'a') AS item_id", "0.0D AS quantity")
+    twice = lines.union(lines.withColumn("quantity", -F.col("quantity"))).coalesce(1)
+    found = distinct_lines(twice, lines_per_task=1000)
+    searched, _, dealt = found._jdf.queryExecution().executedPlan().toString().partition("Exchange")
+    assert "HashAggregate" in searched and "HashAggregate" not in dealt and "Exchange" not in dealt
+    sizes = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 1000
