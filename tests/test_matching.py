@@ -261,6 +261,11 @@ def test_crowded_blocks_leave_in_portions():
     assert sum(sizes) == 3000**2 and max(sizes) < 2 * PAIRS_AT_ONCE
 
 
+def test_blocks_hold_each_vector_once():
+    rows = _block(np.ones((1000, 32), np.float32))
+    assert sum(held.nbytes for held in vars(rows).values()) <= 1000 * (32 * 4 + 16)
+
+
 def test_blocks_keep_no_arrow_memory():
     before = pa.total_allocated_bytes()
     vectors = pa.array([[1.0, 2.0]] * 10000, pa.list_(pa.float32()))
