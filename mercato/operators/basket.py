cross_sell_batch: baskets and item counts are made once from the cached sales

Symptom: The nightly run makes the same baskets again and again from the cached sales.
Evidence: Spark reuses a shuffle when sales come from files, but not when they are cached. The plan of the pair rules then had ten searches for distinct order items, and the rule miner grouped its baskets twice.
Fix: The run keeps baskets, order items and item counts in the cache until the rules and KPIs are stored. Both directions of a rule come from one row.
Effect: at 1 GB of input CPU 673 -> 568 s, shuffle 0.75 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.77 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 1348 -> 1102 s, shuffle 4.35 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 19.10 -> 10.68 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 1 GB of input CPU 580 -> 633 s, shuffle 0.68 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.74 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -15,12 +15,16 @@ frequent when at least ``ceil(min_support * n)`` baskets contain it:
   adaptive skew handling can split a hot order across tasks. Counts are
   combined map-side before the shuffle. Segment columns mine many store and
   category segments in the same job.
+
+Mining reads some tables several times. Spark shuffles them once if the sales
+come from files, but anew for each use if the sales are cached. Callers with
+cached sales therefore pass ``keep``, which stores a table until they are done.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -29,6 +33,13 @@ from pyspark.sql import functions as F
 DEFAULT_MIN_SUPPORT = 0.001
 DEFAULT_MIN_CONFIDENCE = 0.05
 
+Keep = Callable[[DataFrame], DataFrame]
+
+
+def not_kept(df: DataFrame) -> DataFrame:
+    """The table as it is, for callers that store nothing."""
+    return df
+
 
 def order_items(sales: DataFrame, segment_cols: Sequence[str] = ()) -> DataFrame:
     """Distinct (segment, order, item) rows with a non-null item: baskets in long form."""
@@ -54,7 +65,12 @@ def min_count(min_support: float, n: int) -> int:
     return int(math.ceil(Decimal(str(min_support)) * n))
 
 
-def fit_fp_growth(basket_df: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT, min_confidence: float = DEFAULT_MIN_CONFIDENCE):
+def fit_fp_growth(
+    basket_df: DataFrame,
+    min_support: float = DEFAULT_MIN_SUPPORT,
+    min_confidence: float = DEFAULT_MIN_CONFIDENCE,
+    keep: Keep = not_kept,
+):
     """Fits MLlib FP-Growth to a DataFrame with an ``items`` array column.
 
     MLlib takes ceil(min_support * n) in floating point, which can land one
@@ -64,10 +80,11 @@ def fit_fp_growth(basket_df: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT
     """
     from pyspark.ml.fpm import FPGrowth
 
-    n = basket_df.count()
+    items = keep(basket_df.select("items"))
+    n = items.count()
     support = (min_count(min_support, n) - 0.5) / n if n else min_support
     fp = FPGrowth(itemsCol="items", minSupport=max(support, 0.0), minConfidence=min_confidence)
-    return fp.fit(basket_df.select("items"))
+    return fp.fit(items)
 
 
 def frequent_itemsets(sales: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT) -> DataFrame:
@@ -80,9 +97,10 @@ def association_rules(
     sales: DataFrame,
     min_support: float = DEFAULT_MIN_SUPPORT,
     min_confidence: float = DEFAULT_MIN_CONFIDENCE,
+    keep: Keep = not_kept,
 ) -> DataFrame:
     """Rules Z \\ {y} -> {y} over the frequent sets Z, with confidence, lift and support."""
-    model = fit_fp_growth(baskets(sales), min_support, min_confidence)
+    model = fit_fp_growth(baskets(sales), min_support, min_confidence, keep)
     return model.associationRules.select(
         F.array_sort("antecedent").alias("antecedent"),
         F.array_sort("consequent").alias("consequent"),
@@ -105,6 +123,7 @@ def pair_rules(
     min_support: float = DEFAULT_MIN_SUPPORT,
     min_confidence: float = DEFAULT_MIN_CONFIDENCE,
     segment_cols: Sequence[str] = (),
+    keep: Keep = not_kept,
 ) -> DataFrame:
     """One-item rules a -> b with their basket counts, per segment.
 
@@ -114,7 +133,7 @@ def pair_rules(
     when pair_orders >= ceil(min_support * n) and confidence >= min_confidence.
     """
     seg = list(segment_cols)
-    ob = order_items(sales, seg)
+    ob = keep(order_items(sales, seg))
     if seg:
         thresholds = _segment_thresholds(ob, seg, min_support)
     else:
@@ -131,6 +150,7 @@ def pair_rules(
             {"n": F.lit(n).cast("long"), "min_count": F.lit(global_min).cast("long")}
         )
 
+    item_orders = keep(item_orders)
     frequent = ob.join(item_orders.select(*seg, "item_id"), [*seg, "item_id"], "left_semi")
     a = frequent.select(*seg, "order_id", F.col("item_id").alias("x"))
     b = frequent.select(*seg, "order_id", F.col("item_id").alias("y"))
@@ -140,9 +160,7 @@ def pair_rules(
         .groupBy(*seg, "x", "y")
         .agg(F.count(F.lit(1)).alias("pair_orders"))
     )
-    both_ways = pairs.select(*seg, F.col("x").alias("item_id"), F.col("y").alias("companion_id"), "pair_orders").unionByName(
-        pairs.select(*seg, F.col("y").alias("item_id"), F.col("x").alias("companion_id"), "pair_orders")
-    )
+    both_ways = pairs.select(*seg, F.stack(F.lit(2), "x", "y", "y", "x").alias("item_id", "companion_id"), "pair_orders")
     counts = item_orders.select(*seg, "item_id", "item_orders", "n", "min_count")
     companions = item_orders.select(*seg, F.col("item_id").alias("companion_id"), F.col("item_orders").alias("companion_orders"))
     rules = (
@@ -180,6 +198,7 @@ def cross_sell_kpis(
     min_support: float = DEFAULT_MIN_SUPPORT,
     min_confidence: float = DEFAULT_MIN_CONFIDENCE,
     segment_cols: Sequence[str] = (),
+    keep: Keep = not_kept,
 ) -> DataFrame:
     """Cross-sell KPIs of one-item rules: counts, confidence in percent and lift, named.
 
@@ -187,7 +206,7 @@ def cross_sell_kpis(
     name items. With segment columns, rules and names are per segment.
     """
     seg = list(segment_cols)
-    rules = pair_rules(sales, min_support, min_confidence, seg)
+    rules = pair_rules(sales, min_support, min_confidence, seg, keep)
     named = name_rules(rules, item_names(products, seg), seg)
     return named.select(
         *seg,

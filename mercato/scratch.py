@@ -1,10 +1,13 @@
-"""Intermediate tables of one run, in a shared folder of their own."""
+"""Intermediate tables of one run, in a shared folder of their own or cached by the executors."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.storagelevel import StorageLevel
 
 from mercato.session import checkpoint_dir, output_root
 
@@ -38,3 +41,19 @@ class Scratch:
 
     def __exit__(self, *_: object) -> None:
         self.remove()
+
+
+@contextmanager
+def cached_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that caches a table in memory, and on disk where memory is short, until the ``with`` block ends."""
+    kept: list[DataFrame] = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
+
+    try:
+        yield keep
+    finally:
+        for df in reversed(kept):
+            df.unpersist()

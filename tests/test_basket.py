@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import re
 
 from conftest import sample
 from pyspark.sql import functions as F
+from test_plans import _children, _physical
 
 from mercato.operators import basket
-from mercato.plans import basket_jobs
+from mercato.plans import basket_jobs, batch_jobs
+from mercato.scratch import cached_tables
 
 
 def _sales(spark, rows):
@@ -185,3 +188,35 @@ def test_pair_rules_do_not_depend_on_partitioning(spark):
     one = sorted(basket.pair_rules(sales.repartition(1)).collect())
     many = sorted(basket.pair_rules(sales.repartition(9, "item_id")).collect())
     assert one == many and one
+
+
+def _basket_steps(df) -> int:
+    """Steps of the plan that make distinct rows of order and item, without those of tables that it reads from the cache."""
+    count, stack = 0, [_physical(df)]
+    while stack:
+        node = stack.pop()
+        count += bool(re.match(r"HashAggregate\(keys=\[order_id#\w+, item_id#\w+\]", node.simpleString(200)))
+        stack.extend(_children(node))
+    return count
+
+
+def test_mining_cached_sales_makes_baskets_once(spark):
+    """Made-up sales with repeated lines, missing items and missing orders."""
+    rows = [(None if k % 50 == 0 else k // 3, k, None if k % 17 == 0 else f"i{k * k % 7}", 5.0) for k in range(600)]
+    sales = _sales(spark, rows + rows[::4])
+    mined = [basket.pair_rules(sales, 0.01, 0.1), basket.association_rules(sales, 0.01, 0.1)]
+    want = [sorted(map(str, rules.collect())) for rules in mined]
+
+    with cached_tables() as keep:
+        sales = keep(sales)
+        assert _basket_steps(basket.pair_rules(sales, 0.01, 0.1)) >= 4
+        kept = basket.pair_rules(sales, 0.01, 0.1, keep=keep)
+        assert _basket_steps(kept) == 0
+        found = [kept, basket.association_rules(sales, 0.01, 0.1, keep)]
+        assert [sorted(map(str, rules.collect())) for rules in found] == want and all(want)
+
+
+def test_cross_sell_run_leaves_nothing_cached(spark):
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert batch_jobs.cross_sell_batch(spark, sample("sf0.001")).count()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
